@@ -78,6 +78,34 @@ def sum_and_mean(exact: str, count: str) -> list[Column]:
             (F.col(exact).cast("double") / F.col(count)).alias("mean")]
 
 
+def item_lists(records: DataFrame, window_seconds: int | None = 120,
+               by: Sequence[str] = ("topic", "key"), time_col: str = "arrival_ts") -> DataFrame:
+    """Per group, the sorted distinct ``(partition, offset, ts, val)`` items.
+
+    Item lists from different batches merge by concatenation followed by
+    ``finish_items``; an item seen twice collapses, so merging is idempotent.
+    """
+    records, group = _group_columns(records, by, window_seconds, time_col)
+    items = F.array_sort(F.collect_list(F.struct(*[F.col(c) for c in ITEM_FIELDS])))
+    return records.groupBy(*group).agg(F.array_distinct(items).alias("items"))
+
+
+def merge_items(item_rows: DataFrame, group: Sequence[str]) -> DataFrame:
+    """Merge several item lists per group into one sorted distinct list."""
+    merged = F.array_distinct(F.array_sort(F.flatten(F.collect_list("items"))))
+    return item_rows.groupBy(*group).agg(merged.alias("items"))
+
+
+def finish_items(item_rows: DataFrame, group: Sequence[str]) -> DataFrame:
+    """Summary columns from an item list: count, sum, mean, ts, vals."""
+    exact = F.aggregate("items", F.lit(0).cast(EXACT_SUM),
+                        lambda acc, x: acc + x["val"].cast(EXACT_SUM))
+    return (item_rows.withColumn("count", F.size("items").cast("bigint"))
+            .withColumn("_exact", exact)
+            .select(*group, "count", *sum_and_mean("_exact", "count"),
+                    F.col("items.ts").alias("ts"), F.col("items.val").alias("vals")))
+
+
 def count_summary(records: DataFrame, window_seconds: int | None = 120,
                   by: Sequence[str] = ("topic", "key"),
                   time_col: str = "arrival_ts") -> DataFrame:
