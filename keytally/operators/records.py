@@ -33,9 +33,7 @@ def decode_records(messages: DataFrame, on_invalid: str = "label",
     """
     if on_invalid not in ("label", "fail"):
         raise ValueError("on_invalid must be 'label' or 'fail'")
-    parsed = parse_payload(F.col("value"))
-    decoded = (messages
-               .withColumn("_p", parsed)
+    decoded = (with_parsed_payload(messages)
                .withColumn("error", payload_error(F.col("value"), F.col("_p")))
                .select(
                    "topic", "partition", "offset",
@@ -51,6 +49,17 @@ def decode_records(messages: DataFrame, on_invalid: str = "label",
     return decoded
 
 
+def with_parsed_payload(messages: DataFrame, with_key: bool = False) -> DataFrame:
+    """Add the parsed payload as ``_p``, parsed exactly once per message.
+
+    The parse sits in a one-element ``explode``: a filter on anything derived
+    from ``_p`` (validity, the strict-mode guard) cannot be pushed below a
+    generator, so the optimizer never copies the JSON parse into the filter.
+    """
+    return messages.withColumn(
+        "_p", F.explode(F.array(parse_payload(F.col("value"), with_key=with_key))))
+
+
 def fail_on_invalid(decoded: DataFrame) -> DataFrame:
     """Raise on the first record whose ``error`` is set."""
     guard = F.when(
@@ -75,9 +84,9 @@ def invalid_messages(messages: DataFrame, dedupe: bool = True) -> DataFrame:
 
     Together with ``valid_records`` this covers every message exactly once.
     """
-    labelled = messages.select(
+    labelled = with_parsed_payload(messages).select(
         "topic", "partition", "offset", "timestamp", "key", "value",
-        payload_error(F.col("value"), parse_payload(F.col("value"))).alias("error"))
+        payload_error(F.col("value"), F.col("_p")).alias("error"))
     bad = labelled.filter(F.col("error").isNotNull())
     return dedupe_messages(bad, POSITION) if dedupe else bad
 

@@ -25,6 +25,18 @@ from keytally.schemas import PAYLOAD_TIME_FIELD, SUMMARY_TIME_FORMAT
 ITEM_FIELDS = ["partition", "offset", "ts", "val"]
 
 
+def distinct_sorted(items: Column) -> Column:
+    """Drop repeated positions from a sorted item array in one linear pass.
+
+    Copies of a position are identical structs and adjacent after sorting,
+    so an item is kept unless the one before it has the same position.
+    (``array_distinct`` compares struct elements pairwise.)
+    """
+    return F.filter(items, lambda x, i: F.when(i == 0, F.lit(True)).otherwise(
+        (x["offset"] != F.element_at(items, i)["offset"])
+        | (x["partition"] != F.element_at(items, i)["partition"])))
+
+
 def _group_columns(records: DataFrame, by: Sequence[str], window_seconds: int | None,
                    time_col: str) -> tuple[DataFrame, list[str]]:
     cols = list(by)
@@ -50,7 +62,8 @@ def summarize(records: DataFrame, window_seconds: int | None = 120,
     records, group = _group_columns(records, by, window_seconds, time_col)
     items = F.array_sort(F.collect_list(F.struct(*[F.col(c) for c in ITEM_FIELDS])))
     if distinct_positions:
-        agg = (records.groupBy(*group).agg(F.array_distinct(items).alias("_items"))
+        agg = (records.groupBy(*group).agg(items.alias("_sorted"))
+               .withColumn("_items", distinct_sorted(F.col("_sorted")))
                .withColumn("count", F.size("_items").cast("bigint"))
                .withColumn("_exact", F.aggregate("_items", F.lit(0).cast(EXACT_SUM),
                                                  lambda acc, x: acc + x["val"].cast(EXACT_SUM))))
@@ -87,13 +100,15 @@ def item_lists(records: DataFrame, window_seconds: int | None = 120,
     """
     records, group = _group_columns(records, by, window_seconds, time_col)
     items = F.array_sort(F.collect_list(F.struct(*[F.col(c) for c in ITEM_FIELDS])))
-    return records.groupBy(*group).agg(F.array_distinct(items).alias("items"))
+    return (records.groupBy(*group).agg(items.alias("_sorted"))
+            .select(*group, distinct_sorted(F.col("_sorted")).alias("items")))
 
 
 def merge_items(item_rows: DataFrame, group: Sequence[str]) -> DataFrame:
     """Merge several item lists per group into one sorted distinct list."""
-    merged = F.array_distinct(F.array_sort(F.flatten(F.collect_list("items"))))
-    return item_rows.groupBy(*group).agg(merged.alias("items"))
+    merged = F.array_sort(F.flatten(F.collect_list("items")))
+    return (item_rows.groupBy(*group).agg(merged.alias("_sorted"))
+            .select(*group, distinct_sorted(F.col("_sorted")).alias("items")))
 
 
 def finish_items(item_rows: DataFrame, group: Sequence[str]) -> DataFrame:

@@ -11,7 +11,7 @@ from keytally.operators import records as rec
 from keytally.operators.common import bounded_broadcast
 from keytally.operators import summaries as summ
 from keytally.session import use_utc
-from keytally.sources.archive import read_messages, read_table
+from keytally.sources.archive import read_messages, read_table, spread
 
 SUMMARY_COLUMNS = ["topic", "window_end", "key", "count", "sum", "mean", "ts", "vals"]
 
@@ -142,7 +142,7 @@ def events_records(events: DataFrame, key_col: str) -> DataFrame:
 def events_summary_of(spark: SparkSession, base_dir: str, key_col: str,
                       window_seconds: int) -> DataFrame:
     use_utc(spark)
-    records = events_records(read_table(spark, base_dir, "events"), key_col)
+    records = events_records(spread(read_table(spark, base_dir, "events")), key_col)
     return summ.summarize(records, window_seconds, by=("key",), distinct_positions=False).select(
         "window_end", "key", "count", "sum", "mean", "ts", "vals")
 

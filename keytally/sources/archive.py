@@ -27,6 +27,20 @@ def read_messages(spark: SparkSession, base_dir: str, name: str = "topic_message
     df = read_table(spark, base_dir, name)
     if topics is not None:
         df = df.filter(F.col("topic").isin(list(topics)))
+    return spread(df)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan over all cores when it has fewer splits than cores.
+
+    A Parquet file is split by row group, so a small archive held in one row
+    group would be parsed by a single task.  Only then are its rows dealt out
+    round-robin; a large archive already has more splits than cores and is
+    left as it is, with no shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
     return df
 
 

@@ -71,7 +71,8 @@ def window_summary_stream(records: DataFrame, window_seconds: int = 120,
     items = F.array_sort(F.collect_list(F.struct(*[F.col(c) for c in summ.ITEM_FIELDS])))
     agg = (records.withWatermark("arrival_ts", f"{int(watermark_seconds)} seconds")
            .groupBy(F.window("arrival_ts", f"{int(window_seconds)} seconds"), "topic", "key")
-           .agg(F.array_distinct(items).alias("items")))
+           .agg(items.alias("_sorted")))
+    agg = agg.withColumn("items", summ.distinct_sorted(F.col("_sorted"))).drop("_sorted")
     return summ.finish_items(agg.withColumn("window_end", F.col("window.end")).drop("window"),
                              ["topic", "window_end", "key"])
 
@@ -244,10 +245,9 @@ def start_ingest(messages: DataFrame, records_out: str, quarantine_out: str, che
     Two queries on one source, each with an exactly-once file sink and its own
     checkpoint under ``checkpoint``; together they cover every message once.
     """
-    from keytally.functions.payload import parse_payload, payload_error
+    from keytally.functions.payload import payload_error
 
-    labelled = (dedupe_stream(messages)
-                .withColumn("_p", parse_payload(F.col("value")))
+    labelled = (rec.with_parsed_payload(dedupe_stream(messages))
                 .withColumn("error", payload_error(F.col("value"), F.col("_p"))))
     good = labelled.filter(F.col("error").isNull()).select(
         "topic", "partition", "offset", F.col("timestamp").alias("arrival_ts"),
