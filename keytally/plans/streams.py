@@ -182,8 +182,10 @@ def archive_replay_job(spark: SparkSession, base_dir: str) -> DataFrame:
     msgs.repartition("hour").write.partitionBy("hour").parquet(staged)
     stream = (spark.readStream.schema(msgs.schema).option("maxFilesPerTrigger", 1)
               .parquet(staged).drop("hour"))
+    # Each hour is one file and one trigger; copies share a timestamp, so
+    # they share a trigger and are dropped inside it.
     jobs.run_to_end(jobs.start_replay(stream, f"{out}/messages", f"{out}/checkpoint",
-                                      available_now=True))
+                                      available_now=True, copies_share_batch=True))
     return spark.read.parquet(f"{out}/messages").select(
         "partition", "offset", "timestamp", "key", "value")
 

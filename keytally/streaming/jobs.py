@@ -225,14 +225,27 @@ def start_publish(records: DataFrame, output: str, checkpoint: str, interval_sec
 
 
 def start_replay(messages: DataFrame, output: str, checkpoint: str,
-                 available_now: bool = False, interval_seconds: int | None = None) -> StreamingQuery:
+                 available_now: bool = False, interval_seconds: int | None = None,
+                 copies_share_batch: bool = False) -> StreamingQuery:
     """Replay archived messages once each, bytes unchanged, in offset order
-    within each partition."""
+    within each partition.
+
+    Copies are dropped with state kept for the life of the query.  When the
+    source hands out messages by their own timestamp (one time slice per
+    trigger), copies of a message always arrive in the same micro-batch, and
+    ``copies_share_batch`` drops them inside the batch with no state at all.
+    """
     def write(batch: DataFrame, batch_id: int) -> None:
-        ordered = batch.repartition("partition").sortWithinPartitions("partition", "offset")
+        # One exchange: rows of a topic partition meet in one task, where
+        # copies are dropped and the rest sorted by offset.
+        ordered = batch.repartition("partition")
+        if copies_share_batch:
+            ordered = ordered.distinct()
+        ordered = ordered.sortWithinPartitions("partition", "offset")
         write_batch(ordered, output, batch_id)
 
-    writer = dedupe_stream(messages).writeStream.foreachBatch(write)
+    source = messages if copies_share_batch else dedupe_stream(messages)
+    writer = source.writeStream.foreachBatch(write)
     return _start(writer, checkpoint, interval_seconds, available_now)
 
 
