@@ -38,24 +38,23 @@ def lag(jobs: DataFrame, commits: DataFrame, messages: DataFrame) -> DataFrame:
     """Per enabled job and partition of its input topic: committed offset,
     log end, lag and the messages at or past the committed offset.
 
-    ``jobs`` has job_id, group_id and topic.  Job-by-partition rows are few
-    (configuration times partitions), so they are broadcast to the scan of
-    positions after a size check.
+    ``jobs`` has job_id, group_id and topic.  The job table and the latest
+    commits are lookups of configuration size (jobs times partitions), so
+    they are broadcast to the scan of positions after a size check; the
+    counts are then partial aggregates, however hot one partition is.
     """
     positions = messages.select("topic", "partition", "offset").distinct()
-    ranges = positions.groupBy("topic", "partition").agg(
-        F.min("offset").alias("_first"), (F.max("offset") + 1).alias("log_end"))
-    latest = latest_commits(commits).select(*PARTITION, F.col("end_offset").alias("committed"))
-    per_job = (jobs.join(ranges, on="topic", how="inner")
+    latest = bounded_broadcast(latest_commits(commits).select(
+        *PARTITION, F.col("end_offset").alias("committed")))
+    per_job = (positions.join(bounded_broadcast(jobs), on="topic", how="inner")
                .join(latest, on=PARTITION, how="left"))
-    marks = bounded_broadcast(per_job.select("job_id", "topic", "partition", "committed"))
-    behind = (positions.join(marks, on=["topic", "partition"], how="inner")
-              .filter(F.col("committed").isNull() | (F.col("offset") >= F.col("committed")))
-              .groupBy("job_id", "partition").agg(F.count(F.lit(1)).alias("behind")))
-    return (per_job.join(behind, on=["job_id", "partition"], how="left")
-            .select("job_id", "group_id", "topic", "partition", "committed", "log_end",
-                    (F.col("log_end") - F.coalesce(F.col("committed"), F.col("_first"))).alias("lag"),
-                    F.coalesce(F.col("behind"), F.lit(0)).cast("bigint").alias("behind")))
+    past = F.col("committed").isNull() | (F.col("offset") >= F.col("committed"))
+    out = per_job.groupBy("job_id", "group_id", "topic", "partition").agg(
+        F.max("committed").alias("committed"), F.min("offset").alias("_first"),
+        (F.max("offset") + 1).alias("log_end"), F.count(F.when(past, 1)).alias("behind"))
+    return out.select("job_id", "group_id", "topic", "partition", "committed", "log_end",
+                      (F.col("log_end") - F.coalesce(F.col("committed"), F.col("_first"))).alias("lag"),
+                      F.col("behind").cast("bigint").alias("behind"))
 
 
 def commit_intervals(commits: DataFrame, jobs: DataFrame) -> DataFrame:

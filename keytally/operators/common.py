@@ -16,9 +16,11 @@ def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> Dat
 
     The count runs before the join is planned, so a lookup side that turns out
     larger than expected falls back to a shuffled join instead of flooding
-    every executor.
+    every executor.  The side is persisted first, so the count's work is not
+    repeated by the join (a lost block is simply recomputed).
     """
-    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
+    small = df.persist()
+    return F.broadcast(small) if small.limit(max_rows + 1).count() <= max_rows else small
 
 
 def null_safe_on(left: DataFrame, right: DataFrame, cols: Sequence[str]) -> Column:

@@ -129,9 +129,10 @@ def events_records(events: DataFrame, key_col: str) -> DataFrame:
     k = F.from_json(F.col("props"), "k BIGINT, _corrupt STRING",
                     {"columnNameOfCorruptRecord": "_corrupt", "allowSingleQuotes": "false"})
     arrival = F.col("ts").cast("timestamp")
+    # The parse sits in a one-element explode so the filter below cannot copy it.
     return (events.select(F.col(key_col).cast("string").alias("key"),
                           F.col("event_id").alias("offset"), arrival.alias("arrival_ts"),
-                          k.alias("_k"))
+                          F.explode(F.array(k)).alias("_k"))
             .filter(F.col("arrival_ts").isNotNull() & F.col("_k.k").isNotNull()
                     & F.col("_k._corrupt").isNull())
             .select("key", F.lit(0).alias("partition"), "offset", "arrival_ts",
