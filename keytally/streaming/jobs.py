@@ -18,7 +18,7 @@ from keytally.functions.windows import window_end
 from keytally.operators import records as rec
 from keytally.operators import summaries as summ
 from keytally.schemas import POSITION
-from keytally.sinks.messages import write_batch
+from keytally.sinks.messages import as_messages, write_batch, write_messages
 from keytally.streaming.store import SummaryStore
 
 
@@ -139,7 +139,8 @@ def start_upsert_summaries(records: DataFrame, store: SummaryStore, checkpoint:
 def start_summary_job(messages: DataFrame, output: str, quarantine: str, store: SummaryStore,
                       checkpoint: str, window_seconds: int = 120,
                       available_now: bool = False, interval_seconds: int | None = None,
-                      max_message_bytes: int | None = None) -> StreamingQuery:
+                      max_message_bytes: int | None = None,
+                      kafka_options: dict[str, str] | None = None) -> StreamingQuery:
     """The topic-to-topic summary job.
 
     Per micro-batch: invalid messages go to the quarantine with their label;
@@ -148,6 +149,9 @@ def start_summary_job(messages: DataFrame, output: str, quarantine: str, store:
     and written, so the last message per window is its complete summary
     however late its records came.  With ``max_message_bytes`` a summary too
     large for the output topic is diverted to ``<output>_oversized`` whole.
+    With ``kafka_options`` (see ``keytally.sinks.messages.kafka_sink_options``)
+    the messages also go to the output topic; a send that is not acknowledged
+    fails the batch, which is then retried (at least once).
     """
     decoded = rec.decode_records(dedupe_stream(messages), dedupe=False)
 
@@ -168,6 +172,8 @@ def start_summary_job(messages: DataFrame, output: str, quarantine: str, store:
                 write_batch(encoded.filter(size > max_message_bytes), output + "_oversized", batch_id)
                 encoded = encoded.filter(size <= max_message_bytes)
             write_batch(encoded, output, batch_id)
+            if kafka_options is not None:
+                write_messages(as_messages(encoded), kafka_options=kafka_options)
             items.unpersist()
         finally:
             batch.unpersist()
@@ -185,30 +191,78 @@ def last_written(spark, output: str) -> DataFrame:
 
 # --- trigger mode ------------------------------------------------------------------
 
-def start_trigger_mode(messages: DataFrame, output: str, checkpoint: str,
+def trigger_summaries(batch: DataFrame, batch_id: int, interval_seconds: int) -> DataFrame:
+    """One trigger's summaries: per topic and key, whatever arrived in the
+    batch, labelled with the trigger time floored to the interval."""
+    label = F.timestamp_seconds(
+        F.floor(F.unix_seconds(F.current_timestamp()) / interval_seconds) * interval_seconds)
+    valid = batch.filter(F.col("error").isNull())
+    return summ.summarize(valid, None).withColumn("window_end", label).select(
+        F.lit(batch_id).cast("bigint").alias("trigger_id"), "window_end", "topic", "key",
+        "count", "sum", "mean", "ts", "vals")
+
+
+def start_trigger_mode(messages: DataFrame, output: str | None, checkpoint: str,
                        interval_seconds: int = 30, available_now: bool = False,
-                       clock: Callable[[], object] | None = None) -> StreamingQuery:
+                       handler: Callable[[DataFrame, int], None] | None = None) -> StreamingQuery:
     """Every trigger, summarise per topic and key whatever arrived since the
     last trigger, labelled with the trigger time floored to the interval.
 
     Nothing is kept between triggers and nothing is dropped for lateness:
-    arrival picks the batch.
+    arrival picks the batch.  The summaries go to ``output`` (one folder per
+    trigger), or to ``handler(summaries, batch_id)`` when one is given.
     """
     decoded = rec.decode_records(dedupe_stream(messages), dedupe=False)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        label = F.timestamp_seconds(
-            F.floor(F.unix_seconds(F.current_timestamp()) / interval_seconds) * interval_seconds)
-        valid = batch.filter(F.col("error").isNull())
-        out = summ.summarize(valid, None).withColumn("window_end", label).select(
-            F.lit(batch_id).cast("bigint").alias("trigger_id"), "window_end", "topic", "key",
-            "count", "sum", "mean", "ts", "vals")
-        write_batch(out, output, batch_id)
+        out = trigger_summaries(batch, batch_id, interval_seconds)
+        if handler is not None:
+            handler(out, batch_id)
+        else:
+            write_batch(out, output, batch_id)
 
     writer = decoded.writeStream.foreachBatch(process)
     return _start(writer, checkpoint, interval_seconds, available_now)
 
 
+def start_console_preview(summaries: DataFrame, n: int = 20,
+                          interval_seconds: int | None = None,
+                          checkpoint: str | None = None) -> StreamingQuery:
+    """Print the first ``n`` rows of every micro-batch of a summary stream."""
+    writer = summaries.writeStream.format("console").option("numRows", n) \
+        .option("truncate", "false").outputMode("append")
+    if checkpoint:
+        writer = writer.option("checkpointLocation", checkpoint)
+    if interval_seconds:
+        writer = writer.trigger(processingTime=f"{int(interval_seconds)} seconds")
+    return writer.start()
+
+
+def run_pipeline(messages: DataFrame, output: str, checkpoint: str, mode: str = "trigger",
+                 window_seconds: int = 120, interval_seconds: int = 30,
+                 watermark_seconds: int = 600, store: SummaryStore | None = None,
+                 quarantine: str | None = None, available_now: bool = False) -> StreamingQuery:
+    """Topic to summaries in one call.
+
+    ``mode="trigger"`` summarises each trigger's arrivals (the original
+    behaviour, window = trigger interval); ``"window"`` emits each closed
+    arrival window once under a watermark; ``"upsert"`` runs the full summary
+    job that rewrites a window whenever late records change it.
+    """
+    if mode == "trigger":
+        return start_trigger_mode(messages, output, checkpoint, interval_seconds, available_now)
+    if mode == "window":
+        records = rec.valid_records(messages, dedupe=False)
+        return start_window_summary(records, output, checkpoint, window_seconds, watermark_seconds,
+                                    interval_seconds, available_now)
+    if mode == "upsert":
+        if store is None or quarantine is None:
+            raise ValueError("upsert mode needs a summary store and a quarantine folder")
+        return start_summary_job(messages, output, quarantine, store, checkpoint, window_seconds,
+                                 available_now, interval_seconds)
+    raise ValueError("mode must be 'trigger', 'window' or 'upsert'")
+
+
 # --- publishing ----------------------------------------------------------------------
 
 def start_publish(records: DataFrame, output: str, checkpoint: str, interval_seconds: int = 30,

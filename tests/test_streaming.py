@@ -152,3 +152,25 @@ def test_summary_job_restart_repeats_nothing(spark):
     assert final == {("16:44", "key1"): [8, 3, 9], ("16:48", "key1"): [5], ("16:50", "key1"): [1]}
     batches = spark.read.parquet(f"{work}/job/messages").groupBy("window_end").count().collect()
     assert all(r["count"] <= 2 for r in batches)
+
+
+def test_trigger_mode_handler_and_pipeline_modes(spark):
+    work = tempfile.mkdtemp(prefix="trigger-")
+    src = os.path.join(work, "in")
+    _write_files(spark, src, SEQUENCE)
+    seen = []
+
+    def handler(df, batch_id):
+        seen.append((batch_id, sorted((r.key, r.vals) for r in df.collect())))
+
+    stream = spark.readStream.schema(MESSAGE_SCHEMA).option("maxFilesPerTrigger", 1) \
+        .option("recursiveFileLookup", "true").parquet(src)
+    jobs.run_to_end(jobs.start_trigger_mode(stream, None, f"{work}/cp", 30, True, handler=handler))
+    # Each trigger summarises only its own arrivals; the late row is not dropped.
+    assert [v for _, v in seen] == [[("key1", [8, 3])], [("key1", [5])], [("key1", [1])], [("key1", [9])]]
+    with pytest.raises(ValueError):
+        jobs.run_pipeline(stream, f"{work}/o", f"{work}/cp2", mode="nope")
+    q = jobs.run_pipeline(stream, f"{work}/w", f"{work}/cp3", mode="window", watermark_seconds=0,
+                          available_now=True)
+    jobs.run_to_end(q)
+    assert spark.read.parquet(f"{work}/w").count() == 2
