@@ -99,3 +99,15 @@ def heavy_hitter_keys(spark: SparkSession, base_dir: str) -> DataFrame:
         "day", utc_date("arrival_ts"))
     return sk.heavy_hitters(records, ["topic", "day"], 0.01).select(
         "topic", "day", "key", "est_count")
+
+
+def silent_keys(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Keys whose last valid record came over an hour before their topic's last."""
+    from keytally.operators.activity import silent_keys as silent
+    return silent(rec.valid_records(_messages(spark, base_dir)), 3600)
+
+
+def window_fill_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per topic and day: how many records a key's 120-second window holds."""
+    from keytally.operators.activity import window_fill
+    return window_fill(rec.valid_records(_messages(spark, base_dir)), 120)
