@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from keytally.operators.common import bounded_broadcast
+
 # HyperLogLog++ relative standard deviation: 1 %, so a 5 % bound is five
 # standard deviations away.
 DISTINCT_RSD = 0.01
@@ -34,7 +36,9 @@ def heavy_hitters(records: DataFrame, group: Sequence[str], share: float = 0.01)
     """
     per_key = (records.filter(F.col("key").isNotNull())
                .groupBy(*group, "key").agg(F.count(F.lit(1)).alias("est_count")))
-    totals = records.groupBy(*group).agg(F.count(F.lit(1)).alias("_n"))
+    # Totals are one row per group (topic and day): broadcast after a size
+    # check, so the keys of one day are never funnelled into one join task.
+    totals = bounded_broadcast(records.groupBy(*group).agg(F.count(F.lit(1)).alias("_n")))
     return (per_key.join(totals, on=list(group), how="inner")
             .filter(F.col("est_count") > F.lit(share) * F.col("_n"))
             .drop("_n"))
