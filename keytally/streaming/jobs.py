@@ -124,13 +124,21 @@ def current_totals(spark, output: str) -> DataFrame:
 
 # --- upserted summary table and the whole summary job ------------------------------
 
+def _maybe_compact(store: SummaryStore, batch_id: int, every: int | None) -> None:
+    if every and (batch_id + 1) % every == 0:
+        store.compact(batch_id)
+
+
 def start_upsert_summaries(records: DataFrame, store: SummaryStore, checkpoint: str,
                            window_seconds: int = 120, available_now: bool = False,
-                           interval_seconds: int | None = None) -> StreamingQuery:
+                           interval_seconds: int | None = None,
+                           compact_every: int | None = None) -> StreamingQuery:
     """Merge each micro-batch's records into the summary table, so late
-    records update the windows they belong to."""
+    records update the windows they belong to.  ``compact_every`` folds the
+    deltas into a snapshot every that many batches."""
     def merge(batch: DataFrame, batch_id: int) -> None:
         store.add(summ.item_lists(batch, window_seconds), batch_id)
+        _maybe_compact(store, batch_id, compact_every)
 
     writer = records.writeStream.foreachBatch(merge)
     return _start(writer, checkpoint, interval_seconds, available_now)
@@ -140,7 +148,8 @@ def start_summary_job(messages: DataFrame, output: str, quarantine: str, store:
                       checkpoint: str, window_seconds: int = 120,
                       available_now: bool = False, interval_seconds: int | None = None,
                       max_message_bytes: int | None = None,
-                      kafka_options: dict[str, str] | None = None) -> StreamingQuery:
+                      kafka_options: dict[str, str] | None = None,
+                      compact_every: int | None = None) -> StreamingQuery:
     """The topic-to-topic summary job.
 
     Per micro-batch: invalid messages go to the quarantine with their label;
@@ -175,6 +184,7 @@ def start_summary_job(messages: DataFrame, output: str, quarantine: str, store:
             if kafka_options is not None:
                 write_messages(as_messages(encoded), kafka_options=kafka_options)
             items.unpersist()
+            _maybe_compact(store, batch_id, compact_every)
         finally:
             batch.unpersist()
 

@@ -5,11 +5,13 @@ Each batch writes its per-window item lists as a delta under
 Items carry their message position, so merging drops an item seen twice, and a
 replayed batch rewrites its own delta: both make a replay a no-op.  Readers
 that need only some windows prune by ``window_day`` (a join on it prunes at
-run time).
+run time).  ``compact`` folds everything up to a batch into one snapshot;
+readers then take the newest snapshot plus the deltas after it.
 """
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,8 +38,50 @@ class SummaryStore:
         write_batch(items.withColumn("window_day", F.to_date("window_end")),
                     self.deltas, batch_id, partition_by=["window_day"])
 
+    @property
+    def manifest(self) -> str:
+        return f"{self.path}/snapshot.json"
+
+    def _snapshot(self) -> dict | None:
+        jvm = self.spark.sparkContext._jvm
+        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
+        path = jvm.org.apache.hadoop.fs.Path(self.manifest)
+        fs = path.getFileSystem(conf)
+        if not fs.exists(path):
+            return None
+        text = self.spark.sparkContext.wholeTextFiles(self.manifest).first()[1]
+        return json.loads(text)
+
     def _delta_rows(self) -> DataFrame:
-        return self.spark.read.parquet(self.deltas).drop("batch_id")
+        rows = self.spark.read.parquet(self.deltas)
+        snap = self._snapshot()
+        if snap is None:
+            return rows.drop("batch_id")
+        rows = rows.filter(F.col("batch_id") > snap["through_batch"]).drop("batch_id")
+        base = self.spark.read.parquet(snap["path"])
+        return base.unionByName(rows.select(*base.columns))
+
+    def compact(self, through_batch: int) -> str:
+        """Write the merged items as a snapshot and point readers at it.
+
+        The snapshot covers every delta up to ``through_batch``; the manifest
+        is replaced in one rename, so readers see the old or the new state.
+        Deltas stay where they are.
+        """
+        merged = self.items().withColumn("window_day", F.to_date("window_end"))
+        target = f"{self.path}/snapshot-{int(through_batch)}"
+        merged.write.mode("overwrite").partitionBy("window_day").parquet(target)
+        jvm = self.spark.sparkContext._jvm
+        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
+        tmp = jvm.org.apache.hadoop.fs.Path(self.manifest + ".tmp")
+        fs = tmp.getFileSystem(conf)
+        out = fs.create(tmp, True)
+        out.write(bytearray(json.dumps({"path": target, "through_batch": int(through_batch)}), "utf-8"))
+        out.close()
+        final = jvm.org.apache.hadoop.fs.Path(self.manifest)
+        fs.delete(final, False)
+        fs.rename(tmp, final)
+        return target
 
     def items(self, only: DataFrame | None = None) -> DataFrame:
         """Merged item lists, optionally only for the groups in ``only``."""

@@ -174,3 +174,19 @@ def test_trigger_mode_handler_and_pipeline_modes(spark):
                           available_now=True)
     jobs.run_to_end(q)
     assert spark.read.parquet(f"{work}/w").count() == 2
+
+
+def test_store_reads_the_same_after_compaction(spark):
+    work = tempfile.mkdtemp(prefix="store-")
+    store = SummaryStore(spark, f"{work}/table")
+    from keytally.operators import summaries as summ
+    base = [("t", 0, o, datetime(2024, 1, 1, 0, 0, o, tzinfo=timezone.utc), "k", "x", o) for o in range(6)]
+    df = spark.createDataFrame(base, "topic string, partition int, offset bigint, arrival_ts timestamp, "
+                                     "key string, ts string, val bigint")
+    store.add(summ.item_lists(df.filter("offset < 3"), 120), 0)
+    store.add(summ.item_lists(df.filter("offset >= 2"), 120), 1)
+    before = store.table().collect()
+    store.compact(1)
+    store.add(summ.item_lists(df.filter("offset = 5"), 120), 2)
+    after = store.table().collect()
+    assert before == after and after[0].vals == [0, 1, 2, 3, 4, 5]
