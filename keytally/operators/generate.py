@@ -66,3 +66,33 @@ def generate_records(keys: DataFrame, rounds: int, start: datetime, interval_sec
         "key", "partition", "offset", arrival.alias("arrival_ts"),
         F.date_format(arrival, PAYLOAD_TIME_FORMAT).alias("ts"),
         uniform_int(seed, low, high, F.col("partition"), F.col("offset")).alias("val"))
+
+
+def generate_record_stream(keys: DataFrame, start: datetime, interval_seconds: int,
+                           low: int = 1, high: int = 10, seed: int = 0,
+                           num_partitions: int | None = None) -> DataFrame:
+    """The records of ``generate_records`` as an endless stream, one round per
+    micro-batch.
+
+    A ``rate-micro-batch`` source emits exactly as many rows per batch as
+    there are keys; row ``id`` is round ``id div n`` of the key at position
+    ``id mod n``, matched to the numbered keys by an equi-join on position.
+    The values equal those of the table form for the same seed.
+    """
+    spark = keys.sparkSession
+    distinct = keys.select(F.col("key").cast("string")).filter(F.col("key").isNotNull()).distinct()
+    positioned = with_sorted_position(distinct, "key", "partition").persist()
+    n = positioned.count()
+    if n == 0:
+        raise ValueError("no keys to generate records for")
+    reader = (spark.readStream.format("rate-micro-batch").option("rowsPerBatch", n)
+              .option("numPartitions", num_partitions or spark.sparkContext.defaultParallelism))
+    ticks = reader.load().select(
+        (F.col("value") % F.lit(n)).cast("int").alias("partition"),
+        (F.col("value") / F.lit(n)).cast("bigint").alias("offset"))
+    step = F.make_dt_interval(secs=F.lit(interval_seconds))
+    arrival = F.lit(start).cast("timestamp") + step * F.col("offset")
+    return ticks.join(bounded_broadcast(positioned), on="partition", how="inner").select(
+        "key", "partition", "offset", arrival.alias("arrival_ts"),
+        F.date_format(arrival, PAYLOAD_TIME_FORMAT).alias("ts"),
+        uniform_int(seed, low, high, F.col("partition"), F.col("offset")).alias("val"))

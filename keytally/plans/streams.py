@@ -163,9 +163,8 @@ def record_producer_job(spark: SparkSession, base_dir: str) -> DataFrame:
     records.repartition("offset").write.partitionBy("offset").parquet(staged)
     stream = (spark.readStream.schema(records.schema)
               .option("maxFilesPerTrigger", 1).parquet(staged))
-    writer = (producer_messages(stream).writeStream.format("parquet")
-              .option("path", f"{out}/messages").outputMode("append"))
-    jobs.run_to_end(jobs._start(writer, f"{out}/checkpoint", 30, True))
+    jobs.run_to_end(jobs.start_file_sink(producer_messages(stream), f"{out}/messages",
+                                         f"{out}/checkpoint", 30, available_now=True))
     return spark.read.parquet(f"{out}/messages")
 
 

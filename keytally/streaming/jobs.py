@@ -34,6 +34,16 @@ def _start(writer, checkpoint: str, interval_seconds: int | None, available_now:
     return writer.start()
 
 
+def start_file_sink(stream: DataFrame, output: str, checkpoint: str,
+                    interval_seconds: int | None = None, available_now: bool = False,
+                    partition_by: list[str] | None = None) -> StreamingQuery:
+    """Append a stream to a Parquet folder; the sink's log keeps it exactly once."""
+    writer = stream.writeStream.format("parquet").option("path", output).outputMode("append")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    return _start(writer, checkpoint, interval_seconds, available_now)
+
+
 def run_to_end(query: StreamingQuery) -> StreamingQuery:
     """Wait for an ``availableNow`` query to finish; re-raise its failure."""
     query.awaitTermination()

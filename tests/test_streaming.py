@@ -190,3 +190,23 @@ def test_store_reads_the_same_after_compaction(spark):
     store.add(summ.item_lists(df.filter("offset = 5"), 120), 2)
     after = store.table().collect()
     assert before == after and after[0].vals == [0, 1, 2, 3, 4, 5]
+
+
+def test_generated_stream_equals_table_rounds(spark, odd_dir):
+    from keytally.operators.generate import generate_record_stream, generate_records
+    from keytally.plans.generate import START, archive_keys
+    keys = archive_keys(spark, odd_dir, ["lab.test"])
+    work = tempfile.mkdtemp(prefix="genstream-")
+    stream = generate_record_stream(keys, START, 30, 1, 10, seed=7)
+    q = stream.writeStream.format("parquet").option("path", f"{work}/out") \
+        .option("checkpointLocation", f"{work}/cp").trigger(processingTime="0 seconds").start()
+    try:
+        while (q.lastProgress or {}).get("batchId", -1) < 2:
+            q.awaitTermination(0.5)
+    finally:
+        q.stop()
+    got = spark.read.parquet(f"{work}/out")
+    rounds = sorted(r.offset for r in got.select("offset").distinct().collect())
+    assert rounds == list(range(len(rounds))) and len(rounds) >= 3
+    want = generate_records(keys, len(rounds), START, 30, 1, 10, seed=7)
+    _same(got, want)
