@@ -9,7 +9,7 @@ from __future__ import annotations
 from importlib import resources
 
 
-def reference_sql() -> dict[str, str]:
+def independent_sql() -> dict[str, str]:
     folder = resources.files("keytally.plans").joinpath("sql")
     return {entry.name[:-4]: entry.read_text() for entry in folder.iterdir()
             if entry.name.endswith(".sql")}

@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from keytally.functions.windows import window_end
 from keytally.operators import records as rec
 from keytally.operators import summaries as summ
 from keytally.schemas import POSITION

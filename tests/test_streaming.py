@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from keytally.operators import records as rec
-from keytally.plans import archive, generate, records, streams, summaries
+from keytally.plans import generate, records, streams, summaries
 from keytally.schemas import MESSAGE_SCHEMA
 from keytally.streaming import jobs
 from keytally.streaming.store import SummaryStore
