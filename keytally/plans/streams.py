@@ -16,7 +16,7 @@ from keytally.operators import records as rec
 from keytally.operators import summaries as summ
 from keytally.operators.generate import generate_records
 from keytally.plans.generate import START, archive_keys
-from keytally.schemas import PAYLOAD_TIME_FIELD
+from keytally.schemas import MESSAGE_COLUMNS, PAYLOAD_TIME_FIELD
 from keytally.session import use_utc, work_dir
 from keytally.sinks.messages import as_messages, write_messages
 from keytally.sources.archive import read_message_stream, read_messages
@@ -60,7 +60,7 @@ def stream_dedupe_messages(spark: SparkSession, base_dir: str) -> DataFrame:
     out = work_dir(spark, "stream-dedupe")
     jobs.run_to_end(jobs.start_dedupe(message_stream(spark, base_dir), f"{out}/messages",
                                       f"{out}/checkpoint", available_now=True))
-    return spark.read.parquet(f"{out}/messages")
+    return spark.read.parquet(f"{out}/messages").select(*MESSAGE_COLUMNS)
 
 
 def upsert_window_summaries(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -17,6 +17,9 @@ MESSAGE_SCHEMA = T.StructType([
     T.StructField("timestamp_type", T.IntegerType()),
 ])
 
+# Column order of an archived message as reports return it.
+MESSAGE_COLUMNS = ["topic", "partition", "offset", "timestamp", "timestamp_type", "key", "value"]
+
 # Where a message sits in its topic; archived copies share a position.
 POSITION = ["topic", "partition", "offset"]
 
