@@ -210,3 +210,17 @@ def test_generated_stream_equals_table_rounds(spark, odd_dir):
     assert rounds == list(range(len(rounds))) and len(rounds) >= 3
     want = generate_records(keys, len(rounds), START, 30, 1, 10, seed=7)
     _same(got, want)
+
+
+def test_replayed_batches_change_nothing(spark):
+    from keytally.operators import summaries as summ
+    work = tempfile.mkdtemp(prefix="replay-")
+    store = SummaryStore(spark, f"{work}/table")
+    rows = [("t", 0, o, datetime(2024, 1, 1, 0, 0, o, tzinfo=timezone.utc), "k", f"x{o}", o) for o in range(4)]
+    df = spark.createDataFrame(rows, "topic string, partition int, offset bigint, arrival_ts timestamp, "
+                                     "key string, ts string, val bigint")
+    store.add(summ.item_lists(df, 120), 0)
+    once = store.table().collect()
+    store.add(summ.item_lists(df, 120), 0)
+    store.add(summ.item_lists(df.filter("offset < 2"), 120), 1)
+    assert store.table().collect() == once and once[0]["count"] == 4
