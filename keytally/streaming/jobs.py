@@ -18,6 +18,7 @@ from keytally.operators import records as rec
 from keytally.operators import summaries as summ
 from keytally.schemas import POSITION
 from keytally.sinks.messages import as_messages, write_batch, write_messages
+from keytally.sources.archive import spread
 from keytally.streaming.store import SummaryStore
 
 
@@ -170,18 +171,21 @@ def start_summary_job(messages: DataFrame, output: str, quarantine: str, store:
     With ``kafka_options`` (see ``keytally.sinks.messages.kafka_sink_options``)
     the messages also go to the output topic; a send that is not acknowledged
     fails the batch, which is then retried (at least once).
-    """
-    decoded = rec.decode_records(dedupe_stream(messages), dedupe=False)
 
-    def process(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+    No state is kept for de-duplication: copies of a message collapse by
+    position when window items merge, and the quarantine drops copies within
+    a batch and again when read (``read_quarantine``).
+    """
+    def process(messages_batch: DataFrame, batch_id: int) -> None:
+        batch = rec.decode_records(spread(messages_batch), dedupe=False).persist()
         try:
-            bad = batch.filter(F.col("error").isNotNull())
+            bad = batch.filter(F.col("error").isNotNull()).distinct()
             write_batch(bad, quarantine, batch_id)
             valid = batch.filter(F.col("error").isNull()).select(*rec.RECORD_COLUMNS)
             items = summ.item_lists(valid, window_seconds).persist()
             store.add(items, batch_id)
-            touched = store.items(only=items.select(*store.group))
+            touched = store.items(only=items.select(*store.group), before_batch=batch_id,
+                                  extra=items)
             full = summ.finish_items(touched, store.group)
             encoded = full.select(F.col("topic").alias("source_topic"), "window_end", "key",
                                   summ.summary_payload(full).alias("value"))
@@ -197,10 +201,15 @@ def start_summary_job(messages: DataFrame, output: str, quarantine: str, store:
         finally:
             batch.unpersist()
 
-    writer = decoded.writeStream.foreachBatch(process)
+    writer = messages.writeStream.foreachBatch(process)
     return _start(writer, checkpoint, interval_seconds, available_now)
 
 
+def read_quarantine(spark, quarantine: str) -> DataFrame:
+    """The quarantine of the summary job, one row per message."""
+    return spark.read.parquet(quarantine).drop("batch_id").distinct()
+
+
 def last_written(spark, output: str) -> DataFrame:
     """The last message written per source topic, window and key."""
     newest = F.max_by(F.col("value"), F.col("batch_id"))

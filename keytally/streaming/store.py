@@ -52,8 +52,10 @@ class SummaryStore:
         text = self.spark.sparkContext.wholeTextFiles(self.manifest).first()[1]
         return json.loads(text)
 
-    def _delta_rows(self) -> DataFrame:
+    def _delta_rows(self, before_batch: int | None = None) -> DataFrame:
         rows = self.spark.read.parquet(self.deltas)
+        if before_batch is not None:
+            rows = rows.filter(F.col("batch_id") < before_batch)
         snap = self._snapshot()
         if snap is None:
             return rows.drop("batch_id")
@@ -83,16 +85,25 @@ class SummaryStore:
         fs.rename(tmp, final)
         return target
 
-    def items(self, only: DataFrame | None = None) -> DataFrame:
-        """Merged item lists, optionally only for the groups in ``only``."""
-        rows = self._delta_rows()
+    def items(self, only: DataFrame | None = None, before_batch: int | None = None,
+              extra: DataFrame | None = None) -> DataFrame:
+        """Merged item lists, optionally only for the groups in ``only``.
+
+        ``before_batch`` reads only deltas of earlier batches and ``extra``
+        adds item lists not read from the store (a batch's own, still in
+        memory), so a batch merges without reading back what it just wrote.
+        """
+        rows = self._delta_rows(before_batch)
         if only is not None:
             days = only.select(F.to_date("window_end").alias("window_day")).distinct()
             rows = rows.join(days, on="window_day", how="left_semi")
             keys = only.select(*self.group).distinct()
             cond = [rows[c].eqNullSafe(keys[c]) for c in self.group]
             rows = rows.join(keys, on=cond, how="left_semi")
-        return summ.merge_items(rows.drop("window_day"), self.group)
+        rows = rows.drop("window_day")
+        if extra is not None:
+            rows = rows.unionByName(extra.select(*rows.columns))
+        return summ.merge_items(rows, self.group)
 
     def table(self) -> DataFrame:
         """The current summary table."""
