@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from keytally.operators import records as rec
 from keytally.operators import summaries as summ
 from keytally.operators.generate import generate_records
+from keytally.plans.summaries import MAX_MESSAGE_BYTES
 from keytally.plans.generate import START, archive_keys
 from keytally.schemas import MESSAGE_COLUMNS, PAYLOAD_TIME_FIELD
 from keytally.session import use_utc, work_dir
@@ -85,7 +86,8 @@ def run_summary_job(spark: SparkSession, messages: DataFrame, out: str) -> DataF
     the last message written per window."""
     store = SummaryStore(spark, f"{out}/store")
     jobs.run_to_end(jobs.start_summary_job(messages, f"{out}/messages", f"{out}/quarantine",
-                                           store, f"{out}/checkpoint", 120, available_now=True))
+                                           store, f"{out}/checkpoint", 120, available_now=True,
+                                           max_message_bytes=MAX_MESSAGE_BYTES))
     return jobs.last_written(spark, f"{out}/messages")
 
 

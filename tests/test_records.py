@@ -8,6 +8,7 @@ from keytally.plans import records as plans
 from tests import brute
 
 # Payloads covering every branch of the contract, with the label each must get.
+# All of them are made up for this test, the broken ones on purpose.
 CASES = [
     (b'{"TIMESTAMP":"t","val":8}', None),
     (b'{"TIMESTAMP":"t","val":-3,"extra":1}', None),

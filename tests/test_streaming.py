@@ -105,8 +105,8 @@ def _message(offset, hms, val):
     return (b"key1", payload, "t", 0, offset, _t(hms), 1)
 
 
-# One file per micro-batch: two windows close, one stays open, and a late row
-# falls behind the watermark.
+# Made-up messages, one file per micro-batch: two windows close, one stays open,
+# and a late row falls behind the watermark.
 SEQUENCE = [[_message(0, "16:42:15", 8), _message(1, "16:43:00", 3)],
             [_message(2, "16:46:10", 5)],
             [_message(3, "16:48:10", 1)],
@@ -224,3 +224,27 @@ def test_replayed_batches_change_nothing(spark):
     store.add(summ.item_lists(df, 120), 0)
     store.add(summ.item_lists(df.filter("offset < 2"), 120), 1)
     assert store.table().collect() == once and once[0]["count"] == 4
+
+
+def test_oversized_summaries_are_diverted_whole(spark):
+    work = tempfile.mkdtemp(prefix="divert-")
+    src = os.path.join(work, "in")
+    _write_files(spark, src, SEQUENCE[:2])
+    stream = spark.readStream.schema(MESSAGE_SCHEMA).option("recursiveFileLookup", "true").parquet(src)
+    store = SummaryStore(spark, f"{work}/store")
+    # A limit between the one-record and the two-record summary of this sequence.
+    jobs.run_to_end(jobs.start_summary_job(stream, f"{work}/out", f"{work}/q", store, f"{work}/cp",
+                                           120, available_now=True, max_message_bytes=120))
+    kept = [json.loads(r.value) for r in spark.read.parquet(f"{work}/out").collect()]
+    diverted = [json.loads(r.value) for r in spark.read.parquet(f"{work}/out_oversized").collect()]
+    assert [k["vals"] for k in kept] == [[5]] and [d["vals"] for d in diverted] == [[8, 3]]
+
+
+def test_written_summary_messages_read_back(spark, odd_dir):
+    got = streams.write_summary_messages(spark, odd_dir).collect()
+    want = summaries.encode_summaries(spark, odd_dir).filter(F.col("topic") == streams.WINDOW_TOPIC).collect()
+    assert len(got) == len(want) and all(r.topic == streams.SUMMARY_OUTPUT_TOPIC for r in got)
+    assert sorted(((bytes(r.key) if r.key is not None else None,
+                    json.dumps(json.loads(bytes(r.value)), sort_keys=True)) for r in got), key=repr) == sorted(
+        ((r.key.encode() if r.key is not None else None,
+          json.dumps(json.loads(r.value), sort_keys=True)) for r in want), key=repr)

@@ -16,7 +16,7 @@ def _t(text):
     return datetime.fromisoformat(text).replace(tzinfo=timezone.utc)
 
 
-# Grouping, ordering and boundary cases: offset order, a boundary arrival,
+# Made-up records for grouping, ordering and boundary cases: offset order, a boundary arrival,
 # message key over payload key, a key split over partitions and a null key.
 F2 = [
     ("a", 0, 1, "2024-01-01 00:00:30", "a", "2024-01-01T00:00:30", 3),
@@ -95,7 +95,7 @@ def test_counts_equal_summaries_without_lists(spark, odd_dir):
 
 
 def test_message_size_arithmetic_equals_encoded_bytes(spark, odd_dir):
-    # Odd keys, commas, non-ASCII and control characters make the escapes count.
+    # Made-up rows: odd keys, commas, non-ASCII and control characters make the escapes count.
     extra = [("ké\"\\\n", 0, 10, "2024-01-01 00:00:01", "k", "tü\t,1", 9_223_372_036_854_775_807),
              ("ké\"\\\n", 0, 11, "2024-01-01 00:00:02", "k", "2024", -5),
              ("z", 0, 12, "2024-01-01 00:00:03", "z", "x", 1)]
