@@ -237,19 +237,20 @@ def start_trigger_mode(messages: DataFrame, output: str | None, checkpoint: str,
     last trigger, labelled with the trigger time floored to the interval.
 
     Nothing is kept between triggers and nothing is dropped for lateness:
-    arrival picks the batch.  The summaries go to ``output`` (one folder per
-    trigger), or to ``handler(summaries, batch_id)`` when one is given.
+    arrival picks the batch.  Copies of a message within one trigger count
+    once; no state is kept across triggers.  The summaries go to ``output``
+    (one folder per trigger), or to ``handler(summaries, batch_id)`` when one
+    is given.
     """
-    decoded = rec.decode_records(dedupe_stream(messages), dedupe=False)
-
-    def process(batch: DataFrame, batch_id: int) -> None:
-        out = trigger_summaries(batch, batch_id, interval_seconds)
+    def process(messages_batch: DataFrame, batch_id: int) -> None:
+        decoded = rec.decode_records(spread(messages_batch), dedupe=True)
+        out = trigger_summaries(decoded, batch_id, interval_seconds)
         if handler is not None:
             handler(out, batch_id)
         else:
             write_batch(out, output, batch_id)
 
-    writer = decoded.writeStream.foreachBatch(process)
+    writer = messages.writeStream.foreachBatch(process)
     return _start(writer, checkpoint, interval_seconds, available_now)
 
 
