@@ -243,7 +243,7 @@ def start_trigger_mode(messages: DataFrame, output: str | None, checkpoint: str,
     is given.
     """
     def process(messages_batch: DataFrame, batch_id: int) -> None:
-        decoded = rec.decode_records(spread(messages_batch), dedupe=True)
+        decoded = rec.decode_records(spread(messages_batch), dedupe=False)
         out = trigger_summaries(decoded, batch_id, interval_seconds)
         if handler is not None:
             handler(out, batch_id)
