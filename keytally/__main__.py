@@ -30,7 +30,7 @@ def main(argv: list[str]) -> None:
     name, base_dir, output = argv
     job = find_job(name)
     spark = build_session()
-    job(spark, base_dir).write.mode("overwrite").parquet(output)
+    job(spark, base_dir).write.mode("errorifexists").parquet(output)
 
 
 if __name__ == "__main__":

@@ -19,7 +19,7 @@ from keytally.plans.summaries import MAX_MESSAGE_BYTES
 from keytally.plans.generate import START, archive_keys
 from keytally.schemas import MESSAGE_COLUMNS, PAYLOAD_TIME_FIELD
 from keytally.session import use_utc, work_dir
-from keytally.sinks.messages import as_messages, write_messages
+from keytally.sinks.messages import as_messages, read_batches, write_messages
 from keytally.sources.archive import read_message_stream, read_messages
 from keytally.streaming import jobs
 from keytally.streaming.store import SummaryStore
@@ -103,7 +103,7 @@ def trigger_mode_summary_job(spark: SparkSession, base_dir: str) -> DataFrame:
     out = work_dir(spark, "trigger-mode")
     jobs.run_to_end(jobs.start_trigger_mode(message_stream(spark, base_dir), f"{out}/summaries",
                                             f"{out}/checkpoint", 30, available_now=True))
-    return spark.read.parquet(f"{out}/summaries").drop("batch_id")
+    return read_batches(spark, f"{out}/summaries").drop("batch_id")
 
 
 def topic_ingest_job(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -187,7 +187,7 @@ def archive_replay_job(spark: SparkSession, base_dir: str) -> DataFrame:
     # they share a trigger and are dropped inside it.
     jobs.run_to_end(jobs.start_replay(stream, f"{out}/messages", f"{out}/checkpoint",
                                       available_now=True, copies_share_batch=True))
-    return spark.read.parquet(f"{out}/messages").select(
+    return read_batches(spark, f"{out}/messages").select(
         "partition", "offset", "timestamp", "key", "value")
 
 

@@ -8,6 +8,8 @@ is not acknowledged.  Kafka needs the ``spark-sql-kafka-0-10`` package.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -42,25 +44,73 @@ def kafka_sink_options(brokers: str | list[str], topic: str | None = None,
     return options
 
 
+def _fs(spark, path: str):
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
+def is_committed(spark, path: str) -> bool:
+    """Whether a Spark write to ``path`` finished (its ``_SUCCESS`` marker exists)."""
+    fs, hpath = _fs(spark, f"{path.rstrip('/')}/_SUCCESS")
+    return bool(fs.exists(hpath))
+
+
 def write_messages(messages: DataFrame, path: str | None = None,
                    kafka_options: dict[str, str] | None = None) -> None:
-    """Write messages once, to a Parquet folder (replaced as a whole, so a
-    rerun does not duplicate) or to a topic."""
+    """Write messages once, to a Parquet folder or to a topic.
+
+    A folder that already holds a finished write is left as it is, so a
+    rerun neither duplicates nor replaces what was delivered; a folder with
+    anything else in it is an error.  Nothing is ever deleted.
+    """
     if kafka_options is not None:
         messages.write.format("kafka").options(**kafka_options).save()
     elif path is not None:
-        messages.write.mode("overwrite").parquet(path)
+        if not is_committed(messages.sparkSession, path):
+            messages.write.mode("errorifexists").parquet(path)
     else:
         raise ValueError("give a path or Kafka options")
 
 
-def write_batch(df: DataFrame, path: str, batch_id: int, partition_by=None) -> None:
-    """Write one micro-batch to its own ``batch_id=<n>`` folder, replacing it.
+def write_batch(df: DataFrame, path: str, batch_id: int, partition_by=None) -> str:
+    """Write one micro-batch to a new ``batch_id=<n>/attempt=<id>`` folder.
 
-    A batch replayed after a failure rewrites the same folder, so outputs
-    written from ``foreachBatch`` stay exactly once.
+    A batch replayed after a failure writes another attempt; readers
+    (``read_batches``) take one finished attempt per batch, so outputs written
+    from ``foreachBatch`` stay exactly once without deleting anything.
     """
-    writer = df.write.mode("overwrite")
+    target = f"{path.rstrip('/')}/batch_id={int(batch_id)}/attempt={uuid.uuid4().hex}"
+    writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.parquet(f"{path.rstrip('/')}/batch_id={int(batch_id)}")
+    writer.parquet(target)
+    return target
+
+
+def committed_batches(spark, path: str, before: int | None = None,
+                      after: int | None = None) -> dict[int, str]:
+    """The folder of one finished attempt per batch id under ``path``."""
+    fs, hpath = _fs(spark, f"{path.rstrip('/')}/batch_id=*/attempt=*/_SUCCESS")
+    statuses = fs.globStatus(hpath) or []
+    chosen: dict[int, str] = {}
+    for status in statuses:
+        folder = status.getPath().getParent()
+        batch = int(folder.getParent().getName().split("=", 1)[1])
+        if (before is not None and batch >= before) or (after is not None and batch <= after):
+            continue
+        name = folder.toString()
+        if batch not in chosen or name < chosen[batch]:
+            chosen[batch] = name
+    return chosen
+
+
+def read_batches(spark, path: str, before: int | None = None,
+                 after: int | None = None) -> DataFrame | None:
+    """Everything written by ``write_batch`` under ``path``, one attempt per
+    batch, with a ``batch_id`` column; None when nothing is there yet."""
+    chosen = committed_batches(spark, path, before, after)
+    if not chosen:
+        return None
+    return (spark.read.option("basePath", path.rstrip("/")).parquet(*chosen.values())
+            .drop("attempt"))

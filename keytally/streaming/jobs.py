@@ -17,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 from keytally.operators import records as rec
 from keytally.operators import summaries as summ
 from keytally.schemas import POSITION
-from keytally.sinks.messages import as_messages, write_batch, write_messages
+from keytally.sinks.messages import as_messages, read_batches, write_batch, write_messages
 from keytally.sources.archive import spread
 from keytally.streaming.store import SummaryStore
 
@@ -127,8 +127,12 @@ def start_running_totals(records: DataFrame, output: str, checkpoint: str,
 
 
 def current_totals(spark, output: str) -> DataFrame:
+    """The newest totals per topic and key."""
+    rows = read_batches(spark, output)
+    if rows is None:
+        return spark.createDataFrame([], "topic string, key string, count bigint, sum bigint, mean double")
     newest = F.max_by(F.struct("count", "sum", "mean"), F.col("batch_id"))
-    return (spark.read.parquet(output).groupBy("topic", "key").agg(newest.alias("_n"))
+    return (rows.groupBy("topic", "key").agg(newest.alias("_n"))
             .select("topic", "key", "_n.count", "_n.sum", "_n.mean"))
 
 
@@ -205,16 +209,20 @@ def start_summary_job(messages: DataFrame, output: str, quarantine: str, store:
     return _start(writer, checkpoint, interval_seconds, available_now)
 
 
-def read_quarantine(spark, quarantine: str) -> DataFrame:
+def read_quarantine(spark, quarantine: str) -> DataFrame | None:
     """The quarantine of the summary job, one row per message."""
-    return spark.read.parquet(quarantine).drop("batch_id").distinct()
+    rows = read_batches(spark, quarantine)
+    return None if rows is None else rows.drop("batch_id").distinct()
 
 
 def last_written(spark, output: str) -> DataFrame:
     """The last message written per source topic, window and key."""
+    rows = read_batches(spark, output)
+    if rows is None:
+        return spark.createDataFrame(
+            [], "source_topic string, window_end timestamp, key string, value string")
     newest = F.max_by(F.col("value"), F.col("batch_id"))
-    return (spark.read.parquet(output).groupBy("source_topic", "window_end", "key")
-            .agg(newest.alias("value")))
+    return rows.groupBy("source_topic", "window_end", "key").agg(newest.alias("value"))
 
 
 # --- trigger mode ------------------------------------------------------------------

@@ -1,12 +1,13 @@
 """A window summary table kept current by merging micro-batches.
 
 Each batch writes its per-window item lists as a delta under
-``deltas/batch_id=<n>/window_day=<d>``; the table is the merge of all deltas.
-Items carry their message position, so merging drops an item seen twice, and a
-replayed batch rewrites its own delta: both make a replay a no-op.  Readers
-that need only some windows prune by ``window_day`` (a join on it prunes at
-run time).  ``compact`` folds everything up to a batch into one snapshot;
-readers then take the newest snapshot plus the deltas after it.
+``deltas/batch_id=<n>/attempt=<id>/window_day=<d>``; the table is the merge
+of all deltas.  Items carry their message position, so merging drops an item
+seen twice, and a replayed batch counts once (one finished attempt per batch
+is read): both make a replay a no-op.  Readers that need only some windows
+prune by ``window_day`` (a join on it prunes at run time).  ``compact`` folds
+everything up to a batch into a snapshot; readers then take the newest
+finished snapshot plus the deltas after it.  Nothing is ever deleted.
 """
 
 from __future__ import annotations
@@ -16,12 +17,17 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from keytally.operators import summaries as summ
-from keytally.sinks.messages import write_batch
+from keytally.sinks.messages import is_committed, read_batches, write_batch
 
 GROUP = ["topic", "window_end", "key"]
 
+ITEM_TYPE = T.ArrayType(T.StructType([
+    T.StructField("partition", T.IntegerType()), T.StructField("offset", T.LongType()),
+    T.StructField("ts", T.StringType()), T.StructField("val", T.LongType())]))
+
 
 class SummaryStore:
     def __init__(self, spark: SparkSession, path: str, group: Sequence[str] = GROUP):
@@ -38,52 +44,52 @@ class SummaryStore:
         write_batch(items.withColumn("window_day", F.to_date("window_end")),
                     self.deltas, batch_id, partition_by=["window_day"])
 
-    @property
-    def manifest(self) -> str:
-        return f"{self.path}/snapshot.json"
+    def _fs(self, path: str):
+        jvm = self.spark.sparkContext._jvm
+        hpath = jvm.org.apache.hadoop.fs.Path(path)
+        return hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
     def _snapshot(self) -> dict | None:
-        jvm = self.spark.sparkContext._jvm
-        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
-        path = jvm.org.apache.hadoop.fs.Path(self.manifest)
-        fs = path.getFileSystem(conf)
-        if not fs.exists(path):
-            return None
-        text = self.spark.sparkContext.wholeTextFiles(self.manifest).first()[1]
-        return json.loads(text)
-
-    def _delta_rows(self, before_batch: int | None = None) -> DataFrame:
-        rows = self.spark.read.parquet(self.deltas)
-        if before_batch is not None:
-            rows = rows.filter(F.col("batch_id") < before_batch)
+        """The newest snapshot whose manifest reads and whose data finished."""
+        fs, pattern = self._fs(f"{self.path}/snapshot-*.json")
+        best = None
+        for status in fs.globStatus(pattern) or []:
+            stream = fs.open(status.getPath())
+            try:
+                raw = bytes(self.spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toByteArray(stream))
+            finally:
+                stream.close()
+            try:
+                manifest = json.loads(raw.decode("utf-8"))
+            except ValueError:
+                continue
+            if is_committed(self.spark, manifest["path"]) and (
+                    best is None or manifest["through_batch"] > best["through_batch"]):
+                best = manifest
+        return best
+
+    def _empty(self) -> DataFrame:
+        schema = T.StructType([T.StructField("topic", T.StringType()),
+                               T.StructField("window_end", T.TimestampType()),
+                               T.StructField("key", T.StringType()),
+                               T.StructField("items", ITEM_TYPE)])
+        return self.spark.createDataFrame([], schema).select(*self.group, "items")
+
+    def _rows(self, before_batch: int | None = None) -> DataFrame:
         snap = self._snapshot()
-        if snap is None:
-            return rows.drop("batch_id")
-        rows = rows.filter(F.col("batch_id") > snap["through_batch"]).drop("batch_id")
-        base = self.spark.read.parquet(snap["path"])
-        return base.unionByName(rows.select(*base.columns))
-
-    def compact(self, through_batch: int) -> str:
-        """Write the merged items as a snapshot and point readers at it.
-
-        The snapshot covers every delta up to ``through_batch``; the manifest
-        is replaced in one rename, so readers see the old or the new state.
-        Deltas stay where they are.
-        """
-        merged = self.items().withColumn("window_day", F.to_date("window_end"))
-        target = f"{self.path}/snapshot-{int(through_batch)}"
-        merged.write.mode("overwrite").partitionBy("window_day").parquet(target)
-        jvm = self.spark.sparkContext._jvm
-        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
-        tmp = jvm.org.apache.hadoop.fs.Path(self.manifest + ".tmp")
-        fs = tmp.getFileSystem(conf)
-        out = fs.create(tmp, True)
-        out.write(bytearray(json.dumps({"path": target, "through_batch": int(through_batch)}), "utf-8"))
-        out.close()
-        final = jvm.org.apache.hadoop.fs.Path(self.manifest)
-        fs.delete(final, False)
-        fs.rename(tmp, final)
-        return target
+        after = snap["through_batch"] if snap else None
+        deltas = read_batches(self.spark, self.deltas, before=before_batch, after=after)
+        parts = []
+        if snap is not None:
+            parts.append(self.spark.read.parquet(snap["path"]))
+        if deltas is not None:
+            parts.append(deltas.drop("batch_id"))
+        if not parts:
+            return self._empty().withColumn("window_day", F.to_date("window_end"))
+        rows = parts[0]
+        for part in parts[1:]:
+            rows = rows.unionByName(part.select(*rows.columns))
+        return rows
 
     def items(self, only: DataFrame | None = None, before_batch: int | None = None,
               extra: DataFrame | None = None) -> DataFrame:
@@ -93,18 +99,40 @@ class SummaryStore:
         adds item lists not read from the store (a batch's own, still in
         memory), so a batch merges without reading back what it just wrote.
         """
-        rows = self._delta_rows(before_batch)
+        rows = self._rows(before_batch)
         if only is not None:
             days = only.select(F.to_date("window_end").alias("window_day")).distinct()
             rows = rows.join(days, on="window_day", how="left_semi")
             keys = only.select(*self.group).distinct()
             cond = [rows[c].eqNullSafe(keys[c]) for c in self.group]
             rows = rows.join(keys, on=cond, how="left_semi")
-        rows = rows.drop("window_day")
+        rows = rows.select(*self.group, "items")
         if extra is not None:
-            rows = rows.unionByName(extra.select(*rows.columns))
+            rows = rows.unionByName(extra.select(*self.group, "items"))
         return summ.merge_items(rows, self.group)
 
     def table(self) -> DataFrame:
         """The current summary table."""
         return summ.finish_items(self.items(), self.group)
+
+    def compact(self, through_batch: int) -> str:
+        """Write the merged items of every batch up to ``through_batch`` as a
+        snapshot, then its manifest; returns the snapshot folder.
+
+        Readers trust a manifest only once its snapshot has finished, so they
+        see the old or the new state.  Deltas stay where they are.
+        """
+        target = f"{self.path}/snapshot-{int(through_batch)}"
+        if not is_committed(self.spark, target):
+            merged = self.items(before_batch=int(through_batch) + 1)
+            merged.withColumn("window_day", F.to_date("window_end")).write \
+                .mode("errorifexists").partitionBy("window_day").parquet(target)
+        fs, manifest = self._fs(f"{self.path}/snapshot-{int(through_batch)}.json")
+        if not fs.exists(manifest):
+            out = fs.create(manifest, False)
+            try:
+                out.write(bytearray(json.dumps({"path": target,
+                                                "through_batch": int(through_batch)}), "utf-8"))
+            finally:
+                out.close()
+        return target

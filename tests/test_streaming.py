@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from keytally.operators import records as rec
 from keytally.plans import generate, records, streams, summaries
 from keytally.schemas import MESSAGE_SCHEMA
+from keytally.sinks.messages import read_batches
 from keytally.streaming import jobs
 from keytally.streaming.store import SummaryStore
 
@@ -150,7 +151,7 @@ def test_summary_job_restart_repeats_nothing(spark):
     final = {(r.window_end.strftime("%H:%M"), r.key): json.loads(r.value)["vals"] for r in run().collect()}
     # The late 16:42:30 record lands in the 16:44 window, after the others by offset.
     assert final == {("16:44", "key1"): [8, 3, 9], ("16:48", "key1"): [5], ("16:50", "key1"): [1]}
-    batches = spark.read.parquet(f"{work}/job/messages").groupBy("window_end").count().collect()
+    batches = read_batches(spark, f"{work}/job/messages").groupBy("window_end").count().collect()
     assert all(r["count"] <= 2 for r in batches)
 
 
@@ -235,8 +236,8 @@ def test_oversized_summaries_are_diverted_whole(spark):
     # A limit between the one-record and the two-record summary of this sequence.
     jobs.run_to_end(jobs.start_summary_job(stream, f"{work}/out", f"{work}/q", store, f"{work}/cp",
                                            120, available_now=True, max_message_bytes=120))
-    kept = [json.loads(r.value) for r in spark.read.parquet(f"{work}/out").collect()]
-    diverted = [json.loads(r.value) for r in spark.read.parquet(f"{work}/out_oversized").collect()]
+    kept = [json.loads(r.value) for r in read_batches(spark, f"{work}/out").collect()]
+    diverted = [json.loads(r.value) for r in read_batches(spark, f"{work}/out_oversized").collect()]
     assert [k["vals"] for k in kept] == [[5]] and [d["vals"] for d in diverted] == [[8, 3]]
 
 
