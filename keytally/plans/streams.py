@@ -98,7 +98,7 @@ def topic_window_summary_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def trigger_mode_summary_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The original trigger mode: each trigger's arrivals summarised per key,
+    """Trigger mode: each trigger's arrivals summarised per key,
     labelled with the trigger time."""
     out = work_dir(spark, "trigger-mode")
     jobs.run_to_end(jobs.start_trigger_mode(message_stream(spark, base_dir), f"{out}/summaries",

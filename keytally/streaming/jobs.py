@@ -281,8 +281,8 @@ def run_pipeline(messages: DataFrame, output: str, checkpoint: str, mode: str =
                  quarantine: str | None = None, available_now: bool = False) -> StreamingQuery:
     """Topic to summaries in one call.
 
-    ``mode="trigger"`` summarises each trigger's arrivals (the original
-    behaviour, window = trigger interval); ``"window"`` emits each closed
+    ``mode="trigger"`` summarises each trigger's arrivals (the window is
+    the trigger interval); ``"window"`` emits each closed
     arrival window once under a watermark; ``"upsert"`` runs the full summary
     job that rewrites a window whenever late records change it.
     """
