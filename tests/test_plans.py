@@ -98,3 +98,17 @@ def test_decode_on_stream_matches_batch(spark, sf_small):
         .option("pathGlobFilter", "topic_messages.parquet").parquet(sf_small)
     decoded = rec.decode_records(stream, dedupe=False)
     assert decoded.isStreaming and "error" in decoded.columns
+
+
+def test_topic_columns_match_the_archive_layout(spark):
+    from datetime import datetime
+
+    from keytally.schemas import MESSAGE_SCHEMA
+    from keytally.sources.kafka import topic_columns
+    # A made-up row in the Kafka source's column layout, headers included.
+    kafka_like = spark.createDataFrame(
+        [(b"k", b"v", "t", 0, 5, datetime(2024, 1, 1), 1, None)],
+        "key binary, value binary, topic string, partition int, offset bigint, "
+        "timestamp timestamp, timestampType int, headers array<struct<key:string,value:binary>>")
+    shaped = topic_columns(kafka_like)
+    assert [(f.name, f.dataType) for f in shaped.schema] == [(f.name, f.dataType) for f in MESSAGE_SCHEMA]
