@@ -101,3 +101,20 @@ def test_encode_records_payload_fields(spark):
     assert rows[0].key is None and json.loads(bytes(rows[0].value)) == {
         "TIMESTAMP": "2024-01-01T00:00:00", "val": 3, "key": None}
     assert bytes(rows[1].key).decode() == " Ké " and json.loads(bytes(rows[1].value))["key"] == " Ké "
+
+
+def test_records_from_any_table_round_trip(spark):
+    import json
+    rows = spark.createDataFrame(
+        [("view", datetime(2024, 1, 1, 0, 0, 7, 179575), 69, 0),
+         (None, datetime(2024, 1, 1, 0, 3, 52), -1, 1)],
+        "event_type string, ts timestamp, k bigint, event_id bigint")
+    records = rec.records_from_times(rows, F.col("event_type"), F.col("ts"), F.col("k"),
+                                     offset=F.col("event_id")).withColumn("topic", F.lit("events"))
+    got = records.orderBy("offset").collect()
+    assert [(r.key, r.ts, r.val, r.partition, r.offset) for r in got] == [
+        ("view", "2024-01-01T00:00:07", 69, 0, 0), (None, "2024-01-01T00:03:52", -1, 0, 1)]
+    encoded = rec.encode_records(records).orderBy("offset").collect()
+    assert json.loads(bytes(encoded[1].value)) == {"TIMESTAMP": "2024-01-01T00:03:52", "val": -1, "key": None}
+    back = rec.decode_records(rec.encode_records(records), dedupe=False).drop("error")
+    assert back.exceptAll(records.select(*back.columns)).count() == 0
