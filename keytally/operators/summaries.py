@@ -24,6 +24,21 @@ from keytally.schemas import PAYLOAD_TIME_FIELD, SUMMARY_TIME_FORMAT
 
 ITEM_FIELDS = ["partition", "offset", "ts", "val"]
 
+# Totals are kept exact: values may sit near the 64-bit limits, and a key's
+# total can leave the BIGINT range even when every value is in it.
+EXACT_SUM = "decimal(38,0)"
+
+
+def exact_sum(val: Column) -> Column:
+    return F.sum(val.cast("decimal(20,0)"))
+
+
+def sum_and_mean(exact: str, count: str) -> list[Column]:
+    """``sum`` as BIGINT (null only when the exact total does not fit) and
+    ``mean = sum / count`` from the exact total."""
+    return [F.col(exact).try_cast("bigint").alias("sum"),
+            (F.col(exact).cast("double") / F.col(count)).alias("mean")]
+
 
 def distinct_sorted(items: Column) -> Column:
     """Drop repeated positions from a sorted item array in one linear pass.
@@ -37,58 +52,23 @@ def distinct_sorted(items: Column) -> Column:
         | (x["partition"] != F.element_at(items, i)["partition"])))
 
 
+def _group_names(by: Sequence[str], window_seconds: int | None) -> list[str]:
+    cols = list(by)
+    if window_seconds is None:
+        return cols
+    return cols[:-1] + ["window_end", cols[-1]] if cols else ["window_end"]
+
+
 def _group_columns(records: DataFrame, by: Sequence[str], window_seconds: int | None,
                    time_col: str) -> tuple[DataFrame, list[str]]:
-    cols = list(by)
     if window_seconds is not None:
         records = records.withColumn("window_end", window_end(time_col, window_seconds))
-        cols = cols[:-1] + ["window_end", cols[-1]] if cols else ["window_end"]
-    return records, cols
-
+    return records, _group_names(by, window_seconds)
 
-def summarize(records: DataFrame, window_seconds: int | None = 120,
-              by: Sequence[str] = ("topic", "key"), time_col: str = "arrival_ts",
-              distinct_positions: bool = True) -> DataFrame:
-    """One row per group and tumbling window with at least one record.
-
-    Columns: the ``by`` columns with ``window_end`` before the last of them
-    (no window when ``window_seconds`` is None), then ``count``, ``sum``,
-    ``mean = sum / count``, ``ts`` and ``vals`` in ``(partition, offset)``
-    order, ties broken by ts text then val, duplicates kept.
 
-    ``distinct_positions`` counts copies of one ``(partition, offset)`` once;
-    turn it off for inputs whose repeated rows are all meant to count.
-    """
-    records, group = _group_columns(records, by, window_seconds, time_col)
-    items = F.array_sort(F.collect_list(F.struct(*[F.col(c) for c in ITEM_FIELDS])))
-    if distinct_positions:
-        agg = (records.groupBy(*group).agg(items.alias("_sorted"))
-               .withColumn("_items", distinct_sorted(F.col("_sorted")))
-               .withColumn("count", F.size("_items").cast("bigint"))
-               .withColumn("_exact", F.aggregate("_items", F.lit(0).cast(EXACT_SUM),
-                                                 lambda acc, x: acc + x["val"].cast(EXACT_SUM))))
-    else:
-        agg = records.groupBy(*group).agg(items.alias("_items"),
-                                          F.count(F.lit(1)).alias("count"),
-                                          exact_sum(F.col("val")).alias("_exact"))
-    return agg.select(*group, "count", *sum_and_mean("_exact", "count"),
-                      F.col("_items.ts").alias("ts"), F.col("_items.val").alias("vals"))
-
-
-# Totals are kept exact: values may sit near the 64-bit limits, and a key's
-# total can leave the BIGINT range even when every value is in it.
-EXACT_SUM = "decimal(38,0)"
-
-
-def exact_sum(val: Column) -> Column:
-    return F.sum(val.cast("decimal(20,0)"))
-
-
-def sum_and_mean(exact: str, count: str) -> list[Column]:
-    """``sum`` as BIGINT (null only when the exact total does not fit) and
-    ``mean = sum / count`` from the exact total."""
-    return [F.col(exact).try_cast("bigint").alias("sum"),
-            (F.col(exact).cast("double") / F.col(count)).alias("mean")]
+def sorted_items() -> Column:
+    """The group's items as one array sorted by position (then ts, then val)."""
+    return F.array_sort(F.collect_list(F.struct(*[F.col(c) for c in ITEM_FIELDS])))
 
 
 def item_lists(records: DataFrame, window_seconds: int | None = 120,
@@ -99,8 +79,7 @@ def item_lists(records: DataFrame, window_seconds: int | None = 120,
     ``finish_items``; an item seen twice collapses, so merging is idempotent.
     """
     records, group = _group_columns(records, by, window_seconds, time_col)
-    items = F.array_sort(F.collect_list(F.struct(*[F.col(c) for c in ITEM_FIELDS])))
-    return (records.groupBy(*group).agg(items.alias("_sorted"))
+    return (records.groupBy(*group).agg(sorted_items().alias("_sorted"))
             .select(*group, distinct_sorted(F.col("_sorted")).alias("items")))
 
 
@@ -121,6 +100,30 @@ def finish_items(item_rows: DataFrame, group: Sequence[str]) -> DataFrame:
                     F.col("items.ts").alias("ts"), F.col("items.val").alias("vals")))
 
 
+def summarize(records: DataFrame, window_seconds: int | None = 120,
+              by: Sequence[str] = ("topic", "key"), time_col: str = "arrival_ts",
+              distinct_positions: bool = True) -> DataFrame:
+    """One row per group and tumbling window with at least one record.
+
+    Columns: the ``by`` columns with ``window_end`` before the last of them
+    (no window when ``window_seconds`` is None), then ``count``, ``sum``,
+    ``mean = sum / count``, ``ts`` and ``vals`` in ``(partition, offset)``
+    order, ties broken by ts text then val, duplicates kept.
+
+    ``distinct_positions`` counts copies of one ``(partition, offset)`` once;
+    turn it off for inputs whose repeated rows are all meant to count.
+    """
+    group = _group_names(by, window_seconds)
+    if distinct_positions:
+        return finish_items(item_lists(records, window_seconds, by, time_col), group)
+    records, group = _group_columns(records, by, window_seconds, time_col)
+    agg = records.groupBy(*group).agg(sorted_items().alias("_items"),
+                                      F.count(F.lit(1)).alias("count"),
+                                      exact_sum(F.col("val")).alias("_exact"))
+    return agg.select(*group, "count", *sum_and_mean("_exact", "count"),
+                      F.col("_items.ts").alias("ts"), F.col("_items.val").alias("vals"))
+
+
 def count_summary(records: DataFrame, window_seconds: int | None = 120,
                   by: Sequence[str] = ("topic", "key"),
                   time_col: str = "arrival_ts") -> DataFrame:

@@ -78,10 +78,9 @@ def window_summary_stream(records: DataFrame, window_seconds: int = 120,
     Copies of a position inside one window collapse in the item list, so no
     separate de-duplication state is needed.
     """
-    items = F.array_sort(F.collect_list(F.struct(*[F.col(c) for c in summ.ITEM_FIELDS])))
     agg = (records.withWatermark("arrival_ts", f"{int(watermark_seconds)} seconds")
            .groupBy(F.window("arrival_ts", f"{int(window_seconds)} seconds"), "topic", "key")
-           .agg(items.alias("_sorted")))
+           .agg(summ.sorted_items().alias("_sorted")))
     agg = agg.withColumn("items", summ.distinct_sorted(F.col("_sorted"))).drop("_sorted")
     return summ.finish_items(agg.withColumn("window_end", F.col("window.end")).drop("window"),
                              ["topic", "window_end", "key"])
