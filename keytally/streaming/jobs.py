@@ -261,17 +261,13 @@ def start_trigger_mode(messages: DataFrame, output: str | None, checkpoint: str,
     return _start(writer, checkpoint, interval_seconds, available_now)
 
 
-def start_console_preview(summaries: DataFrame, n: int = 20,
+def start_console_preview(summaries: DataFrame, checkpoint: str, n: int = 20,
                           interval_seconds: int | None = None,
-                          checkpoint: str | None = None) -> StreamingQuery:
+                          available_now: bool = False) -> StreamingQuery:
     """Print the first ``n`` rows of every micro-batch of a summary stream."""
     writer = summaries.writeStream.format("console").option("numRows", n) \
         .option("truncate", "false").outputMode("append")
-    if checkpoint:
-        writer = writer.option("checkpointLocation", checkpoint)
-    if interval_seconds:
-        writer = writer.trigger(processingTime=f"{int(interval_seconds)} seconds")
-    return writer.start()
+    return _start(writer, checkpoint, interval_seconds, available_now)
 
 
 def run_pipeline(messages: DataFrame, output: str, checkpoint: str, mode: str = "trigger",

@@ -249,3 +249,32 @@ def test_written_summary_messages_read_back(spark, odd_dir):
                     json.dumps(json.loads(bytes(r.value)), sort_keys=True)) for r in got), key=repr) == sorted(
         ((r.key.encode() if r.key is not None else None,
           json.dumps(json.loads(r.value), sort_keys=True)) for r in want), key=repr)
+
+
+def test_trigger_mode_restart_emits_nothing_more(spark):
+    work = tempfile.mkdtemp(prefix="trigger-restart-")
+    src = os.path.join(work, "in")
+    _write_files(spark, src, SEQUENCE)
+    seen = []
+
+    def run():
+        stream = spark.readStream.schema(MESSAGE_SCHEMA).option("maxFilesPerTrigger", 1) \
+            .option("recursiveFileLookup", "true").parquet(src)
+        jobs.run_to_end(jobs.start_trigger_mode(stream, None, f"{work}/cp", 30, True,
+                                                handler=lambda df, b: seen.append(b)))
+
+    run()
+    first = list(seen)
+    run()
+    assert first == [0, 1, 2, 3] and seen == first
+
+
+def test_console_preview_runs(spark):
+    work = tempfile.mkdtemp(prefix="console-")
+    src = os.path.join(work, "in")
+    _write_files(spark, src, SEQUENCE[:1])
+    stream = spark.readStream.schema(MESSAGE_SCHEMA).option("recursiveFileLookup", "true").parquet(src)
+    summaries_stream = jobs.window_summary_stream(rec.valid_records(stream, dedupe=False), 120, 0)
+    q = jobs.run_to_end(jobs.start_console_preview(summaries_stream, f"{work}/cp", 20,
+                                                   available_now=True))
+    assert sum(p["numInputRows"] for p in q.recentProgress) == 2
