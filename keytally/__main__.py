@@ -1,6 +1,7 @@
 """Run one job over a folder of tables and write its result as Parquet.
 
-    spark-submit -m keytally <job> <base_dir> <output_dir>
+    python -m keytally <job> <base_dir> <output_dir>
+    spark-submit --py-files keytally.zip keytally/__main__.py <job> <base_dir> <output_dir>
 
 ``<job>`` is the name of a function in ``keytally.plans`` (for example
 ``window_summary`` or ``consumer_lag``).
