@@ -20,3 +20,17 @@ def canonical_key_text(text: str | None) -> str | None:
 def canonical_key(keys: pd.Series) -> pd.Series:
     """Vectorised ``canonical_key_text``; Spark has no Unicode normalisation."""
     return keys.map(canonical_key_text, na_action="ignore")
+
+
+# White space that Python's str.strip removes from ASCII text.
+_ASCII_SPACE = r"[\t\n\x0b\x0c\r\x1c-\x1f ]"
+
+
+def is_ascii(text) -> F.Column:
+    return text.rlike(r"^[\x00-\x7f]*$")
+
+
+def canonical_ascii_key(text) -> F.Column:
+    """``canonical_key`` for ASCII text, with built-ins: NFC leaves ASCII
+    unchanged, so only trimming and lower-casing remain."""
+    return F.lower(F.regexp_replace(text, f"^{_ASCII_SPACE}+|{_ASCII_SPACE}+$", ""))

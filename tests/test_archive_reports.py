@@ -4,6 +4,8 @@ from datetime import datetime, timedelta, timezone
 
 import pytest
 
+from pyspark.sql import functions as F
+
 from keytally.operators.common import with_previous
 from keytally.plans import archive as plans
 from tests import brute
@@ -202,3 +204,12 @@ def test_key_variants(spark, odd_dir):
     got = {r.canonical: (r.variants, r.messages, r.spellings)
            for r in plans.key_variants_report(spark, odd_dir).collect()}
     assert got == expected
+
+
+def test_ascii_canonical_form_matches_python(spark):
+    from keytally.functions.keys import canonical_ascii_key, canonical_key_text
+    # Made-up keys with every kind of ASCII white space and case.
+    keys = [" Key-1 ", "\tKEY\n", "\x1ckey\x1f", "a b", "", "  ", "\x0bX\x0c", "MiXeD\r"]
+    got = [r.c for r in spark.createDataFrame([(k,) for k in keys], "k string")
+           .select(canonical_ascii_key(F.col("k")).alias("c")).collect()]
+    assert got == [canonical_key_text(k) for k in keys]
