@@ -3,7 +3,6 @@ from collections import Counter, defaultdict
 from datetime import datetime, timedelta, timezone
 
 import pytest
-
 from pyspark.sql import functions as F
 
 from keytally.operators.common import with_previous
