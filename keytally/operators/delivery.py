@@ -13,7 +13,11 @@ ACKED = "acked"
 
 def per_record(attempts: DataFrame) -> DataFrame:
     """One row per record (producer and sequence number): first send time,
-    attempts, whether any was acknowledged, and timeouts."""
+    attempts, whether any was acknowledged, and timeouts.
+
+    A retry resends the record to the same topic, so the topic is a grouping
+    key here and the aggregation stays hash-based.
+    """
     return attempts.groupBy(*RECORD, "topic").agg(
         F.min("sent_at").alias("first_sent_at"), F.max("sent_at").alias("last_sent_at"),
         F.count(F.lit(1)).alias("attempts"),
