@@ -2,8 +2,9 @@
 
 Every job checkpoints, so a restart on the same checkpoint resumes where the
 last committed micro-batch ended.  File sinks are exactly once by themselves;
-outputs written from ``foreachBatch`` go to a per-batch folder that a replay
-overwrites, which keeps them exactly once too.
+outputs written from ``foreachBatch`` go to a new attempt folder per batch and
+are read back one finished attempt per batch (``read_batches``), which keeps
+them exactly once too without deleting anything.
 """
 
 from __future__ import annotations
