@@ -36,3 +36,27 @@ def window_fill(records: DataFrame, window_seconds: int = 120) -> DataFrame:
         .select("topic", "day", "key_windows", "records", "mean_records",
                 F.col("_b.n").alias("max_records"), F.col("_b.window_end").alias("max_window_end"),
                 F.col("_b.key").alias("max_key")))
+
+
+def partition_throughput(messages: DataFrame) -> DataFrame:
+    """Per topic partition and UTC hour of broker time: messages, payload
+    bytes, and the busiest minute (earliest on ties) with its messages.
+
+    Copies of a position count once; only sizes cross the shuffle, never
+    payload bytes.
+    """
+    distinct = messages.select(
+        "topic", "partition", "offset", "timestamp",
+        F.coalesce(F.octet_length("value"), F.lit(0)).alias("_bytes")).distinct()
+    per_minute = distinct.groupBy(
+        "topic", "partition", F.date_trunc("minute", "timestamp").alias("_minute")).agg(
+        F.count(F.lit(1)).alias("_n"), F.sum("_bytes").alias("_bytes"))
+    busiest = F.min(F.struct((-F.col("_n")).alias("neg"), F.col("_minute")))
+    return (per_minute.groupBy("topic", "partition",
+                               F.date_trunc("hour", "_minute").alias("hour_start"))
+            .agg(F.sum("_n").alias("messages"), F.sum("_bytes").alias("payload_bytes"),
+                 busiest.alias("_b"))
+            .select("topic", "partition", "hour_start", "messages",
+                    F.col("payload_bytes").cast("bigint").alias("payload_bytes"),
+                    F.col("_b._minute").alias("busiest_minute"),
+                    (-F.col("_b.neg")).alias("busiest_minute_messages")))

@@ -111,3 +111,9 @@ def window_fill_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per topic and day: how many records a key's 120-second window holds."""
     from keytally.operators.activity import window_fill
     return window_fill(rec.valid_records(_messages(spark, base_dir)), 120)
+
+
+def partition_throughput(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per topic partition and hour: messages, payload bytes and the busiest minute."""
+    from keytally.operators.activity import partition_throughput as throughput
+    return throughput(_messages(spark, base_dir))
