@@ -60,3 +60,18 @@ def partition_throughput(messages: DataFrame) -> DataFrame:
                     F.col("payload_bytes").cast("bigint").alias("payload_bytes"),
                     F.col("_b._minute").alias("busiest_minute"),
                     (-F.col("_b.neg")).alias("busiest_minute_messages")))
+
+
+def key_first_seen(messages: DataFrame) -> DataFrame:
+    """Per topic and UTC day of broker time: keys active that day and keys
+    whose first message ever arrived that day (non-null keys, compared as
+    bytes; copies and invalid payloads count like any message)."""
+    keyed = messages.filter(F.col("key").isNotNull()).select("topic", "key", "timestamp")
+    active = (keyed.select("topic", F.to_date("timestamp").alias("day"), "key").distinct()
+              .groupBy("topic", "day").agg(F.count(F.lit(1)).alias("active_keys")))
+    first = (keyed.groupBy("topic", "key").agg(F.min("timestamp").alias("_first"))
+             .groupBy("topic", F.to_date("_first").alias("day"))
+             .agg(F.count(F.lit(1)).alias("new_keys")))
+    return (active.join(first, on=["topic", "day"], how="left")
+            .select("topic", "day", "active_keys",
+                    F.coalesce(F.col("new_keys"), F.lit(0)).cast("bigint").alias("new_keys")))

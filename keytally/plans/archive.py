@@ -117,3 +117,9 @@ def partition_throughput(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per topic partition and hour: messages, payload bytes and the busiest minute."""
     from keytally.operators.activity import partition_throughput as throughput
     return throughput(_messages(spark, base_dir))
+
+
+def key_first_seen(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per topic and day: active keys and keys seen for the first time."""
+    from keytally.operators.activity import key_first_seen as first_seen
+    return first_seen(_messages(spark, base_dir))
