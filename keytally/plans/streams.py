@@ -174,19 +174,25 @@ REPLAY_TOPIC = "meter.readings"
 
 
 def archive_replay_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    """meter.readings replayed once each, one hour of broker time per trigger."""
+    """meter.readings replayed once each, one hour of broker time per trigger.
+
+    The archive is staged partitioned by hour, copies dropped and each
+    partition's messages in offset order (written by every task in parallel);
+    a clock stream then replays one hour per trigger, reading just that hour's
+    files.
+    """
     use_utc(spark)
     out = work_dir(spark, "replay")
     staged = f"{out}/by_hour"
     msgs = read_messages(spark, base_dir, topics=[REPLAY_TOPIC]).withColumn(
         "hour", F.date_format(F.date_trunc("hour", "timestamp"), "yyyyMMddHH"))
-    msgs.repartition("hour").write.partitionBy("hour").parquet(staged)
-    stream = (spark.readStream.schema(msgs.schema).option("maxFilesPerTrigger", 1)
-              .parquet(staged).drop("hour"))
-    # Each hour is one file and one trigger; copies share a timestamp, so
-    # they share a trigger and are dropped inside it.
-    jobs.run_to_end(jobs.start_replay(stream, f"{out}/messages", f"{out}/checkpoint",
-                                      available_now=True, copies_share_batch=True))
+    jobs.stage_replay_slices(msgs, "hour", staged)
+    # The hours are one value per hour of the archive's span.
+    hours = sorted(r.hour for r in spark.read.parquet(staged).select("hour").distinct().collect())
+    slices = spark.read.parquet(staged).withColumn("hour", F.col("hour").cast("string"))
+    query = jobs.start_paced_replay(spark, slices, "hour", hours, f"{out}/messages",
+                                    f"{out}/checkpoint")
+    jobs.run_slices_to_end(query, len(hours))
     return read_batches(spark, f"{out}/messages").select(
         "partition", "offset", "timestamp", "key", "value")
 

@@ -311,31 +311,89 @@ def start_publish(records: DataFrame, output: str, checkpoint: str, interval_sec
     return _start(writer, checkpoint, interval_seconds, available_now)
 
 
+def _write_in_offset_order(batch: DataFrame, output: str, batch_id: int,
+                           drop_copies: bool) -> None:
+    # One exchange: rows of a topic partition meet in one task, where copies
+    # are dropped and the rest sorted by offset.
+    ordered = batch.repartition("partition")
+    if drop_copies:
+        ordered = ordered.distinct()
+    write_batch(ordered.sortWithinPartitions("partition", "offset"), output, batch_id)
+
+
 def start_replay(messages: DataFrame, output: str, checkpoint: str,
                  available_now: bool = False, interval_seconds: int | None = None,
                  copies_share_batch: bool = False) -> StreamingQuery:
-    """Replay archived messages once each, bytes unchanged, in offset order
+    """Replay a message stream once each, bytes unchanged, in offset order
     within each partition.
 
-    Copies are dropped with state kept for the life of the query.  When the
-    source hands out messages by their own timestamp (one time slice per
-    trigger), copies of a message always arrive in the same micro-batch, and
-    ``copies_share_batch`` drops them inside the batch with no state at all.
+    Copies are dropped with state kept for the life of the query, or, when
+    the source hands out messages by their own timestamp so that copies of a
+    message always share a micro-batch (``copies_share_batch``), inside each
+    batch with no state at all.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
-        # One exchange: rows of a topic partition meet in one task, where
-        # copies are dropped and the rest sorted by offset.
-        ordered = batch.repartition("partition")
-        if copies_share_batch:
-            ordered = ordered.distinct()
-        ordered = ordered.sortWithinPartitions("partition", "offset")
-        write_batch(ordered, output, batch_id)
+        _write_in_offset_order(batch, output, batch_id, copies_share_batch)
 
     source = messages if copies_share_batch else dedupe_stream(messages)
     writer = source.writeStream.foreachBatch(write)
     return _start(writer, checkpoint, interval_seconds, available_now)
 
 
+def start_paced_replay(spark, slices: DataFrame, slice_col: str, slice_values: list,
+                       output: str, checkpoint: str,
+                       interval_seconds: int | None = None) -> StreamingQuery:
+    """Replay a staged table one time slice per trigger: trigger ``i`` writes
+    the rows whose ``slice_col`` equals ``slice_values[i]``, as staged.
+
+    A ``rate-micro-batch`` source is the clock (one row per trigger), and each
+    trigger reads its slice from ``slices`` (partitioned by ``slice_col``, so
+    the read is pruned to that slice and runs on as many tasks as the slice
+    has files).  The clock's checkpoint fixes which trigger carries which
+    slice, so a restart resumes with the next slice and repeats none.  Triggers
+    past the last slice write nothing; ``run_slices_to_end`` stops the query
+    after the last slice.  Copies, order and file layout are settled when the
+    slices are staged (``stage_replay_slices``).
+    """
+    clock = (spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1)
+             .option("numPartitions", 1).load())
+
+    def write(_tick: DataFrame, batch_id: int) -> None:
+        if batch_id >= len(slice_values):
+            return
+        part = slices.filter(F.col(slice_col) == F.lit(slice_values[batch_id])).drop(slice_col)
+        write_batch(part, output, batch_id)
+
+    writer = clock.writeStream.foreachBatch(write)
+    return _start(writer, checkpoint, interval_seconds or 0, False)
+
+
+def stage_replay_slices(messages: DataFrame, slice_col: str, path: str) -> None:
+    """Stage messages for a paced replay, partitioned by ``slice_col``.
+
+    One shuffle clusters each slice's topic partition in one task, where
+    copies (identical rows, so in the same slice) are dropped and the rest
+    sorted by offset; every slice is written by many tasks in parallel.
+    """
+    (messages.repartition(slice_col, "partition").distinct()
+     .sortWithinPartitions(slice_col, "partition", "offset")
+     .write.partitionBy(slice_col).parquet(path))
+
+
+def run_slices_to_end(query: StreamingQuery, slices: int, poll_seconds: float = 0.2) -> StreamingQuery:
+    """Wait until a paced replay has written ``slices`` triggers, then stop it."""
+    while True:
+        if query.exception() is not None:
+            raise RuntimeError(str(query.exception()))
+        # A progress report is made after its batch has committed.
+        progress = query.lastProgress
+        if slices == 0 or (progress and progress["batchId"] >= slices - 1):
+            break
+        query.awaitTermination(poll_seconds)
+    query.stop()
+    return query
+
+
 def start_ingest(messages: DataFrame, records_out: str, quarantine_out: str, checkpoint: str,
                  available_now: bool = False,
                  interval_seconds: int | None = None) -> tuple[StreamingQuery, StreamingQuery]:

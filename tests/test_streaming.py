@@ -278,3 +278,24 @@ def test_console_preview_runs(spark):
     q = jobs.run_to_end(jobs.start_console_preview(summaries_stream, f"{work}/cp", 20,
                                                    available_now=True))
     assert sum(p["numInputRows"] for p in q.recentProgress) == 2
+
+
+def test_paced_replay_restart_writes_each_slice_once(spark):
+    work = tempfile.mkdtemp(prefix="paced-")
+    # Made-up messages in five hourly slices, with one replayed copy.
+    rows = [(b"k", f"v{i}".encode(), "t", i % 2, i, datetime(2024, 1, 1, i % 5, tzinfo=timezone.utc), 1)
+            for i in range(20)]
+    msgs = spark.createDataFrame(rows + rows[:1], MESSAGE_SCHEMA).withColumn(
+        "hour", F.date_format("timestamp", "HH"))
+    jobs.stage_replay_slices(msgs, "hour", f"{work}/staged")
+    slices = spark.read.parquet(f"{work}/staged").withColumn("hour", F.col("hour").cast("string"))
+    hours = sorted(r.hour for r in slices.select("hour").distinct().collect())
+    assert len(hours) == 5
+    jobs.run_slices_to_end(jobs.start_paced_replay(spark, slices, "hour", hours, f"{work}/out",
+                                                   f"{work}/cp"), 2)
+    jobs.run_slices_to_end(jobs.start_paced_replay(spark, slices, "hour", hours, f"{work}/out",
+                                                   f"{work}/cp"), len(hours))
+    out = read_batches(spark, f"{work}/out")
+    assert sorted(r.offset for r in out.collect()) == list(range(20))
+    assert {r.batch_id: r["count"] for r in out.groupBy("batch_id").count().collect()} == {
+        b: 4 for b in range(5)}
