@@ -17,12 +17,26 @@ from keytally.session import build_session
 MODULES = [records, summaries, archive, delivery, feed, generate, streams]
 
 
-def find_job(name: str):
+def job_names() -> list[str]:
+    """Every job: a public function of a plans module taking (spark, base_dir)."""
+    import inspect
+    names = set()
     for module in MODULES:
-        job = getattr(module, name, None)
-        if callable(job) and not name.startswith("_"):
-            return job
-    raise SystemExit(f"unknown job {name!r}")
+        for name, fn in inspect.getmembers(module, inspect.isfunction):
+            if (fn.__module__ == module.__name__ and not name.startswith("_")
+                    and list(inspect.signature(fn).parameters)[:2] == ["spark", "base_dir"]
+                    and len(inspect.signature(fn).parameters) == 2):
+                names.add(name)
+    return sorted(names)
+
+
+def find_job(name: str):
+    if name in job_names():
+        for module in MODULES:
+            job = getattr(module, name, None)
+            if callable(job):
+                return job
+    raise SystemExit(f"unknown job {name!r}; jobs: {', '.join(job_names())}")
 
 
 def main(argv: list[str]) -> None:
