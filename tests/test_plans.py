@@ -112,3 +112,12 @@ def test_topic_columns_match_the_archive_layout(spark):
         "timestamp timestamp, timestampType int, headers array<struct<key:string,value:binary>>")
     shaped = topic_columns(kafka_like)
     assert [(f.name, f.dataType) for f in shaped.schema] == [(f.name, f.dataType) for f in MESSAGE_SCHEMA]
+
+
+def test_command_line_knows_every_job():
+    from keytally.__main__ import find_job, job_names
+    names = job_names()
+    assert {"window_summary", "consumer_lag", "archive_replay_job", "summary_feed_consumer_job"} <= set(names)
+    assert find_job("window_summary") is summaries.window_summary
+    with pytest.raises(SystemExit):
+        find_job("no_such_job")
