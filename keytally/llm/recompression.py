@@ -17,7 +17,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-ROUNDS = 6
+ROUNDS = 5
 #: Pairs of more words than this are left apart.
 SYMBOL_WORDS = 12
 _FAR = 1 << 40

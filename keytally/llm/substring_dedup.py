@@ -39,6 +39,8 @@ from keytally.llm.recompression import Spans, window_anchors, word_names
 WINDOW_WORDS = 35
 #: A longer text is read in pieces of this many words that overlap by a window.
 PIECE_WORDS = 1 << 18
+#: Columns of the distinct texts.  Each step reads all, so that Spark shuffles texts once.
+TEXT = ("text_key", "text", "copies")
 
 
 def _pieces(texts: list[bytes], window: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
@@ -54,21 +56,48 @@ def _pieces(texts: list[bytes], window: int) -> Iterator[tuple[np.ndarray, np.nd
             yield part, np.zeros(len(part), int), np.array([i]), np.array([first])
 
 
+def _fold_runs(names: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Rows to keep of windows in order, and the last start that each stands for.
+
+    Where one word or phrase runs on, neighbouring windows are equal.  The first keeps
+    its row and the others share one, so two rows still show that the window repeats.
+    """
+    same = np.zeros(len(names), bool)
+    same[1:] = (names[1:] == names[:-1]) & (starts[1:] == starts[:-1] + 1)
+    rows = np.flatnonzero(~same | ~np.append(False, same[:-1]))
+    return rows, starts[np.append(rows[1:], len(names))[:len(rows)] - 1]
+
+
+def _packed(start: np.ndarray, last: np.ndarray) -> np.ndarray:
+    """Window starts from ``start`` to ``last`` as one number."""
+    return start << 24 | (last - start)
+
+
+def _unpacked(places: pa.ListScalar) -> tuple[np.ndarray, np.ndarray]:
+    values = places.values.to_numpy()
+    return values >> 24, (values >> 24) + (values & 0xFFFFFF)
+
+
 def _passages(texts: DataFrame, window: int) -> DataFrame:
-    """The passages that stand for the windows of each text: name, text_key, place."""
+    """The passages that stand for the windows of each text: name, text_key, and the
+    starts of the windows around it."""
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, part in in_slices(x.as_py() for x in batch["text"]):
                 for names, pieces, text, offset in _pieces(part, window):
                     a, b = window_anchors(names, pieces, window)
+                    found = Spans(names).names(a, b)
+                    rows, last = _fold_runs(found, np.where(b - a == window, a, -2 * np.arange(len(a)) - 2))
+                    a, b = a[rows], b[rows]
                     piece = pieces[a]
                     begins = np.searchsorted(pieces, piece)
+                    start = np.maximum(b - window, begins)
                     yield pa.record_batch({
-                        "name": Spans(names).names(a, b).view(np.int64),
+                        "name": found[rows].view(np.int64),
                         "text_key": batch["text_key"].take(pa.array(first + text[piece])),
-                        "place": (a - begins + offset[piece]) << 8 | (b - a)})
+                        "place": _packed(start - begins + offset[piece], np.maximum(a, last) - begins + offset[piece])})
 
-    return texts.select("text_key", "text").mapInArrow(scan, "name long, text_key binary, place long")
+    return texts.select(*TEXT).mapInArrow(scan, "name long, text_key binary, place long")
 
 
 def _windows(texts: DataFrame, window: int) -> DataFrame:
@@ -81,22 +110,23 @@ def _windows(texts: DataFrame, window: int) -> DataFrame:
                 begins = np.cumsum(counts) - counts
                 starts, owners = [], []
                 for i, (begin, count) in enumerate(zip(begins.tolist(), counts.tolist())):
-                    place = places[first + i].values.to_numpy()
-                    a, b = place >> 8, (place >> 8) + (place & 255)
-                    change = np.zeros(count + 2, np.int32)
-                    np.add.at(change, np.maximum(b - window, 0), 1)
-                    np.add.at(change, np.minimum(a, count - window) + 1, -1)
+                    start, last = _unpacked(places[first + i])
+                    change = np.zeros(count + 1, np.int32)
+                    np.add.at(change, start, 1)
+                    np.add.at(change, np.minimum(last, count - window) + 1, -1)
                     starts.append(begin + np.flatnonzero(np.cumsum(change) > 0))
                     owners.append(np.full(len(starts[-1]), i))
                 at, owner = np.concatenate(starts), np.concatenate(owners)
+                found = Spans(names).names(at, at + window)
+                rows, last = _fold_runs(found, at)
+                at, owner = at[rows], owner[rows]
                 yield pa.record_batch({
-                    "name": Spans(names).names(at, at + window).view(np.int64),
+                    "name": found[rows].view(np.int64),
                     "check": (Spans(names, salt=1).names(at, at + window) >> np.uint64(33)).astype(np.int32),
                     "text_key": keys.take(pa.array(first + owner)),
-                    "start": (at - begins[owner]).astype(np.int32)})
+                    "place": _packed(at - begins[owner], last - begins[owner])})
 
-    return texts.select("text_key", "text", "places").mapInArrow(
-        scan, "name long, check int, text_key binary, start int")
+    return texts.select(*TEXT, "places").mapInArrow(scan, "name long, check int, text_key binary, place long")
 
 
 def _occurring_again(rows: DataFrame, *names: str) -> DataFrame:
@@ -116,10 +146,10 @@ def _cut(texts: DataFrame, window: int) -> DataFrame:
                 if copies.as_py() > 1 and len(words) >= window:
                     left, removed = [], len(words)
                 elif starts.is_valid:
-                    at = starts.values.to_numpy()
+                    start, last = _unpacked(starts)
                     change = np.zeros(len(words) + 1, np.int32)
-                    change[at] += 1
-                    change[at + window] -= 1
+                    np.add.at(change, start, 1)
+                    np.add.at(change, last + window, -1)
                     stays = np.cumsum(change[:-1]) == 0
                     left, removed = list(compress(words, stays.tolist())), len(words) - int(stays.sum())
                 else:
@@ -145,12 +175,13 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS) -> Dat
     """
     text = text_or_empty()
     keyed = docs.select("doc_id", F.unhex(F.md5(text)).alias("text_key"), text.cast("binary").alias("text"))
+    keyed = keyed.filter("text_key is not null")  # as joins would add it: all uses of the texts stay alike
     texts = keyed.groupBy("text_key").agg(F.first("text").alias("text"), F.count(F.lit(1)).alias("copies"))
     shared = (_occurring_again(_passages(texts, window), "name")
               .groupBy("text_key").agg(F.collect_list("place").alias("places")))
     repeated = (_occurring_again(_windows(texts.join(shared, "text_key"), window), "name", "check")
-                .groupBy("text_key").agg(F.collect_list("start").alias("starts")))
-    cut = _cut(texts.join(repeated, "text_key", "left").select("text_key", "text", "copies", "starts"), window)
+                .groupBy("text_key").agg(F.collect_list("place").alias("starts")))
+    cut = _cut(texts.join(repeated, "text_key", "left").select(*TEXT, "starts"), window)
     return keyed.select("doc_id", "text_key").join(cut, "text_key").drop("text_key")
 
 
