@@ -27,10 +27,10 @@ _ASCII_SPACE = r"[\t\n\x0b\x0c\r\x1c-\x1f ]"
 
 
 def is_ascii(text) -> F.Column:
-    return text.rlike(r"^[\x00-\x7f]*$")
+    return text.rlike(r"\A[\x00-\x7f]*\z")
 
 
 def canonical_ascii_key(text) -> F.Column:
     """``canonical_key`` for ASCII text, with built-ins: NFC leaves ASCII
     unchanged, so only trimming and lower-casing remain."""
-    return F.lower(F.regexp_replace(text, f"^{_ASCII_SPACE}+|{_ASCII_SPACE}+$", ""))
+    return F.lower(F.regexp_replace(text, f"^{_ASCII_SPACE}+|{_ASCII_SPACE}+\\z", ""))

@@ -38,6 +38,7 @@ JSON_OPTIONS = {
     "mode": "PERMISSIVE",
     "columnNameOfCorruptRecord": CORRUPT,
     "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
 }
 
 
@@ -67,6 +68,19 @@ def payload_error(value: Column, parsed: Column) -> Column:
             .when(parsed[PAYLOAD_TIME_FIELD].isNull(), F.lit(MISSING_TS)))
 
 
+# A TIMESTAMP that is a JSON number, as it is written.
+_NUMBER_TIME = rf'"{PAYLOAD_TIME_FIELD}"\s*:\s*(-?[0-9][0-9.eE+-]*)'
+
+
+def time_text(value: Column, parsed: Column) -> Column:
+    """The payload's ``TIMESTAMP`` verbatim; the parser would rewrite the digits of a
+    number (``1.50`` as ``1.5``), so those are taken from the payload itself."""
+    text = parsed[PAYLOAD_TIME_FIELD]
+    written = F.regexp_extract(utf8_text(value), _NUMBER_TIME, 1)
+    is_number = text.rlike(r"^-?[0-9]+(\.[0-9]*)?([eE][+-]?[0-9]+)?$")
+    return F.when(is_number & (written.try_cast("double") == text.try_cast("double")), written).otherwise(text)
+
+
 def payload_time(ts: Column) -> Column:
     """The payload time as a UTC timestamp when ``ts`` is exactly
     ``yyyy-MM-ddTHH:mm:ss`` and a real calendar time, else null."""

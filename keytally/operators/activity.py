@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from keytally.functions.payload import seconds_between
 from keytally.functions.windows import utc_date, window_end
+from keytally.operators.common import bounded_broadcast
 
 
 def silent_keys(records: DataFrame, silence_seconds: int = 3600) -> DataFrame:
@@ -16,7 +17,7 @@ def silent_keys(records: DataFrame, silence_seconds: int = 3600) -> DataFrame:
     per_key = records.groupBy("topic", "key").agg(
         F.count(F.lit(1)).alias("records"), F.min("arrival_ts").alias("first_arrival"),
         F.max("arrival_ts").alias("last_arrival"))
-    topic_end = records.groupBy("topic").agg(F.max("arrival_ts").alias("_topic_last"))
+    topic_end = bounded_broadcast(per_key.groupBy("topic").agg(F.max("last_arrival").alias("_topic_last")))
     silence = seconds_between(F.col("_topic_last"), F.col("last_arrival"))
     return (per_key.join(topic_end, on="topic", how="inner")
             .withColumn("silence_seconds", silence)

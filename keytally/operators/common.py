@@ -23,14 +23,6 @@ def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> Dat
     return F.broadcast(small) if small.limit(max_rows + 1).count() <= max_rows else small
 
 
-def null_safe_on(left: DataFrame, right: DataFrame, cols: Sequence[str]) -> Column:
-    cond = None
-    for c in cols:
-        term = left[c].eqNullSafe(right[c])
-        cond = term if cond is None else cond & term
-    return cond
-
-
 def with_previous(df: DataFrame, partition_cols: Sequence[str], order_cols: Sequence[str],
                   value_cols: Sequence[str], block_size: int = 1_000_000) -> DataFrame:
     """Add ``prev_<c>`` for each value column: the value of the row before,

@@ -43,7 +43,8 @@ def lost_records(attempts: DataFrame) -> DataFrame:
     The unacknowledged records are found with a hash aggregate first; only
     their attempts are then gathered to pick payload and error.
     """
-    lost = per_record(attempts).filter(F.col("_acked") == 0).select(*RECORD)
+    acked = F.max((F.col("outcome") == ACKED).cast("int"))
+    lost = attempts.groupBy(*RECORD).agg(acked.alias("_acked")).filter(F.col("_acked") == 0).select(*RECORD)
     theirs = attempts.join(lost, on=RECORD, how="left_semi")
     first = F.min_by(F.struct("topic", "key", "value"), F.col("attempt"))
     return theirs.groupBy(*RECORD).agg(

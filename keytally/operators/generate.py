@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from keytally.operators.common import bounded_broadcast
 from keytally.schemas import PAYLOAD_TIME_FORMAT
+from keytally.session import work_dir
 
 
 def with_sorted_position(values: DataFrame, col: str, out: str = "position",
@@ -18,12 +19,15 @@ def with_sorted_position(values: DataFrame, col: str, out: str = "position",
     A window ordered over the whole input would run in one task.  Instead
     the values are range-partitioned, numbered inside each partition, and
     shifted by the sizes of the partitions before them; those sizes are one
-    row per partition.
+    row per partition.  The ranges come from a sample, so they are written to
+    the checkpoint folder once and both steps read the same ones.
     """
     spark = values.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = (values.repartitionByRange(n, F.col(col))
               .withColumn("_pid", F.spark_partition_id()))
+    work_dir(spark)  # sets the checkpoint folder where there is none
+    ranged = ranged.checkpoint()
     local = ranged.withColumn(
         "_local", F.row_number().over(Window.partitionBy("_pid").orderBy(col)) - 1)
     sizes = ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_size"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keytally.functions.payload import (payload_error, parse_payload,
+from keytally.functions.payload import (payload_error, time_text, parse_payload,
                                         utf8_text)
 from keytally.schemas import (PAYLOAD_TIME_FORMAT, PAYLOAD_TIME_FIELD,
                               PAYLOAD_VALUE_FIELD, POSITION, RECORD_COLUMNS)
@@ -15,7 +15,7 @@ DECODED_COLUMNS = RECORD_COLUMNS + ["error"]
 
 
 def decode_records(messages: DataFrame, on_invalid: str = "label",
-                   dedupe: bool = True) -> DataFrame:
+                   dedupe: bool = True, keep_invalid: bool = False) -> DataFrame:
     """Decode messages into records ``topic, partition, offset, arrival_ts,
     key, ts, val, error``.
 
@@ -30,6 +30,9 @@ def decode_records(messages: DataFrame, on_invalid: str = "label",
 
     ``dedupe`` collapses archive copies of one position.  It runs after the
     parse, so the shuffle carries the narrow typed record, not the payload.
+
+    ``keep_invalid`` adds ``raw_key`` and ``raw_value``, the message's own bytes
+    where it is invalid and null where it is not.
     """
     if on_invalid not in ("label", "fail"):
         raise ValueError("on_invalid must be 'label' or 'fail'")
@@ -39,9 +42,10 @@ def decode_records(messages: DataFrame, on_invalid: str = "label",
                    "topic", "partition", "offset",
                    F.col("timestamp").alias("arrival_ts"),
                    utf8_text(F.col("key")).alias("key"),
-                   F.when(F.col("error").isNull(), F.col("_p")[PAYLOAD_TIME_FIELD]).alias("ts"),
+                   F.when(F.col("error").isNull(), time_text(F.col("value"), F.col("_p"))).alias("ts"),
                    F.when(F.col("error").isNull(), F.col("_p")[PAYLOAD_VALUE_FIELD]).alias("val"),
-                   "error"))
+                   "error", *[F.when(F.col("error").isNotNull(), F.col(c)).alias(f"raw_{c}")
+                              for c in ("key", "value") if keep_invalid]))
     if on_invalid == "fail":
         decoded = fail_on_invalid(decoded).drop("error")
     if dedupe:

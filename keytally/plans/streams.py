@@ -24,12 +24,14 @@ from keytally.sources.archive import read_message_stream, read_messages
 from keytally.streaming import jobs
 from keytally.streaming.store import SummaryStore
 
-ARCHIVE_FILE = "topic_messages.parquet"
+# A pattern, as a stream source takes a single file only by pattern; a folder of
+# part files matches as well.
+ARCHIVE = "topic_messages.parque[t]"
 
 
 def message_stream(spark: SparkSession, base_dir: str, topics=None) -> DataFrame:
     use_utc(spark)
-    stream = read_message_stream(spark, base_dir, file_glob=ARCHIVE_FILE)
+    stream = read_message_stream(spark, f"{base_dir}/{ARCHIVE}")
     if topics is not None:
         stream = stream.filter(F.col("topic").isin(list(topics)))
     return stream

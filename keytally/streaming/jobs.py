@@ -170,18 +170,19 @@ def start_summary_job(messages: DataFrame, output: str, quarantine: str, store:
     valid records merge into the summary store; every window the batch
     touched is re-read in full from the store, encoded as a keyed JSON summary
     and written, so the last message per window is its complete summary
-    however late its records came.  With ``max_message_bytes`` a summary too
-    large for the output topic is diverted to ``<output>_oversized`` whole.
-    With ``kafka_options`` (see ``keytally.sinks.messages.kafka_sink_options``)
-    the messages also go to the output topic; a send that is not acknowledged
-    fails the batch, which is then retried (at least once).
+    however late its records came.  ``output`` holds every window.  With
+    ``kafka_options`` (see ``keytally.sinks.messages.kafka_sink_options``) the
+    messages also go to the output topic; a send that is not acknowledged fails
+    the batch, which is then retried (at least once).  ``max_message_bytes`` is
+    the topic's limit: larger summaries are not sent, and are listed in
+    ``<output>_oversized``.  The quarantine keeps the messages' own bytes.
 
     No state is kept for de-duplication: copies of a message collapse by
     position when window items merge, and the quarantine drops copies within
     a batch and again when read (``read_quarantine``).
     """
     def process(messages_batch: DataFrame, batch_id: int) -> None:
-        batch = rec.decode_records(spread(messages_batch), dedupe=False).persist()
+        batch = rec.decode_records(spread(messages_batch), dedupe=False, keep_invalid=True).persist()
         try:
             bad = batch.filter(F.col("error").isNotNull()).distinct()
             write_batch(bad, quarantine, batch_id)
@@ -192,14 +193,15 @@ def start_summary_job(messages: DataFrame, output: str, quarantine: str, store:
                                   extra=items)
             full = summ.finish_items(touched, store.group)
             encoded = full.select(F.col("topic").alias("source_topic"), "window_end", "key",
-                                  summ.summary_payload(full).alias("value"))
+                                  summ.summary_payload(full).alias("value")).persist()
+            write_batch(encoded, output, batch_id)
             if max_message_bytes:
                 size = summ.message_bytes(F.col("value"))
                 write_batch(encoded.filter(size > max_message_bytes), output + "_oversized", batch_id)
-                encoded = encoded.filter(size <= max_message_bytes)
-            write_batch(encoded, output, batch_id)
             if kafka_options is not None:
-                write_messages(as_messages(encoded), kafka_options=kafka_options)
+                sent = encoded.filter(size <= max_message_bytes) if max_message_bytes else encoded
+                write_messages(as_messages(sent), kafka_options=kafka_options)
+            encoded.unpersist()
             items.unpersist()
             _maybe_compact(store, batch_id, compact_every)
         finally:
@@ -311,35 +313,6 @@ def start_publish(records: DataFrame, output: str, checkpoint: str, interval_sec
     return _start(writer, checkpoint, interval_seconds, available_now)
 
 
-def _write_in_offset_order(batch: DataFrame, output: str, batch_id: int,
-                           drop_copies: bool) -> None:
-    # One exchange: rows of a topic partition meet in one task, where copies
-    # are dropped and the rest sorted by offset.
-    ordered = batch.repartition("partition")
-    if drop_copies:
-        ordered = ordered.distinct()
-    write_batch(ordered.sortWithinPartitions("partition", "offset"), output, batch_id)
-
-
-def start_replay(messages: DataFrame, output: str, checkpoint: str,
-                 available_now: bool = False, interval_seconds: int | None = None,
-                 copies_share_batch: bool = False) -> StreamingQuery:
-    """Replay a message stream once each, bytes unchanged, in offset order
-    within each partition.
-
-    Copies are dropped with state kept for the life of the query, or, when
-    the source hands out messages by their own timestamp so that copies of a
-    message always share a micro-batch (``copies_share_batch``), inside each
-    batch with no state at all.
-    """
-    def write(batch: DataFrame, batch_id: int) -> None:
-        _write_in_offset_order(batch, output, batch_id, copies_share_batch)
-
-    source = messages if copies_share_batch else dedupe_stream(messages)
-    writer = source.writeStream.foreachBatch(write)
-    return _start(writer, checkpoint, interval_seconds, available_now)
-
-
 def start_paced_replay(spark, slices: DataFrame, slice_col: str, slice_values: list,
                        output: str, checkpoint: str,
                        interval_seconds: int | None = None) -> StreamingQuery:

@@ -5,7 +5,7 @@ Each batch writes its per-window item lists as a delta under
 of all deltas.  Items carry their message position, so merging drops an item
 seen twice, and a replayed batch counts once (one finished attempt per batch
 is read): both make a replay a no-op.  Readers that need only some windows
-prune by ``window_day`` (a join on it prunes at run time).  ``compact`` folds
+prune by ``window_day``.  ``compact`` folds
 everything up to a batch into a snapshot; readers then take the newest
 finished snapshot plus the deltas after it.  Nothing is ever deleted.
 """
@@ -101,8 +101,9 @@ class SummaryStore:
         """
         rows = self._rows(before_batch)
         if only is not None:
-            days = only.select(F.to_date("window_end").alias("window_day")).distinct()
-            rows = rows.join(days, on="window_day", how="left_semi")
+            # A batch spans few days; as literals they prune the folders that are read.
+            days = [r[0] for r in only.select(F.to_date("window_end")).distinct().collect()]
+            rows = rows.filter(F.col("window_day").isin(days))
             keys = only.select(*self.group).distinct()
             cond = [rows[c].eqNullSafe(keys[c]) for c in self.group]
             rows = rows.join(keys, on=cond, how="left_semi")

@@ -227,7 +227,7 @@ def test_replayed_batches_change_nothing(spark):
     assert store.table().collect() == once and once[0]["count"] == 4
 
 
-def test_oversized_summaries_are_diverted_whole(spark):
+def test_oversized_summaries_are_listed_and_kept(spark):
     work = tempfile.mkdtemp(prefix="divert-")
     src = os.path.join(work, "in")
     _write_files(spark, src, SEQUENCE[:2])
@@ -238,7 +238,7 @@ def test_oversized_summaries_are_diverted_whole(spark):
                                            120, available_now=True, max_message_bytes=120))
     kept = [json.loads(r.value) for r in read_batches(spark, f"{work}/out").collect()]
     diverted = [json.loads(r.value) for r in read_batches(spark, f"{work}/out_oversized").collect()]
-    assert [k["vals"] for k in kept] == [[5]] and [d["vals"] for d in diverted] == [[8, 3]]
+    assert sorted(k["vals"] for k in kept) == [[5], [8, 3]] and [d["vals"] for d in diverted] == [[8, 3]]
 
 
 def test_written_summary_messages_read_back(spark, odd_dir):
