@@ -47,6 +47,13 @@ def utf8_text(binary: Column) -> Column:
     return binary.cast("string")
 
 
+def content_digest(key: Column, value: Column) -> Column:
+    """32 bytes that are equal exactly when key and value bytes are (a null equals only
+    a null), so that messages can be compared without shuffling their payloads."""
+    parts = [F.coalesce(F.sha2(c, 256), F.lit("-")) for c in (key, value)]
+    return F.unhex(F.sha2(F.concat(*parts), 256))
+
+
 def parse_payload(value: Column, with_key: bool = False) -> Column:
     """The parsed payload struct; null when the text holds no JSON value."""
     schema = PAYLOAD_WITH_KEY_SCHEMA if with_key else PAYLOAD_SCHEMA

@@ -29,6 +29,13 @@ def utc_date(time_col: Column | str) -> Column:
     return F.to_date(col)
 
 
+def floor_time(time_col: Column | str, seconds: Column) -> Column:
+    """The last multiple of ``seconds`` since the epoch at or before a time."""
+    col = F.col(time_col) if isinstance(time_col, str) else time_col
+    micros = F.unix_micros(col)
+    return F.timestamp_micros(micros - F.pmod(micros, seconds.cast("bigint") * F.lit(1_000_000)))
+
+
 def window_end_by(time_col: Column | str, seconds: Column) -> Column:
     """End of the epoch-aligned tumbling window whose length is a column.
 

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keytally.functions.payload import seconds_between
-from keytally.operators.common import bounded_broadcast, with_previous
+from keytally.functions.windows import utc_date
+from keytally.operators.common import bounded_broadcast, with_previous, with_running_best
 
 PARTITION = ["group_id", "topic", "partition"]
 
@@ -87,3 +88,47 @@ def backlog(messages: DataFrame, commits: DataFrame, group_id: str) -> DataFrame
     joined = messages.join(bounded_broadcast(resume), on=["topic", "partition"], how="left")
     return (joined.filter(F.col("_resume").isNull() | (F.col("offset") >= F.col("_resume")))
             .drop("_resume"))
+
+
+def with_first_commit(rows: DataFrame, commits: DataFrame, value: str,
+                      positions: DataFrame | None = None) -> DataFrame:
+    """Add ``value``, the smallest among the group's commits that cover each row: those on
+    its topic and partition with an end offset above its offset; null when none does.
+
+    ``rows`` has group_id, topic, partition and offset.  ``positions`` may give the same
+    four columns (or more rows of them) where that is cheaper to read twice than ``rows``.
+    Going down the offsets, the covering commits only grow in number, so this is a running
+    minimum; rewinds and repeated commits change nothing.
+    """
+    at = (-F.col("offset")).alias("_at")
+    marks = commits.select(*PARTITION, (1 - F.col("end_offset")).alias("_at"), value)
+    blank = F.lit(None).cast(commits.schema[value].dataType).alias(value)
+    outline = (rows if positions is None else positions).select(*PARTITION, at, blank).unionByName(marks)
+    both = rows.select("*", at, blank).unionByName(marks, allowMissingColumns=True)
+    found = with_running_best(both.withColumnRenamed(value, "_mark"), PARTITION, "_at", "_mark", value,
+                              outline=outline.withColumnRenamed(value, "_mark"))
+    return found.filter(F.col("offset").isNotNull()).drop("_at", "_mark")
+
+
+def processing_delay(messages: DataFrame, commits: DataFrame) -> DataFrame:
+    """Per consumer group, topic and UTC day of the message: messages, those that a commit
+    covers, and the mean and largest time from a message to the first such commit."""
+    groups = bounded_broadcast(commits.select("group_id", "topic").distinct())
+    distinct = messages.select("topic", "partition", "offset", "timestamp").distinct()
+    timed = with_first_commit(distinct.join(groups, on="topic"), commits, "commit_ts",
+                              positions=messages.select("topic", "partition", "offset").join(groups, on="topic"))
+    delay = seconds_between(F.col("commit_ts"), F.col("timestamp"))
+    return timed.groupBy("group_id", "topic", utc_date("timestamp").alias("day")).agg(
+        F.count(F.lit(1)).alias("messages"), F.count("commit_ts").alias("processed"),
+        F.avg(delay).alias("mean_delay"), F.max(delay).alias("max_delay"))
+
+
+def next_commits(read: DataFrame, commits: DataFrame, group_id: str) -> DataFrame:
+    """What a group commits after reading ``read``: per partition, one past the last offset,
+    under the batch number after the group's last."""
+    last = (commits.filter(F.col("group_id") == group_id).groupBy("group_id")
+            .agg((F.max("batch_id") + 1).alias("_next")))
+    ends = read.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("end_offset"))
+    return (ends.withColumn("group_id", F.lit(group_id)).join(last, on="group_id", how="left")
+            .select(F.coalesce("_next", F.lit(0)).cast("bigint").alias("batch_id"), *PARTITION, "end_offset",
+                    F.current_timestamp().alias("commit_ts")))

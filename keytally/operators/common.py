@@ -54,3 +54,28 @@ def with_previous(df: DataFrame, partition_cols: Sequence[str], order_cols: Sequ
         joined = joined.withColumn(
             f"prev_{c}", F.when(F.col("_first"), F.col("_carry")[c]).otherwise(F.col(f"prev_{c}")))
     return joined.drop("_block", "_first", "_carry")
+
+
+def with_running_best(df: DataFrame, partition_cols: Sequence[str], at: str, value: str, out: str,
+                      largest: bool = False, before_only: bool = False,
+                      outline: DataFrame | None = None, block_size: int = 1_000_000) -> DataFrame:
+    """Add ``out``: the smallest (or ``largest``) ``value`` among the rows of the
+    same ``partition_cols`` up to this row's ``at``, or only before it with
+    ``before_only``.  Null values are passed over.
+
+    Rows are cut into blocks of ``block_size`` along ``at``, as in ``with_previous``, so
+    no task sorts a whole partition.  ``outline`` may give the same blocks and values
+    more cheaply than ``df`` does; it is what the results of earlier blocks come from.
+    """
+    best, pick = (F.max, F.greatest) if largest else (F.min, F.least)
+    part = list(partition_cols)
+    block = F.floor(F.col(at) / F.lit(block_size)).cast("bigint")
+    upto = Window.partitionBy(*part, "_block").orderBy(at).rangeBetween(
+        Window.unboundedPreceding, -1 if before_only else Window.currentRow)
+    inside = df.withColumn("_block", block).withColumn("_inside", best(value).over(upto))
+    earlier = Window.partitionBy(*part).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    carried = ((df if outline is None else outline).groupBy(*part, block.alias("_block"))
+               .agg(best(value).alias("_best"))
+               .select(*part, "_block", best("_best").over(earlier).alias("_carried")))
+    return (inside.join(carried, on=part + ["_block"], how="left")
+            .withColumn(out, pick("_inside", "_carried")).drop("_block", "_inside", "_carried"))

@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from keytally.functions.payload import content_digest
 from keytally.functions.windows import hour_start
+from keytally.operators.common import bounded_broadcast
 
 RECORD = ["producer_id", "record_seq"]
 ACKED = "acked"
@@ -58,26 +60,38 @@ def lost_records(attempts: DataFrame) -> DataFrame:
 def reconcile_sends(attempts: DataFrame, messages: DataFrame) -> DataFrame:
     """For each acknowledged record: is its message at the acknowledged
     position, with the logged bytes, and how many other positions of that
-    partition hold the same key and value."""
+    partition hold the same key and value.  Bytes are compared by digest."""
     acked = (attempts.filter(F.col("outcome") == ACKED)
              .groupBy(*RECORD).agg(F.max_by(
-                 F.struct("topic", "partition", "offset",
-                          F.col("key").cast("binary").alias("key"), "value"),
+                 F.struct("topic", "partition", "offset", _sent_digest().alias("_digest")),
                  F.col("attempt")).alias("_a"))
              .select(*RECORD, "_a.*"))
-    distinct = messages.select("topic", "partition", "offset", "key", "value").distinct()
-    at_position = distinct.select("topic", "partition", "offset", F.col("key").alias("_mkey"),
-                                  F.col("value").alias("_mvalue"), F.lit(True).alias("_found"))
-    holders = distinct.groupBy("topic", "partition", "key", "value").agg(
-        F.count(F.lit(1)).alias("_holders"))
-    found = (acked.join(at_position, on=["topic", "partition", "offset"], how="left")
-             .withColumn("found", F.coalesce(F.col("_found"), F.lit(False)))
-             .withColumn("same", F.col("found") & F.col("_mkey").eqNullSafe(F.col("key"))
-                         & F.col("_mvalue").eqNullSafe(F.col("value"))))
-    cond = ((found["topic"] == holders["topic"]) & (found["partition"] == holders["partition"])
-            & found["key"].eqNullSafe(holders["key"]) & found["value"].eqNullSafe(holders["value"]))
-    joined = found.join(holders, cond, "left")
-    extra = F.coalesce(joined["_holders"], F.lit(0)) - F.when(F.col("same"), 1).otherwise(0)
-    return joined.select(found["producer_id"], found["record_seq"], found["topic"],
-                         found["partition"], found["offset"], "found", "same",
-                         extra.cast("bigint").alias("extra_copies"))
+    held = messages.select("topic", "partition", "offset",
+                           content_digest(F.col("key"), F.col("value")).alias("_digest")).distinct()
+    holders = held.groupBy("topic", "partition", "_digest").agg(F.count(F.lit(1)).alias("_holders"))
+    found = acked.join(held.withColumnRenamed("_digest", "_held"), on=["topic", "partition", "offset"], how="left")
+    same = F.coalesce(F.col("_held") == F.col("_digest"), F.lit(False))
+    return (found.join(holders, on=["topic", "partition", "_digest"], how="left")
+            .select(*RECORD, "topic", "partition", "offset", F.col("_held").isNotNull().alias("found"),
+                    same.alias("same"),
+                    (F.coalesce(F.col("_holders"), F.lit(0)) - same.cast("int")).cast("bigint").alias("extra_copies")))
+
+
+def _sent_digest():
+    return content_digest(F.col("key").cast("binary"), F.col("value"))
+
+
+def missing_records(attempts: DataFrame, messages: DataFrame) -> DataFrame:
+    """Logged records whose key and value bytes no message of their topic holds, as first
+    sent, with ``acked`` when any attempt was acknowledged.
+
+    Digests find them; the payloads are read for the missing ones alone, by the id of the
+    first attempt.
+    """
+    first = F.min(F.struct("attempt", "send_id", "topic", _sent_digest().alias("_digest")))
+    records = attempts.groupBy(*RECORD).agg(
+        first.alias("_f"), F.max(F.col("outcome") == ACKED).alias("acked")).select("_f.*", "acked")
+    held = messages.select("topic", content_digest(F.col("key"), F.col("value")).alias("_digest")).distinct()
+    missing = records.join(held, on=["topic", "_digest"], how="left_anti").select("send_id", "acked")
+    return attempts.join(bounded_broadcast(missing), on="send_id").select(
+        *RECORD, "topic", F.col("key").cast("binary").alias("key"), "value", "acked")

@@ -7,7 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from keytally.operators.common import bounded_broadcast
 
 # HyperLogLog++ relative standard deviation: 1 %, so a 5 % bound is five
 # standard deviations away.
@@ -31,14 +30,12 @@ def heavy_hitters(records: DataFrame, group: Sequence[str], share: float = 0.01)
     """Keys carrying more than ``share`` of their group's records, with counts.
 
     Counts per key are partial aggregates (one row per key and task before
-    the shuffle), so they are exact and skew-safe; the group total comes from
-    the same counts.
+    the shuffle), so they are exact and skew-safe.  The group totals add up the
+    same counts, whose shuffle Spark reuses, so the records are read once; being
+    few, the totals are broadcast when their size is known at run time.
     """
-    per_key = (records.filter(F.col("key").isNotNull())
-               .groupBy(*group, "key").agg(F.count(F.lit(1)).alias("est_count")))
-    # Totals are one row per group (topic and day): broadcast after a size
-    # check, so the keys of one day are never funnelled into one join task.
-    totals = bounded_broadcast(records.groupBy(*group).agg(F.count(F.lit(1)).alias("_n")))
-    return (per_key.join(totals, on=list(group), how="inner")
-            .filter(F.col("est_count") > F.lit(share) * F.col("_n"))
+    counts = records.groupBy(*group, "key").agg(F.count(F.lit(1)).alias("est_count"))
+    totals = counts.groupBy(*group).agg(F.sum("est_count").alias("_n"))
+    return (counts.join(totals, on=list(group), how="inner")
+            .filter(F.col("key").isNotNull() & (F.col("est_count") > F.lit(share) * F.col("_n")))
             .drop("_n"))

@@ -11,8 +11,10 @@ from keytally.operators import delivery as dlv
 from keytally.operators import records as rec
 from keytally.operators import sketches as sk
 from keytally.operators import summaries as summ
+from keytally.operators import triggers as trig
 from keytally.operators.common import bounded_broadcast
-from keytally.session import use_utc
+from keytally.plans.feed import publish_summaries
+from keytally.session import use_utc, work_dir
 from keytally.sources.archive import read_messages, read_table
 
 
@@ -84,9 +86,53 @@ RESUME_TOPIC = "meter.readings"
 
 
 def resume_backlog_summary(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The 120-second summary of what a stopped group has not yet committed."""
-    commits = _table(spark, base_dir, "consumer_commits").filter(F.col("topic") == RESUME_TOPIC)
-    pending = com.backlog(read_messages(spark, base_dir, topics=[RESUME_TOPIC]), commits, RESUME_GROUP)
-    records = rec.valid_records(pending, dedupe=False)
-    return summ.summarize(records, 120).select(
-        "window_end", "key", "count", "sum", "mean", "ts", "vals")
+    """The 120-second summary of what a stopped group has not yet committed.  Once it is
+    written, the group's new end offsets are committed beside it."""
+    return resume(read_messages(spark, base_dir, topics=[RESUME_TOPIC]), _table(spark, base_dir, "consumer_commits"),
+                  work_dir(spark, "resume"))
+
+
+def resume(messages: DataFrame, commits: DataFrame, folder: str) -> DataFrame:
+    """Summarise the group's backlog into ``folder/summaries``, then commit to ``folder/commits``."""
+    spark = messages.sparkSession
+    commits = commits.filter(F.col("topic") == RESUME_TOPIC)
+    pending = com.backlog(messages, commits, RESUME_GROUP)
+    summ.summarize(rec.valid_records(pending, dedupe=False), 120).select(
+        "window_end", "key", "count", "sum", "mean", "ts", "vals").write.parquet(f"{folder}/summaries")
+    com.next_commits(pending, commits, RESUME_GROUP).write.parquet(f"{folder}/commits")
+    return spark.read.parquet(f"{folder}/summaries")
+
+
+def processing_delay_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per consumer group and day: time from a message's arrival to its first commit."""
+    return com.processing_delay(read_messages(spark, base_dir), _table(spark, base_dir, "consumer_commits"))
+
+
+def _jobs_in_mode(spark, base_dir, mode):
+    return (_table(spark, base_dir, "stream_jobs").filter(F.col("enabled") & (F.col("mode") == mode))
+            .select("job_id", F.col("app_name").alias("group_id"), F.col("input_topic").alias("topic"),
+                    "output_topic", "interval_seconds", "window_seconds", "watermark_seconds"))
+
+
+def watermark_drop_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per window-mode job and day: the records and whole windows its watermark drops."""
+    jobs = _jobs_in_mode(spark, base_dir, "window").filter(F.col("watermark_seconds").isNotNull())
+    messages = read_messages(spark, base_dir)
+    read = trig.committed_records(rec.valid_records(messages), messages,
+                                  _table(spark, base_dir, "consumer_commits"), jobs)
+    return trig.watermark_losses(read)
+
+
+def trigger_messages_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Trigger mode with its triggers taken from the commit log: per batch and key, one
+    keyed summary message.  Invalid messages of the jobs' topics go to a quarantine beside
+    them.  Returns the published messages as read back."""
+    out = work_dir(spark, "trigger-messages")
+    jobs = _jobs_in_mode(spark, base_dir, "trigger")
+    commits = _table(spark, base_dir, "consumer_commits")
+    messages = read_messages(spark, base_dir).join(
+        bounded_broadcast(jobs.select("topic").distinct()), on="topic", how="left_semi")
+    rec.invalid_messages(messages).write.parquet(f"{out}/quarantine")
+    read = trig.committed_records(rec.valid_records(messages, dedupe=False), messages, commits, jobs)
+    return publish_summaries(trig.batch_summaries(read, commits, jobs), f"{out}/messages", ["job_id", "batch_id"]).select(
+        "job_id", "output_topic", "batch_id", "window_end", "key", "count", "mean", "ts", "vals")

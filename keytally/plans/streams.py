@@ -9,21 +9,26 @@ functions run on a topic source with a processing-time trigger.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keytally.operators import records as rec
 from keytally.operators import summaries as summ
-from keytally.operators.generate import generate_records
+from keytally.operators.delivery import missing_records
+from keytally.operators.generate import generate_record_stream
 from keytally.plans.summaries import MAX_MESSAGE_BYTES
 from keytally.plans.generate import START, archive_keys
 from keytally.schemas import MESSAGE_COLUMNS, PAYLOAD_TIME_FIELD
 from keytally.session import use_utc, work_dir
 from keytally.sinks.messages import as_messages, read_batches, write_messages
-from keytally.sources.archive import read_message_stream, read_messages
+from keytally.sources.archive import read_message_stream, read_messages, read_table
 from keytally.streaming import jobs
 from keytally.streaming.store import SummaryStore
 
+log = logging.getLogger(__name__)
+
 # A pattern, as a stream source takes a single file only by pattern; a folder of
 # part files matches as well.
 ARCHIVE = "topic_messages.parque[t]"
@@ -54,6 +59,7 @@ def stream_window_summary(spark: SparkSession, base_dir: str) -> DataFrame:
                                       f"{out}/summaries", f"{out}/checkpoint",
                                       120, 600, available_now=True)
     jobs.run_to_end(query)
+    log.info("%d records dropped behind the watermark", jobs.rows_dropped_by_watermark(query))
     return spark.read.parquet(f"{out}/summaries").select(
         "window_end", "key", "count", "sum", "mean", "ts", "vals")
 
@@ -104,18 +110,45 @@ def trigger_mode_summary_job(spark: SparkSession, base_dir: str) -> DataFrame:
     labelled with the trigger time."""
     out = work_dir(spark, "trigger-mode")
     jobs.run_to_end(jobs.start_trigger_mode(message_stream(spark, base_dir), f"{out}/summaries",
-                                            f"{out}/checkpoint", 30, available_now=True))
+                                            f"{out}/checkpoint", 30, available_now=True,
+                                            quarantine=f"{out}/quarantine"))
     return read_batches(spark, f"{out}/summaries").drop("batch_id")
 
 
+def latest_record_per_key(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every key's latest record, kept current while messages arrive."""
+    out = work_dir(spark, "latest-records")
+    jobs.run_to_end(jobs.start_latest_records(record_stream(spark, base_dir), f"{out}/table",
+                                              f"{out}/checkpoint", available_now=True))
+    return jobs.latest_records(spark, f"{out}/table")
+
+
+def resend_missing_records_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Publish again every record of the send log that its topic does not hold."""
+    use_utc(spark)
+    missing = missing_records(read_table(spark, base_dir, "send_attempts"), read_messages(spark, base_dir))
+    return resend(missing, work_dir(spark, "resend"))
+
+
+def resend(missing: DataFrame, folder: str) -> DataFrame:
+    """Publish records through ``folder``: they are listed there once, then streamed as
+    keyed messages, with up to five retries.  Calling this again with the same folder
+    goes on where the last call ended and sends nothing twice."""
+    spark = missing.sparkSession
+    write_messages(missing, f"{folder}/missing")
+    stream = spark.readStream.schema(missing.schema).parquet(f"{folder}/missing")
+    jobs.run_with_retries(lambda: jobs.start_message_sink(stream, f"{folder}/messages", f"{folder}/checkpoint",
+                                                          available_now=True), retries=5)
+    return spark.read.schema(missing.schema).parquet(f"{folder}/messages")
+
+
 def topic_ingest_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """The clean record table (partitioned by topic and arrival date); the
     quarantine is written beside it."""
     out = work_dir(spark, "ingest")
-    for q in jobs.start_ingest(message_stream(spark, base_dir), f"{out}/records",
-                               f"{out}/quarantine", f"{out}/checkpoint", available_now=True):
-        jobs.run_to_end(q)
-    return spark.read.parquet(f"{out}/records").select(
+    jobs.run_to_end(jobs.start_ingest(message_stream(spark, base_dir), f"{out}/records", f"{out}/quarantine",
+                                      f"{out}/checkpoint", available_now=True))
+    return read_batches(spark, f"{out}/records").select(
         "topic", "partition", "offset", "arrival_ts", "key", "ts", "val", "arrival_date")
 
 
@@ -156,47 +189,33 @@ def producer_messages(records: DataFrame) -> DataFrame:
 
 
 def record_producer_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Generate 100 rounds for the lab.test keys and publish one round per
-    30-second trigger."""
+    """Generate 100 rounds for the lab.test keys and publish one round per trigger, here
+    without waiting between them."""
     use_utc(spark)
-    out = work_dir(spark, "producer")
-    staged = f"{out}/rounds"
-    records = generate_records(archive_keys(spark, base_dir, [PRODUCER_TOPIC]), rounds=100,
-                               start=START, interval_seconds=30, low=1, high=10, seed=7)
-    # One file per round, so one file per trigger is one round per trigger.
-    records.repartition("offset").write.partitionBy("offset").parquet(staged)
-    stream = (spark.readStream.schema(records.schema)
-              .option("maxFilesPerTrigger", 1).parquet(staged))
-    jobs.run_to_end(jobs.start_file_sink(producer_messages(stream), f"{out}/messages",
-                                         f"{out}/checkpoint", 30, available_now=True))
-    return spark.read.parquet(f"{out}/messages")
+    return produce_rounds(archive_keys(spark, base_dir, [PRODUCER_TOPIC]), 100, work_dir(spark, "producer"))
+
+
+def produce_rounds(keys: DataFrame, rounds: int, folder: str, interval_seconds: int | None = None) -> DataFrame:
+    """Publish rounds of generated records into ``folder``, one per trigger and in order,
+    ``interval_seconds`` apart; a restart on the same folder goes on with the next round."""
+    stream = generate_record_stream(keys, START, 30, low=1, high=10, seed=7).filter(F.col("offset") < rounds)
+    query = jobs.start_message_sink(producer_messages(stream), f"{folder}/messages", f"{folder}/checkpoint",
+                                    interval_seconds)
+    jobs.run_batches(query, rounds)
+    return keys.sparkSession.read.parquet(f"{folder}/messages")
 
 
 REPLAY_TOPIC = "meter.readings"
 
 
 def archive_replay_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    """meter.readings replayed once each, one hour of broker time per trigger.
-
-    The archive is staged partitioned by hour, copies dropped and each
-    partition's messages in offset order (written by every task in parallel);
-    a clock stream then replays one hour per trigger, reading just that hour's
-    files.
-    """
+    """meter.readings replayed once each, one archive file per trigger."""
     use_utc(spark)
     out = work_dir(spark, "replay")
-    staged = f"{out}/by_hour"
-    msgs = read_messages(spark, base_dir, topics=[REPLAY_TOPIC]).withColumn(
-        "hour", F.date_format(F.date_trunc("hour", "timestamp"), "yyyyMMddHH"))
-    jobs.stage_replay_slices(msgs, "hour", staged)
-    # The hours are one value per hour of the archive's span.
-    hours = sorted(r.hour for r in spark.read.parquet(staged).select("hour").distinct().collect())
-    slices = spark.read.parquet(staged).withColumn("hour", F.col("hour").cast("string"))
-    query = jobs.start_paced_replay(spark, slices, "hour", hours, f"{out}/messages",
-                                    f"{out}/checkpoint")
-    jobs.run_slices_to_end(query, len(hours))
-    return read_batches(spark, f"{out}/messages").select(
-        "partition", "offset", "timestamp", "key", "value")
+    archive = read_message_stream(spark, f"{base_dir}/{ARCHIVE}", max_files_per_trigger=1)
+    jobs.run_to_end(jobs.start_replay(archive.filter(F.col("topic") == REPLAY_TOPIC), f"{out}/messages",
+                                      f"{out}/checkpoint", available_now=True))
+    return read_batches(spark, f"{out}/messages").select("partition", "offset", "timestamp", "key", "value")
 
 
 SUMMARY_OUTPUT_TOPIC = "meter.readings.agg2m"
@@ -210,5 +229,3 @@ def write_summary_messages(spark: SparkSession, base_dir: str) -> DataFrame:
     encoded = summ.encode_summaries(window_summary_of(spark, base_dir, 120, [WINDOW_TOPIC]))
     write_messages(as_messages(encoded, topic=SUMMARY_OUTPUT_TOPIC), f"{out}/messages")
     return spark.read.parquet(f"{out}/messages")
-
-

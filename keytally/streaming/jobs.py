@@ -10,15 +10,19 @@ them exactly once too without deleting anything.
 from __future__ import annotations
 
 from collections.abc import Callable
+from datetime import datetime, timezone
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from keytally.functions.windows import floor_time
 from keytally.operators import records as rec
 from keytally.operators import summaries as summ
 from keytally.schemas import POSITION
-from keytally.sinks.messages import as_messages, read_batches, write_batch, write_messages
+from keytally.sinks.messages import (as_messages, committed_batches, read_batches, write_batch,
+                                     write_messages)
 from keytally.sources.archive import spread
 from keytally.streaming.store import SummaryStore
 
@@ -53,6 +57,33 @@ def run_to_end(query: StreamingQuery) -> StreamingQuery:
     return query
 
 
+def run_with_retries(start: Callable[[], StreamingQuery], retries: int = 5) -> StreamingQuery:
+    """Run an ``availableNow`` job to its end; after a failure start it again from its
+    checkpoint, at most ``retries`` times, then raise the failure."""
+    for left in range(retries, -1, -1):
+        try:
+            return run_to_end(start())
+        except (StreamingQueryException, RuntimeError):
+            if left == 0:
+                raise
+    raise ValueError("retries must not be negative")
+
+
+def run_batches(query: StreamingQuery, batches: int, poll_seconds: float = 0.2) -> StreamingQuery:
+    """Wait until an endless query has committed ``batches`` micro-batches since its
+    checkpoint was new, then stop it."""
+    while batches > 0:
+        # A progress report is made after its batch has committed.
+        progress = query.lastProgress
+        if progress and progress["batchId"] >= batches - 1:
+            break
+        query.awaitTermination(poll_seconds)
+        if not query.isActive:
+            raise RuntimeError(f"the query ended early: {query.exception()}")
+    query.stop()
+    return query
+
+
 def rows_dropped_by_watermark(query: StreamingQuery) -> int:
     """Rows the query's stateful operators dropped as too late, over its recent progress."""
     return sum(op.get("numRowsDroppedByWatermark", 0)
@@ -136,6 +167,44 @@ def current_totals(spark, output: str) -> DataFrame:
             .select("topic", "key", "_n.count", "_n.sum", "_n.mean"))
 
 
+# --- latest record per key ------------------------------------------------------------
+
+def newest_records(records: DataFrame) -> DataFrame:
+    """Per topic and key, the record that arrived last (ties: largest partition, then
+    offset).  Partial maxima keep a hot key down to one row per task."""
+    newest = F.max(F.struct("arrival_ts", "partition", "offset", "ts", "val"))
+    return records.groupBy("topic", "key").agg(newest.alias("_n")).select(
+        "topic", "key", "_n.partition", "_n.offset", "_n.arrival_ts", "_n.ts", "_n.val")
+
+
+def start_latest_records(records: DataFrame, output: str, checkpoint: str, available_now: bool = False,
+                         interval_seconds: int | None = None, fold_every: int = 20) -> StreamingQuery:
+    """Keep a table of every key's latest record (read it with ``latest_records``).
+
+    A batch writes its own newest record per key; every ``fold_every``-th batch writes
+    the whole table merged so far, so that lookups read few batches.  A maximum does not
+    depend on batch sizes, order or repeats.
+    """
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        newest = newest_records(batch)
+        if (batch_id + 1) % fold_every == 0:
+            before = latest_records(batch.sparkSession, output, fold_every, before=batch_id)
+            newest = newest_records(newest.unionByName(before))
+        write_batch(newest, output, batch_id)
+
+    return _start(records.writeStream.foreachBatch(merge), checkpoint, interval_seconds, available_now)
+
+
+def latest_records(spark, output: str, fold_every: int = 20, before: int | None = None) -> DataFrame:
+    """The table kept by ``start_latest_records`` with the same ``fold_every``."""
+    whole = [b for b in committed_batches(spark, output, before) if (b + 1) % fold_every == 0]
+    rows = read_batches(spark, output, before=before, after=max(whole) - 1 if whole else None)
+    if rows is None:
+        rows = spark.createDataFrame([], "topic string, key string, partition int, offset bigint, "
+                                         "arrival_ts timestamp, ts string, val bigint")
+    return newest_records(rows)
+
+
 # --- upserted summary table and the whole summary job ------------------------------
 
 def _maybe_compact(store: SummaryStore, batch_id: int, every: int | None) -> None:
@@ -229,36 +298,48 @@ def last_written(spark, output: str) -> DataFrame:
 
 # --- trigger mode ------------------------------------------------------------------
 
-def trigger_summaries(batch: DataFrame, batch_id: int, interval_seconds: int) -> DataFrame:
+def trigger_summaries(records: DataFrame, batch_id: int, interval_seconds: int) -> DataFrame:
     """One trigger's summaries: per topic and key, whatever arrived in the
-    batch, labelled with the trigger time floored to the interval."""
-    label = F.timestamp_seconds(
-        F.floor(F.unix_seconds(F.current_timestamp()) / interval_seconds) * interval_seconds)
-    valid = batch.filter(F.col("error").isNull())
-    return summ.summarize(valid, None).withColumn("window_end", label).select(
-        F.lit(batch_id).cast("bigint").alias("trigger_id"), "window_end", "topic", "key",
-        "count", "sum", "mean", "ts", "vals")
+    batch, labelled with the trigger time floored to the interval, and the
+    keyed JSON message (``value``) that says the same."""
+    label = floor_time(F.lit(datetime.now(timezone.utc)), F.lit(interval_seconds))
+    out = summ.summarize(records, None).withColumn("window_end", label)
+    return out.select(F.lit(batch_id).cast("bigint").alias("trigger_id"), "window_end", "topic", "key",
+                      "count", "sum", "mean", "ts", "vals", summ.summary_payload(out).alias("value"))
 
 
 def start_trigger_mode(messages: DataFrame, output: str | None, checkpoint: str,
                        interval_seconds: int = 30, available_now: bool = False,
-                       handler: Callable[[DataFrame, int], None] | None = None) -> StreamingQuery:
+                       handler: Callable[[DataFrame, int], None] | None = None,
+                       quarantine: str | None = None,
+                       kafka_options: dict[str, str] | None = None) -> StreamingQuery:
     """Every trigger, summarise per topic and key whatever arrived since the
     last trigger, labelled with the trigger time floored to the interval.
 
     Nothing is kept between triggers and nothing is dropped for lateness:
     arrival picks the batch.  Copies of a message within one trigger count
     once; no state is kept across triggers.  The summaries go to ``output``
-    (one folder per trigger), or to ``handler(summaries, batch_id)`` when one
-    is given.
+    (one folder per trigger), to the output topic that ``kafka_options`` name,
+    as keyed JSON messages, and to ``handler(summaries, batch_id)``: each
+    where given.  Invalid messages go to the ``quarantine`` with their own
+    bytes and label; without one, the first of them fails the job.
     """
     def process(messages_batch: DataFrame, batch_id: int) -> None:
-        decoded = rec.decode_records(spread(messages_batch), dedupe=False)
-        out = trigger_summaries(decoded, batch_id, interval_seconds)
-        if handler is not None:
-            handler(out, batch_id)
+        if quarantine is None:
+            decoded = rec.decode_records(spread(messages_batch), on_invalid="fail", dedupe=False)
         else:
+            decoded = rec.decode_records(spread(messages_batch), dedupe=False, keep_invalid=True).persist()
+            write_batch(decoded.filter(F.col("error").isNotNull()).distinct(), quarantine, batch_id)
+            decoded = decoded.filter(F.col("error").isNull())
+        out = trigger_summaries(decoded.select(*rec.RECORD_COLUMNS), batch_id, interval_seconds)
+        if output is not None:
             write_batch(out, output, batch_id)
+        if kafka_options is not None:
+            write_messages(as_messages(out), kafka_options=kafka_options)
+        if handler is not None:
+            handler(out, batch_id)
+        if quarantine is not None:
+            decoded.unpersist()
 
     writer = messages.writeStream.foreachBatch(process)
     return _start(writer, checkpoint, interval_seconds, available_now)
@@ -276,120 +357,95 @@ def start_console_preview(summaries: DataFrame, checkpoint: str, n: int = 20,
 def run_pipeline(messages: DataFrame, output: str, checkpoint: str, mode: str = "trigger",
                  window_seconds: int = 120, interval_seconds: int = 30,
                  watermark_seconds: int = 600, store: SummaryStore | None = None,
-                 quarantine: str | None = None, available_now: bool = False) -> StreamingQuery:
+                 quarantine: str | None = None, available_now: bool = False,
+                 kafka_options: dict[str, str] | None = None) -> StreamingQuery:
     """Topic to summaries in one call.
 
     ``mode="trigger"`` summarises each trigger's arrivals (the window is
     the trigger interval); ``"window"`` emits each closed
     arrival window once under a watermark; ``"upsert"`` runs the full summary
     job that rewrites a window whenever late records change it.
+
+    With ``kafka_options`` the summaries also go to a topic as keyed JSON
+    messages; window mode then sends them there instead of to ``output``.
     """
     if mode == "trigger":
-        return start_trigger_mode(messages, output, checkpoint, interval_seconds, available_now)
+        return start_trigger_mode(messages, output, checkpoint, interval_seconds, available_now,
+                                  quarantine=quarantine, kafka_options=kafka_options)
     if mode == "window":
         records = rec.valid_records(messages, dedupe=False)
+        if kafka_options is not None:
+            closed = summ.encode_summaries(window_summary_stream(records, window_seconds, watermark_seconds))
+            return start_message_sink(closed, None, checkpoint, interval_seconds, available_now, kafka_options)
         return start_window_summary(records, output, checkpoint, window_seconds, watermark_seconds,
                                     interval_seconds, available_now)
     if mode == "upsert":
         if store is None or quarantine is None:
             raise ValueError("upsert mode needs a summary store and a quarantine folder")
         return start_summary_job(messages, output, quarantine, store, checkpoint, window_seconds,
-                                 available_now, interval_seconds)
+                                 available_now, interval_seconds, kafka_options=kafka_options)
     raise ValueError("mode must be 'trigger', 'window' or 'upsert'")
 
 
 # --- publishing ----------------------------------------------------------------------
 
-def start_publish(records: DataFrame, output: str, checkpoint: str, interval_seconds: int = 30,
-                  available_now: bool = False) -> StreamingQuery:
-    """Publish records as keyed JSON messages, one micro-batch per interval.
+def start_message_sink(messages: DataFrame, output: str | None, checkpoint: str,
+                       interval_seconds: int | None = None, available_now: bool = False,
+                       kafka_options: dict[str, str] | None = None) -> StreamingQuery:
+    """Send a stream of keyed messages to a topic or, without ``kafka_options``, to the
+    Parquet folder ``output``.
 
-    The source bounds the records per trigger (``maxFilesPerTrigger`` over
-    files of bounded size, or ``maxOffsetsPerTrigger`` on a topic); the file
-    sink's log makes a restart republish nothing.
+    The folder's log keeps it exactly once across restarts.  A topic receives every
+    message at least once: a batch that failed half-way is sent again.
     """
-    encoded = rec.encode_records(records)
-    writer = encoded.writeStream.format("parquet").option("path", output).outputMode("append")
+    if kafka_options is None:
+        return start_file_sink(messages, output, checkpoint, interval_seconds, available_now)
+    writer = as_messages(messages).writeStream.format("kafka").options(**kafka_options)
     return _start(writer, checkpoint, interval_seconds, available_now)
 
 
-def start_paced_replay(spark, slices: DataFrame, slice_col: str, slice_values: list,
-                       output: str, checkpoint: str,
-                       interval_seconds: int | None = None) -> StreamingQuery:
-    """Replay a staged table one time slice per trigger: trigger ``i`` writes
-    the rows whose ``slice_col`` equals ``slice_values[i]``, as staged.
-
-    A ``rate-micro-batch`` source is the clock (one row per trigger), and each
-    trigger reads its slice from ``slices`` (partitioned by ``slice_col``, so
-    the read is pruned to that slice and runs on as many tasks as the slice
-    has files).  The clock's checkpoint fixes which trigger carries which
-    slice, so a restart resumes with the next slice and repeats none.  Triggers
-    past the last slice write nothing; ``run_slices_to_end`` stops the query
-    after the last slice.  Copies, order and file layout are settled when the
-    slices are staged (``stage_replay_slices``).
-    """
-    clock = (spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1)
-             .option("numPartitions", 1).load())
-
-    def write(_tick: DataFrame, batch_id: int) -> None:
-        if batch_id >= len(slice_values):
-            return
-        part = slices.filter(F.col(slice_col) == F.lit(slice_values[batch_id])).drop(slice_col)
-        write_batch(part, output, batch_id)
+def start_publish(records: DataFrame, output: str | None, checkpoint: str, interval_seconds: int = 30,
+                  available_now: bool = False, kafka_options: dict[str, str] | None = None) -> StreamingQuery:
+    """Publish records as keyed JSON messages, one micro-batch per interval.
 
-    writer = clock.writeStream.foreachBatch(write)
-    return _start(writer, checkpoint, interval_seconds or 0, False)
+    The source bounds the records per trigger (``maxFilesPerTrigger`` over
+    files of bounded size, or ``maxOffsetsPerTrigger`` on a topic).
+    """
+    return start_message_sink(rec.encode_records(records), output, checkpoint, interval_seconds, available_now,
+                              kafka_options)
 
 
-def stage_replay_slices(messages: DataFrame, slice_col: str, path: str) -> None:
-    """Stage messages for a paced replay, partitioned by ``slice_col``.
+def start_replay(messages: DataFrame, output: str, checkpoint: str, interval_seconds: int | None = None,
+                 available_now: bool = False) -> StreamingQuery:
+    """Replay archived messages to a folder, each once and with its bytes unchanged.
 
-    One shuffle clusters each slice's topic partition in one task, where
-    copies (identical rows, so in the same slice) are dropped and the rest
-    sorted by offset; every slice is written by many tasks in parallel.
+    The pace is the source's files per trigger and the interval.  Each batch is cut into
+    ranges of partition and offset and sorted within them, so its files follow the order
+    of the topic while no task holds a whole partition.
     """
-    (messages.repartition(slice_col, "partition").distinct()
-     .sortWithinPartitions(slice_col, "partition", "offset")
-     .write.partitionBy(slice_col).parquet(path))
+    def write(batch: DataFrame, batch_id: int) -> None:
+        order = ["topic", "partition", "offset"]
+        write_batch(batch.repartitionByRange(*order).sortWithinPartitions(*order), output, batch_id)
 
-
-def run_slices_to_end(query: StreamingQuery, slices: int, poll_seconds: float = 0.2) -> StreamingQuery:
-    """Wait until a paced replay has written ``slices`` triggers, then stop it."""
-    while True:
-        if query.exception() is not None:
-            raise RuntimeError(str(query.exception()))
-        # A progress report is made after its batch has committed.
-        progress = query.lastProgress
-        if slices == 0 or (progress and progress["batchId"] >= slices - 1):
-            break
-        query.awaitTermination(poll_seconds)
-    query.stop()
-    return query
+    return _start(dedupe_stream(messages).writeStream.foreachBatch(write), checkpoint, interval_seconds, available_now)
 
 
 def start_ingest(messages: DataFrame, records_out: str, quarantine_out: str, checkpoint: str,
-                 available_now: bool = False,
-                 interval_seconds: int | None = None) -> tuple[StreamingQuery, StreamingQuery]:
+                 available_now: bool = False, interval_seconds: int | None = None) -> StreamingQuery:
     """Ingest messages into a record table partitioned by topic and arrival
-    date, and a quarantine of invalid messages with their label.
+    date, and a quarantine of invalid messages with their own bytes and label.
 
-    Two queries on one source, each with an exactly-once file sink and its own
-    checkpoint under ``checkpoint``; together they cover every message once.
+    One query reads, de-duplicates and parses every message once and writes
+    both; read them with ``keytally.sinks.messages.read_batches``.
     """
-    from keytally.functions.payload import payload_error
-
-    labelled = (rec.with_parsed_payload(dedupe_stream(messages))
-                .withColumn("error", payload_error(F.col("value"), F.col("_p"))))
-    good = labelled.filter(F.col("error").isNull()).select(
-        "topic", "partition", "offset", F.col("timestamp").alias("arrival_ts"),
-        F.col("key").cast("string").alias("key"), F.col("_p.TIMESTAMP").alias("ts"),
-        F.col("_p.val").alias("val"), F.to_date("timestamp").alias("arrival_date"))
-    bad = labelled.filter(F.col("error").isNotNull()).select(
-        "topic", "partition", "offset", "timestamp", "key", "value", "error")
-    records_q = _start(good.writeStream.format("parquet").option("path", records_out)
-                       .partitionBy("topic", "arrival_date").outputMode("append"),
-                       f"{checkpoint}/records", interval_seconds, available_now)
-    quarantine_q = _start(bad.writeStream.format("parquet").option("path", quarantine_out)
-                          .outputMode("append"),
-                          f"{checkpoint}/quarantine", interval_seconds, available_now)
-    return records_q, quarantine_q
+    def write(batch: DataFrame, batch_id: int) -> None:
+        decoded = rec.decode_records(batch, dedupe=False, keep_invalid=True).persist()
+        good = decoded.filter(F.col("error").isNull()).select(*rec.RECORD_COLUMNS)
+        write_batch(good.withColumn("arrival_date", F.to_date("arrival_ts")), records_out, batch_id,
+                    partition_by=["topic", "arrival_date"])
+        write_batch(decoded.filter(F.col("error").isNotNull()).select(
+            "topic", "partition", "offset", F.col("arrival_ts").alias("timestamp"), F.col("raw_key").alias("key"),
+            F.col("raw_value").alias("value"), "error"), quarantine_out, batch_id)
+        decoded.unpersist()
+
+    return _start(dedupe_stream(messages).writeStream.foreachBatch(write), checkpoint, interval_seconds, available_now)

@@ -280,22 +280,91 @@ def test_console_preview_runs(spark):
     assert sum(p["numInputRows"] for p in q.recentProgress) == 2
 
 
-def test_paced_replay_restart_writes_each_slice_once(spark):
-    work = tempfile.mkdtemp(prefix="paced-")
-    # Made-up messages in five hourly slices, with one replayed copy.
-    rows = [(b"k", f"v{i}".encode(), "t", i % 2, i, datetime(2024, 1, 1, i % 5, tzinfo=timezone.utc), 1)
+def test_replay_restart_writes_each_message_once_in_order(spark):
+    work = tempfile.mkdtemp(prefix="replay-")
+    # Made-up messages in five files, each file with a copy of the first message.
+    rows = [(b"k", f"v{i}".encode(), "t", i % 2, i, datetime(2024, 1, 1, i // 4, tzinfo=timezone.utc), 1)
             for i in range(20)]
-    msgs = spark.createDataFrame(rows + rows[:1], MESSAGE_SCHEMA).withColumn(
-        "hour", F.date_format("timestamp", "HH"))
-    jobs.stage_replay_slices(msgs, "hour", f"{work}/staged")
-    slices = spark.read.parquet(f"{work}/staged").withColumn("hour", F.col("hour").cast("string"))
-    hours = sorted(r.hour for r in slices.select("hour").distinct().collect())
-    assert len(hours) == 5
-    jobs.run_slices_to_end(jobs.start_paced_replay(spark, slices, "hour", hours, f"{work}/out",
-                                                   f"{work}/cp"), 2)
-    jobs.run_slices_to_end(jobs.start_paced_replay(spark, slices, "hour", hours, f"{work}/out",
-                                                   f"{work}/cp"), len(hours))
-    out = read_batches(spark, f"{work}/out")
-    assert sorted(r.offset for r in out.collect()) == list(range(20))
-    assert {r.batch_id: r["count"] for r in out.groupBy("batch_id").count().collect()} == {
-        b: 4 for b in range(5)}
+
+    def run(files):
+        for f in files:
+            spark.createDataFrame(rows[4 * f:4 * f + 4][::-1] + rows[:1], MESSAGE_SCHEMA).coalesce(1) \
+                .write.mode("append").parquet(f"{work}/in")
+        stream = spark.readStream.schema(MESSAGE_SCHEMA).option("maxFilesPerTrigger", 1).parquet(f"{work}/in")
+        jobs.run_to_end(jobs.start_replay(stream, f"{work}/out", f"{work}/cp", available_now=True))
+
+    run([0, 1])
+    run([2, 3, 4])
+    out = read_batches(spark, f"{work}/out").withColumn("file", F.input_file_name()).collect()
+    assert sorted(r.offset for r in out) == list(range(20))
+    assert {r.offset: bytes(r.value) for r in out} == {i: f"v{i}".encode() for i in range(20)}
+    for partition in (0, 1):
+        written = sorted((r.batch_id, os.path.basename(r.file), r.offset) for r in out if r.partition == partition)
+        assert [o for _, _, o in written] == list(range(partition, 20, 2))
+
+
+def test_rounds_are_published_in_order_and_on_time(spark):
+    keys = spark.createDataFrame([(f"key{i:02d}",) for i in range(40)], "key string")
+    work = tempfile.mkdtemp(prefix="rounds-")
+    streams.produce_rounds(keys, 1, f"{work}/p", interval_seconds=3)
+    out = streams.produce_rounds(keys, 4, f"{work}/p", interval_seconds=3)
+    written = {}
+    for r in out.withColumn("file", F.input_file_name()).collect():
+        written.setdefault(r.offset, set()).add(os.path.getmtime(r.file.removeprefix("file://")))
+    assert out.count() == 160 and sorted(written) == [0, 1, 2, 3]
+    assert all(max(written[i]) < min(written[i + 1]) for i in range(3))
+    # A query's first trigger fires at once, the next at a multiple of the interval.
+    assert min(written[3]) - min(written[2]) > 1.5
+
+
+def test_invalid_messages_fail_trigger_mode_or_are_set_aside(spark):
+    work = tempfile.mkdtemp(prefix="trigger-invalid-")
+    # Made-up messages, one of them cut short.
+    rows = [(b"k", v, "t", 0, i, datetime(2024, 1, 1, tzinfo=timezone.utc), 1)
+            for i, v in enumerate([b'{"TIMESTAMP": "a,b", "val": 4}', b'{"TIMESTAMP": "x", "va'])]
+    spark.createDataFrame(rows, MESSAGE_SCHEMA).write.parquet(f"{work}/in")
+    stream = spark.readStream.schema(MESSAGE_SCHEMA).parquet(f"{work}/in")
+    with pytest.raises(Exception, match="breaks the record contract"):
+        jobs.run_to_end(jobs.run_pipeline(stream, f"{work}/strict", f"{work}/cp1", available_now=True))
+    jobs.run_to_end(jobs.run_pipeline(stream, f"{work}/out", f"{work}/cp2", quarantine=f"{work}/bad",
+                                      available_now=True))
+    message = json.loads(read_batches(spark, f"{work}/out").collect()[0].value)
+    assert (message["key"], message["count"], message["ts"], message["vals"]) == ("k", 1, ["a,b"], [4])
+    assert [(bytes(r.raw_value), r.error) for r in read_batches(spark, f"{work}/bad").collect()] == [
+        (rows[1][1], "malformed")]
+
+
+def test_latest_records_do_not_depend_on_batches(spark):
+    work = tempfile.mkdtemp(prefix="latest-")
+    _write_files(spark, f"{work}/in", SEQUENCE)
+    stream = spark.readStream.schema(MESSAGE_SCHEMA).option("recursiveFileLookup", "true")
+    want = None
+    for n, (files, fold) in enumerate([(1, 2), (1, 3), (100, 20)]):
+        records = rec.valid_records(stream.option("maxFilesPerTrigger", files).parquet(f"{work}/in"), dedupe=False)
+        for _ in range(2):
+            jobs.run_to_end(jobs.start_latest_records(records, f"{work}/t{n}", f"{work}/cp{n}", True, fold_every=fold))
+        got = jobs.latest_records(spark, f"{work}/t{n}", fold).collect()
+        assert len(got) == 1 and (want is None or got == want)
+        want = got
+
+
+def test_retries_start_the_job_again(spark):
+    work = tempfile.mkdtemp(prefix="retries-")
+    _write_files(spark, f"{work}/in", SEQUENCE[:1])
+    stream = spark.readStream.schema(MESSAGE_SCHEMA).option("recursiveFileLookup", "true").parquet(f"{work}/in")
+    calls = []
+
+    def start(failures):
+        def write(batch, batch_id):
+            calls.append(batch_id)
+            if len(calls) <= failures:
+                raise OSError("made-up failure")
+        return lambda: stream.writeStream.foreachBatch(write).option(
+            "checkpointLocation", f"{work}/cp{failures}").trigger(availableNow=True).start()
+
+    jobs.run_with_retries(start(2), retries=5)
+    assert calls == [0, 0, 0]
+    calls.clear()
+    with pytest.raises(Exception, match="made-up failure"):
+        jobs.run_with_retries(start(9), retries=1)
+    assert calls == [0, 0]
