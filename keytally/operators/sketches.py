@@ -33,9 +33,12 @@ def heavy_hitters(records: DataFrame, group: Sequence[str], share: float = 0.01)
     the shuffle), so they are exact and skew-safe.  The group totals add up the
     same counts, whose shuffle Spark reuses, so the records are read once; being
     few, the totals are broadcast when their size is known at run time.
+
+    Records without a key count in the totals but are no key: their count is kept
+    negative, as a filter on the key would differ between the two uses of the counts.
     """
-    counts = records.groupBy(*group, "key").agg(F.count(F.lit(1)).alias("est_count"))
-    totals = counts.groupBy(*group).agg(F.sum("est_count").alias("_n"))
+    counts = records.groupBy(*group, "key").agg(
+        F.sum(F.when(F.col("key").isNull(), -1).otherwise(1)).alias("est_count"))
+    totals = counts.groupBy(*group).agg(F.sum(F.abs("est_count")).alias("_n"))
     return (counts.join(totals, on=list(group), how="inner")
-            .filter(F.col("key").isNotNull() & (F.col("est_count") > F.lit(share) * F.col("_n")))
-            .drop("_n"))
+            .filter(F.col("est_count") > F.lit(share) * F.col("_n")).drop("_n"))

@@ -3,7 +3,7 @@ import re
 import pytest
 
 from keytally.operators import records as rec
-from keytally.plans import archive, records, summaries
+from keytally.plans import archive, delivery, feed, records, summaries
 from keytally.session import work_dir
 from keytally.sinks.messages import kafka_sink_options
 from keytally.sources.archive import read_messages
@@ -28,7 +28,12 @@ def test_list_summaries_shuffle_once(spark, sf_small, query):
     assert not re.search("EvalPython|InPandas", plan)
 
 
-@pytest.mark.parametrize("query", [records.decode_records, records.invalid_records_quarantine,
+def invalid_messages(spark, base_dir):
+    """What the quarantine job writes; the job itself returns the written rows."""
+    return rec.invalid_messages(read_messages(spark, base_dir))
+
+
+@pytest.mark.parametrize("query", [records.decode_records, invalid_messages,
                                    records.validate_records_strict, summaries.window_counts,
                                    archive.late_records, records.payload_key_mismatch_report])
 def test_payload_parsed_once(spark, sf_small, query):
@@ -121,3 +126,10 @@ def test_command_line_knows_every_job():
     assert find_job("window_summary") is summaries.window_summary
     with pytest.raises(SystemExit):
         find_job("no_such_job")
+
+
+@pytest.mark.parametrize("query", [delivery.send_outcomes_reconciled, feed.late_window_updates])
+def test_payloads_are_not_shuffled_by_key(spark, odd_dir, query):
+    plan = _plan(query(spark, odd_dir))
+    keys = re.findall(r"Exchange hashpartitioning\(([^)]*)\)", plan)
+    assert keys and not any(re.search(r"\b(value|ts|vals)#", k) for k in keys)

@@ -368,3 +368,14 @@ def test_retries_start_the_job_again(spark):
     with pytest.raises(Exception, match="made-up failure"):
         jobs.run_with_retries(start(9), retries=1)
     assert calls == [0, 0]
+
+
+def test_running_totals_add_up_across_batches(spark):
+    work = tempfile.mkdtemp(prefix="totals-")
+    _write_files(spark, f"{work}/in", SEQUENCE)
+    stream = spark.readStream.schema(MESSAGE_SCHEMA).option("maxFilesPerTrigger", 1) \
+        .option("recursiveFileLookup", "true").parquet(f"{work}/in")
+    jobs.run_to_end(jobs.start_running_totals(rec.valid_records(stream, dedupe=False), f"{work}/out", f"{work}/cp", True))
+    assert read_batches(spark, f"{work}/out").count() == 4
+    assert [tuple(r) for r in jobs.current_totals(spark, f"{work}/out").collect()] == [
+        ("t", "key1", 5, 26, 5.2)]
