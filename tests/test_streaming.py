@@ -98,20 +98,20 @@ def test_generated_values_do_not_depend_on_partitioning(spark, odd_dir):
 # --- micro-batch sequences -------------------------------------------------------
 
 def _t(hms):
-    return datetime.fromisoformat(f"2017-05-15 {hms}").replace(tzinfo=timezone.utc)
+    return datetime.fromisoformat(f"2024-03-04 {hms}").replace(tzinfo=timezone.utc)
 
 
 def _message(offset, hms, val):
-    payload = json.dumps({"TIMESTAMP": f"2017-05-15T{hms}", "val": val, "key": "key1"}).encode()
+    payload = json.dumps({"TIMESTAMP": f"2024-03-04T{hms}", "val": val, "key": "key1"}).encode()
     return (b"key1", payload, "t", 0, offset, _t(hms), 1)
 
 
 # Made-up messages, one file per micro-batch: two windows close, one stays open,
 # and a late row falls behind the watermark.
-SEQUENCE = [[_message(0, "16:42:15", 8), _message(1, "16:43:00", 3)],
-            [_message(2, "16:46:10", 5)],
-            [_message(3, "16:48:10", 1)],
-            [_message(4, "16:42:30", 9)]]
+SEQUENCE = [[_message(0, "09:42:21", 7), _message(1, "09:43:00", 3)],
+            [_message(2, "09:46:10", 5)],
+            [_message(3, "09:48:10", 1)],
+            [_message(4, "09:42:30", 9)]]
 
 
 def _write_files(spark, folder, batches):
@@ -132,7 +132,7 @@ def test_window_mode_sequence(spark):
                                   f"{work}/cp", 120, 0, available_now=True)
     jobs.run_to_end(q)
     rows = spark.read.parquet(f"{work}/out").orderBy("window_end").collect()
-    assert [(r.window_end.strftime("%H:%M"), r.vals) for r in rows] == [("16:44", [8, 3]), ("16:48", [5])]
+    assert [(r.window_end.strftime("%H:%M"), r.vals) for r in rows] == [("09:44", [7, 3]), ("09:48", [5])]
     assert jobs.rows_dropped_by_watermark(q) == 1
 
 
@@ -146,11 +146,11 @@ def test_summary_job_restart_repeats_nothing(spark):
         return streams.run_summary_job(spark, stream, f"{work}/job")
 
     first = {(r.window_end, r.key): json.loads(r.value) for r in run().collect()}
-    assert sorted(v["vals"] for v in first.values()) == [[5], [8, 3]]
+    assert sorted(v["vals"] for v in first.values()) == [[5], [7, 3]]
     _write_files(spark, os.path.join(src, "more"), SEQUENCE[2:])
     final = {(r.window_end.strftime("%H:%M"), r.key): json.loads(r.value)["vals"] for r in run().collect()}
-    # The late 16:42:30 record lands in the 16:44 window, after the others by offset.
-    assert final == {("16:44", "key1"): [8, 3, 9], ("16:48", "key1"): [5], ("16:50", "key1"): [1]}
+    # The late 09:42:30 record lands in the 09:44 window, after the others by offset.
+    assert final == {("09:44", "key1"): [7, 3, 9], ("09:48", "key1"): [5], ("09:50", "key1"): [1]}
     batches = read_batches(spark, f"{work}/job/messages").groupBy("window_end").count().collect()
     assert all(r["count"] <= 2 for r in batches)
 
@@ -168,7 +168,7 @@ def test_trigger_mode_handler_and_pipeline_modes(spark):
         .option("recursiveFileLookup", "true").parquet(src)
     jobs.run_to_end(jobs.start_trigger_mode(stream, None, f"{work}/cp", 30, True, handler=handler))
     # Each trigger summarises only its own arrivals; the late row is not dropped.
-    assert [v for _, v in seen] == [[("key1", [8, 3])], [("key1", [5])], [("key1", [1])], [("key1", [9])]]
+    assert [v for _, v in seen] == [[("key1", [7, 3])], [("key1", [5])], [("key1", [1])], [("key1", [9])]]
     with pytest.raises(ValueError):
         jobs.run_pipeline(stream, f"{work}/o", f"{work}/cp2", mode="nope")
     q = jobs.run_pipeline(stream, f"{work}/w", f"{work}/cp3", mode="window", watermark_seconds=0,
@@ -238,7 +238,7 @@ def test_oversized_summaries_are_listed_and_kept(spark):
                                            120, available_now=True, max_message_bytes=120))
     kept = [json.loads(r.value) for r in read_batches(spark, f"{work}/out").collect()]
     diverted = [json.loads(r.value) for r in read_batches(spark, f"{work}/out_oversized").collect()]
-    assert sorted(k["vals"] for k in kept) == [[5], [8, 3]] and [d["vals"] for d in diverted] == [[8, 3]]
+    assert sorted(k["vals"] for k in kept) == [[5], [7, 3]] and [d["vals"] for d in diverted] == [[7, 3]]
 
 
 def test_written_summary_messages_read_back(spark, odd_dir):
@@ -378,4 +378,4 @@ def test_running_totals_add_up_across_batches(spark):
     jobs.run_to_end(jobs.start_running_totals(rec.valid_records(stream, dedupe=False), f"{work}/out", f"{work}/cp", True))
     assert read_batches(spark, f"{work}/out").count() == 4
     assert [tuple(r) for r in jobs.current_totals(spark, f"{work}/out").collect()] == [
-        ("t", "key1", 5, 26, 5.2)]
+        ("t", "key1", 5, 25, 5.0)]

@@ -58,13 +58,13 @@ def test_repeated_rows_count_when_asked(spark):
     assert out[0]["count"] == 2 and out[0].vals == [3, 3]
 
 
-def test_encode_summaries_documented_sample(spark):
-    rows = [("key1", 0, 0, "2017-05-15 16:42:15", "key1", "2017-05-15T16:42:15", 8),
-            ("key2", 0, 1, "2017-05-15 16:42:16", "key2", "2017-05-15T16:42:16", 6),
-            ("key3", 0, 2, "2017-05-15 16:42:19", "key3", "2017-05-15T16:42:19", 4)]
+def test_encode_summaries_of_single_records(spark):
+    rows = [("key1", 0, 0, "2024-03-04 09:42:21", "key1", "2024-03-04T09:42:21", 7),
+            ("key2", 0, 1, "2024-03-04 09:42:22", "key2", "2024-03-04T09:42:22", 2),
+            ("key3", 0, 2, "2024-03-04 09:42:24", "key3", "2024-03-04T09:42:24", 5)]
     encoded = summ.encode_summaries(summ.summarize(_records(spark, rows), 120)).orderBy("key").collect()
     assert [json.loads(r.value) for r in encoded] == [
-        {"count": 1, "TIMESTAMP": "2017-05-15 16:44:00", "key": k, "ts": [t], "vals": [v], "mean": float(v)}
+        {"count": 1, "TIMESTAMP": "2024-03-04 09:44:00", "key": k, "ts": [t], "vals": [v], "mean": float(v)}
         for k, _, _, _, _, t, v in rows]
     null_key = summ.encode_summaries(summ.summarize(_records(spark, F2[-1:]), 120)).collect()
     assert json.loads(null_key[0].value)["key"] is None
