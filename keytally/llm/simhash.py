@@ -179,17 +179,28 @@ def near_links(fps: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     return links.union(_links_of(_keyed(crowded, block_masks(16, 16 - max_bits)), max_bits))
 
 
+def _labelled(rows: DataFrame, max_bits: int) -> DataFrame:
+    """Per distinct fingerprint of ``rows``: the label of its component and its first row.
+
+    The label is a fingerprint, so components stay apart whatever their rows' doc_ids
+    are.  The first row is the one with the smallest doc_id, then text_hash; a null
+    doc_id comes last.
+    """
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_hash")
+    firsts = rows.groupBy("fp").agg(F.min(order).alias("first"))
+    groups = connected_components(near_links(firsts.select("fp"), max_bits))
+    return (firsts.join(groups, firsts["fp"] == groups["node"], "left")
+            .select("fp", "first", F.coalesce("component", "fp").alias("component")))
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
     """One row per document: doc_id, fingerprint (16 hex digits), component_id and text_hash.
 
     component_id is the smallest doc_id that links lead to, the document's own included.
     """
     rows = checkpointed(fingerprints(docs, shingle_words))
-    firsts = rows.groupBy("fp").agg(F.min("doc_id").alias("first_id"))
-    groups = connected_components(near_links(firsts.select("fp"), max_bits))
-    labelled = (firsts.join(groups, firsts["fp"] == groups["node"], "left")
-                .select("fp", "first_id", F.coalesce("component", "fp").alias("component")))
-    least = labelled.groupBy("component").agg(F.min("first_id").alias("component_id"))
+    labelled = _labelled(rows, max_bits)
+    least = labelled.groupBy("component").agg(F.min("first.doc_id").alias("component_id"))
     named = labelled.join(least, "component").select("fp", "component_id")
     return rows.join(named, "fp").select(
         "doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id", "text_hash")
@@ -198,9 +209,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bit
 def keep_one_of_each_group(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
                            max_bits: int = MAX_BITS) -> DataFrame:
     """``docs`` with one document of each group of near duplicates: its smallest doc_id."""
-    staying = (near_duplicates(docs, shingle_words, max_bits)
-               .filter(F.col("doc_id").eqNullSafe(F.col("component_id")))
-               .groupBy("component_id", "doc_id").agg(F.min("text_hash").alias("text_hash")))
+    staying = (_labelled(checkpointed(fingerprints(docs, shingle_words)), max_bits)
+               .groupBy("component").agg(F.min("first").alias("first")).select("first.doc_id", "first.text_hash"))
     return keep_rows(docs, staying)
 
 

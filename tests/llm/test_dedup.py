@@ -151,3 +151,14 @@ def test_chain_is_one_component(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(200)] + [(500, 500), (700, 600)], "a long, b long")
     found = {r["node"]: r["component"] for r in connected_components(links).collect()}
     assert found == {**{i: 0 for i in range(201)}, 600: 600, 700: 600}
+
+
+def test_unrelated_texts_stay_whatever_their_ids(spark):
+    """Made-up texts: unrelated ones without an id or under one id, and near copies without an id."""
+    pick = random.Random(6)
+    texts = [" ".join(f"w{pick.randrange(10_000)}" for _ in range(300)) for _ in range(12)]
+    rows = [(None, t) for t in texts[:6]] + [(7, t) for t in texts[6:10]] + [(8, texts[10]), (9, texts[11])]
+    copies = [(None, texts[0] + " "), (None, texts[11] + "\n")]
+    docs = spark.createDataFrame(rows + copies, "doc_id long, text string").repartition(3)
+    kept = [(r["doc_id"], r["text"].strip()) for r in simhash.keep_one_of_each_group(docs).collect()]
+    assert sorted(kept, key=str) == sorted(rows, key=str)
