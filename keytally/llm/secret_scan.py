@@ -37,7 +37,11 @@ HEX = re.compile(r"[0-9a-f]{24,}")
 
 WINDOW = 20
 #: Character classes, each with the bits per character from which a window is suspect.
-CLASSES = ((re.compile(r"[0-9A-Fa-f]{20,}"), 3.0), (re.compile(r"[A-Za-z0-9+/_=-]{20,}"), 3.9))
+#: The fewer symbols a class has, the lower is the entropy of its random strings.  Names
+#: in mixed case are as varied as some keys, so the lower limit needs a digit among them.
+CLASSES = ((re.compile(r"[0-9A-Fa-f]{20,}"), 2.85), (re.compile(r"[a-z0-9]{20,}"), 3.4),
+           (re.compile(r"[A-Z0-9]{20,}"), 3.3), (re.compile(r"(?<![A-Za-z0-9])(?=[A-Za-z]*[0-9])[A-Za-z0-9]{20,}"), 3.6),
+           (re.compile(r"[A-Za-z0-9+/_=-]{20,}"), 3.9))
 ALLOWED = re.compile(
     r"[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}"  # UUID
     r"|[-+/_=]*([A-Za-z]?[a-z]+|[A-Z]+)([-+/_=]+([A-Za-z]?[a-z]+|[A-Z]+|[0-9]{1,8}))*[-+/_=]*"  # words, paths
@@ -76,6 +80,19 @@ def random_stretches(text: str, limit: float) -> Iterator[tuple[int, int]]:
         yield start, end
 
 
+def suspect_stretches(string: str) -> list[tuple[int, int]]:
+    """Stretches of ``string`` that look random for any character class, joined where they overlap."""
+    joined: list[tuple[int, int]] = []
+    for start, end in sorted((m.start() + a, m.start() + b) for letters, limit in CLASSES
+                             for m in letters.finditer(string) if not ALLOWED.fullmatch(m.group())
+                             for a, b in random_stretches(m.group(), limit)):
+        if joined and start < joined[-1][1]:
+            joined[-1] = joined[-1][0], max(end, joined[-1][1])
+        else:
+            joined.append((start, end))
+    return joined
+
+
 def find_secrets(text: str) -> list[Finding]:
     """All findings in a text, by start and then kind; positions are code points."""
     found = [Finding(m.start(), 0, m.end(), m.start(2)) for m in ASSIGN.finditer(text)
@@ -92,12 +109,7 @@ def find_secrets(text: str) -> list[Finding]:
         found.extend(formed)
         if formed or ALLOWED.fullmatch(string) or any(a < candidate.end() and at < b for a, b in known):
             continue
-        for letters, limit in CLASSES:
-            stretches = [(at + m.start() + a, at + m.start() + b) for m in letters.finditer(string)
-                         for a, b in random_stretches(m.group(), limit)]
-            if stretches:
-                found.extend(Finding(a, 3, b, a) for a, b in stretches)
-                break
+        found.extend(Finding(at + a, 3, at + b, at + a) for a, b in suspect_stretches(string))
     return sorted(found)
 
 
