@@ -5,7 +5,8 @@ and long hexadecimal strings.  Other keys and tokens look random: over every win
 candidate string, the Shannon entropy of its characters is followed by adding one
 character and removing another, and stretches above the limit of their character class
 are reported.  Candidates that are known to be harmless (UUIDs, words, paths, numbers)
-are left out, as are those that overlap a finding of known form.
+are left out.  Findings of known form are cut out of a candidate first, and each part
+that remains is looked at for itself.
 
 Defined results for odd input: a null text is empty; every row is scanned for itself; an
 empty table gives an empty result; columns other than doc_id and text are not read.
@@ -44,7 +45,7 @@ CLASSES = ((re.compile(r"[0-9A-Fa-f]{20,}"), 2.85), (re.compile(r"[a-z0-9]{20,}"
            (re.compile(r"[A-Za-z0-9+/_=-]{20,}"), 3.9))
 ALLOWED = re.compile(
     r"[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}"  # UUID
-    r"|[-+/_=]*([A-Za-z]?[a-z]+|[A-Z]+)([-+/_=]+([A-Za-z]?[a-z]+|[A-Z]+|[0-9]{1,8}))*[-+/_=]*"  # words, paths
+    r"|[-+/_=]*([A-Z]?[a-z]+|[A-Z]+)([-+/_=]+([A-Z]?[a-z]+|[A-Z]+|[0-9]{1,8}))*[-+/_=]*"  # words, paths
     r"|[-+/_=0-9]+")  # numbers, dates, rules
 _WEIGHT = [0.0] + [n * math.log2(n) for n in range(1, WINDOW + 1)]
 
@@ -93,6 +94,16 @@ def suspect_stretches(string: str) -> list[tuple[int, int]]:
     return joined
 
 
+def parts_between(start: int, end: int, known: list[tuple[int, int]]) -> Iterator[tuple[int, int]]:
+    """The parts of ``start`` to ``end`` outside the ``known`` spans that can fill a window."""
+    for a, b in sorted(known):
+        if min(a, end) - start >= WINDOW:
+            yield start, min(a, end)
+        start = max(start, b)
+    if end - start >= WINDOW:
+        yield start, end
+
+
 def find_secrets(text: str) -> list[Finding]:
     """All findings in a text, by start and then kind; positions are code points."""
     found = [Finding(m.start(), 0, m.end(), m.start(2)) for m in ASSIGN.finditer(text)
@@ -107,9 +118,13 @@ def find_secrets(text: str) -> list[Finding]:
         formed = [Finding(at + m.start(), kind, at + m.end(), at + m.start())
                   for kind, form in ((1, ACCESS), (2, HEX)) for m in form.finditer(string)]
         found.extend(formed)
-        if formed or ALLOWED.fullmatch(string) or any(a < candidate.end() and at < b for a, b in known):
+        if not formed and ALLOWED.fullmatch(string):
             continue
-        found.extend(Finding(at + a, 3, at + b, at + a) for a, b in suspect_stretches(string))
+        cuts = [(f.start, f.end) for f in formed] + [(a, b) for a, b in known if a < candidate.end() and at < b]
+        for start, end in parts_between(at, candidate.end(), cuts):
+            if not ALLOWED.fullmatch(text, start, end):
+                found.extend(Finding(start + a, 3, start + b, start + a)
+                             for a, b in suspect_stretches(text[start:end]))
     return sorted(found)
 
 
