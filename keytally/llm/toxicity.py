@@ -68,18 +68,15 @@ class Lexicon:
         """EXACT if the word begins with a stem, MISSPELLED if with one edit, else 0.
 
         The automaton's states are bits: bit j says that the letters walked so far match
-        the first j of the word, without an edit or with one.  The first letter has to
-        be right.
+        the first j of the word, without an edit or with one.  At the root that is none
+        of the word, or one letter too many.
         """
-        first = self.root.get(word[:1])
-        if first is None:
-            return 0
         word = word[:self.longest + 1]
         places: dict[str, int] = {}
         for i, letter in enumerate(word):
             places[letter] = places.get(letter, 0) | 1 << i
         full = (2 << len(word)) - 1
-        best, walk = 0, [(first, 2, 4)]
+        best, walk = 0, [(self.root, 1, 2 & full)]
         while walk:
             node, right, edited = walk.pop()
             for letter, child in node.items():
