@@ -1,7 +1,7 @@
 """Toxicity scores from a learned lexicon that also finds misspelled terms.
 
-The lexicon holds word stems that labelled toxic documents use and others don't.  It is
-a trie, and a word is looked up by walking the trie together with a Levenshtein
+The lexicon holds word stems that labelled toxic documents use and others don't, unless
+they quote them.  It is a trie, and a word is looked up by walking the trie together with a Levenshtein
 automaton of the word: a branch is left as soon as no continuation can be within the
 allowed edits.  So "idi0t" or "idioots" find "idiot" without comparing all terms.
 
@@ -24,6 +24,7 @@ from __future__ import annotations
 import math
 from collections import Counter
 from collections.abc import Iterable, Iterator
+from itertools import accumulate
 from typing import NamedTuple
 
 import numpy as np
@@ -51,11 +52,23 @@ _TABLE_WORDS = 400_000
 EXACT, MISSPELLED = 1, 2
 
 
+def _begins(node: dict, word: str) -> bool:
+    """Whether ``word`` begins with a term below ``node`` that may be misspelled."""
+    for letter in word:
+        node = node.get(letter)
+        if node is None:
+            return False
+        if node.get(""):
+            return True
+    return False
+
+
 class Lexicon:
     """A trie of stems, searched with Levenshtein automata."""
 
     def __init__(self, stems: Iterable[str]) -> None:
         self.root: dict = {}
+        self.tails: dict = {}  # terms that may be misspelled, without their first letter
         self.longest = 0
         for stem in stems:
             node = self.root
@@ -63,20 +76,30 @@ class Lexicon:
                 node = node.setdefault(letter, {})
             node[""] = len(stem) >= EDIT_LETTERS  # a term ends here; whether it may be misspelled
             self.longest = max(self.longest, len(stem))
+            if len(stem) >= EDIT_LETTERS:
+                node = self.tails
+                for letter in stem[1:]:
+                    node = node.setdefault(letter, {})
+                node[""] = True
 
     def find(self, word: str) -> int:
         """EXACT if the word begins with a stem, MISSPELLED if with one edit, else 0.
 
         The automaton's states are bits: bit j says that the letters walked so far match
-        the first j of the word, without an edit or with one.  At the root that is none
-        of the word, or one letter too many.
+        the first j of the word, without an edit or with one.  After an edit of the
+        first letter the rest has to be exact, which plain walks settle for all terms at once.
         """
+        rest = word[1:]
+        best = MISSPELLED if _begins(self.tails, word) or _begins(self.tails, rest) or _begins(self.root, rest) else 0
+        first = self.root.get(word[:1])
+        if first is None:
+            return best
         word = word[:self.longest + 1]
         places: dict[str, int] = {}
         for i, letter in enumerate(word):
             places[letter] = places.get(letter, 0) | 1 << i
         full = (2 << len(word)) - 1
-        best, walk = 0, [(self.root, 1, 2 & full)]
+        walk = [(first, 2, 4)]
         while walk:
             node, right, edited = walk.pop()
             for letter, child in node.items():
@@ -118,13 +141,24 @@ def _bare(word: str) -> str:
     return word[start:end]
 
 
+def _quoting(word: str) -> int:
+    """How much a word speaks for quotation; below zero if it addresses somebody."""
+    bare = _bare(word)
+    return ((word[0] in QUOTE_MARKS) + (word[-1] in QUOTE_MARKS)
+            + 2 * (bare in QUOTING) - 2 * (bare in ADDRESSING))
+
+
 def is_quoted(words: list[str], at: int) -> bool:
     """Whether the words around a finding report it rather than say it."""
-    quoting = addressing = 0
-    for word in words[max(0, at - CONTEXT):at + CONTEXT + 1]:
-        quoting += (word[0] in QUOTE_MARKS) + (word[-1] in QUOTE_MARKS) + 2 * (_bare(word) in QUOTING)
-        addressing += 2 * (_bare(word) in ADDRESSING)
-    return quoting > addressing
+    return sum(map(_quoting, words[max(0, at - CONTEXT):at + CONTEXT + 1])) > 0
+
+
+def unquoted_words(text: str) -> set[str]:
+    """The words that a text uses where ``is_quoted`` does not hold."""
+    words = text.lower().split()
+    sums = [0, *accumulate(map(_quoting, words))]
+    return {_bare(word) for at, word in enumerate(words)
+            if sums[min(len(words), at + CONTEXT + 1)] <= sums[max(0, at - CONTEXT)]}
 
 
 def count_findings(text: str, found: dict[str, int]) -> list[float]:
@@ -158,13 +192,13 @@ def fit_weights(findings: np.ndarray, toxic: np.ndarray, ridge: float = 0.05) ->
 
 
 def _stem_counts(sample: DataFrame) -> DataFrame:
-    """Per stem: the toxic and other documents of the sample that use it."""
+    """Per stem: the toxic and other documents of the sample that use it unquoted."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, part in in_slices(x.as_py() for x in batch["text"]):
                 used: tuple[Counter, Counter] = Counter(), Counter()
                 for text, toxic in zip(part, batch["toxic"].slice(first, len(part)).to_pylist()):
-                    words = {_bare(word)[:STEM_LETTERS[-1]] for word in text.lower().split()}
+                    words = {word[:STEM_LETTERS[-1]] for word in unquoted_words(text)}
                     used[toxic].update({word[:n] for word in words for n in STEM_LETTERS if len(word) >= n})
                 stems = list(used[0].keys() | used[1].keys())
                 yield pa.record_batch({"stem": pa.array(stems, pa.string()),
