@@ -30,7 +30,7 @@ PAYLOAD_SCHEMA = T.StructType([
 
 # The payload key as well, for reports that compare it with the message key.
 PAYLOAD_WITH_KEY_SCHEMA = T.StructType(
-    PAYLOAD_SCHEMA.fields[:2] + [T.StructField(PAYLOAD_KEY_FIELD, T.StringType()),
+    PAYLOAD_SCHEMA.fields[:2] + [T.StructField(PAYLOAD_KEY_FIELD, T.VariantType()),
                                  T.StructField(CORRUPT, T.StringType())])
 
 # Strict JSON: single quotes are not JSON, and bad records are kept and marked.
@@ -77,13 +77,27 @@ def payload_error(value: Column, parsed: Column) -> Column:
 
 # A TIMESTAMP that is a JSON number, as it is written.
 _NUMBER_TIME = rf'"{PAYLOAD_TIME_FIELD}"\s*:\s*(-?[0-9][0-9.eE+-]*)'
+# An object that is a value and holds no further one; braces inside texts don't count.
+_INNER_OBJECT = r'([:\[,]\s*)\{[^{}"]*+(?:"[^"\\]*+(?:\\.[^"\\]*+)*+"[^{}"]*+)*+\}'
+# How deep objects are cut away to find the digits of the outermost TIMESTAMP.
+_OBJECT_DEPTH = 4
+
+
+def is_json_string(field: Column) -> Column:
+    """Whether a field parsed as a variant was written as a JSON string."""
+    return F.coalesce(F.schema_of_variant(field) == "STRING", F.lit(False))
 
 
 def time_text(value: Column, parsed: Column) -> Column:
-    """The payload's ``TIMESTAMP`` verbatim; the parser would rewrite the digits of a
-    number (``1.50`` as ``1.5``), so those are taken from the payload itself."""
-    text = parsed[PAYLOAD_TIME_FIELD]
-    written = F.regexp_extract(utf8_text(value), _NUMBER_TIME, 1)
+    """The payload's ``TIMESTAMP`` verbatim.
+
+    The parser rewrites the digits of a number (``1.50`` as ``1.5``), so those are taken from
+    the payload, once objects inside it are cut away.  Few texts look like numbers at all.
+    """
+    text, outermost = parsed[PAYLOAD_TIME_FIELD], utf8_text(value)
+    for _ in range(_OBJECT_DEPTH):
+        outermost = F.regexp_replace(outermost, _INNER_OBJECT, "$1 0")
+    written = F.regexp_extract(outermost, _NUMBER_TIME, 1)
     is_number = text.rlike(r"^-?[0-9]+(\.[0-9]*)?([eE][+-]?[0-9]+)?$")
     return F.when(is_number & (written.try_cast("double") == text.try_cast("double")), written).otherwise(text)
 

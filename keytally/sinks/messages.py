@@ -44,6 +44,13 @@ def kafka_sink_options(brokers: str | list[str], topic: str | None = None,
     return options
 
 
+def require_topic(kafka_options: dict[str, str] | None) -> None:
+    """Refuse options that name no topic: summaries carry the topic they were made from, and
+    would be sent back to it."""
+    if kafka_options is not None and not kafka_options.get("topic"):
+        raise ValueError("the Kafka options must name the output topic")
+
+
 def _fs(spark, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)

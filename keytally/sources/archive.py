@@ -18,30 +18,19 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 
 
 def read_messages(spark: SparkSession, base_dir: str, name: str = "topic_messages",
-                  topics: list[str] | None = None) -> DataFrame:
+                  topics: list[str] | None = None, partitions: int | None = None) -> DataFrame:
     """Read an archive of messages, optionally only some topics.
 
     The topic filter is a plain predicate, so it reaches the Parquet scan as a
     pushed filter and row groups of other topics are skipped.
+
+    ``partitions`` deals the rows out to that many tasks, which helps where a few
+    row groups hold a small archive; a large one is better read as it lies.
     """
     df = read_table(spark, base_dir, name)
     if topics is not None:
         df = df.filter(F.col("topic").isin(list(topics)))
-    return spread(df)
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan over all cores when it has fewer splits than cores.
-
-    A Parquet file is split by row group, so a small archive held in one row
-    group would be parsed by a single task.  Only then are its rows dealt out
-    round-robin; a large archive already has more splits than cores and is
-    left as it is, with no shuffle.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    return df.repartition(partitions) if partitions else df
 
 
 def read_message_stream(spark: SparkSession, folder: str, file_glob: str | None = None,

@@ -21,9 +21,8 @@ from keytally.functions.windows import floor_time
 from keytally.operators import records as rec
 from keytally.operators import summaries as summ
 from keytally.schemas import POSITION
-from keytally.sinks.messages import (as_messages, committed_batches, read_batches, write_batch,
+from keytally.sinks.messages import (as_messages, committed_batches, read_batches, require_topic, write_batch,
                                      write_messages)
-from keytally.sources.archive import spread
 from keytally.streaming.store import SummaryStore
 
 
@@ -250,8 +249,10 @@ def start_summary_job(messages: DataFrame, output: str, quarantine: str, store:
     position when window items merge, and the quarantine drops copies within
     a batch and again when read (``read_quarantine``).
     """
+    require_topic(kafka_options)
+
     def process(messages_batch: DataFrame, batch_id: int) -> None:
-        batch = rec.decode_records(spread(messages_batch), dedupe=False, keep_invalid=True).persist()
+        batch = rec.decode_records(messages_batch, dedupe=False, keep_invalid=True).persist()
         try:
             bad = batch.filter(F.col("error").isNotNull()).distinct()
             write_batch(bad, quarantine, batch_id)
@@ -324,11 +325,13 @@ def start_trigger_mode(messages: DataFrame, output: str | None, checkpoint: str,
     where given.  Invalid messages go to the ``quarantine`` with their own
     bytes and label; without one, the first of them fails the job.
     """
+    require_topic(kafka_options)
+
     def process(messages_batch: DataFrame, batch_id: int) -> None:
         if quarantine is None:
-            decoded = rec.decode_records(spread(messages_batch), on_invalid="fail", dedupe=False)
+            decoded = rec.decode_records(messages_batch, on_invalid="fail", dedupe=False)
         else:
-            decoded = rec.decode_records(spread(messages_batch), dedupe=False, keep_invalid=True).persist()
+            decoded = rec.decode_records(messages_batch, dedupe=False, keep_invalid=True).persist()
             write_batch(decoded.filter(F.col("error").isNotNull()).distinct(), quarantine, batch_id)
             decoded = decoded.filter(F.col("error").isNull())
         out = trigger_summaries(decoded.select(*rec.RECORD_COLUMNS), batch_id, interval_seconds)
@@ -368,12 +371,21 @@ def run_pipeline(messages: DataFrame, output: str, checkpoint: str, mode: str =
 
     With ``kafka_options`` the summaries also go to a topic as keyed JSON
     messages; window mode then sends them there instead of to ``output``.
+
+    Invalid messages go to the ``quarantine``; without one, the first of them fails
+    the job.  In window mode a query of its own writes them.
     """
+    require_topic(kafka_options)
     if mode == "trigger":
         return start_trigger_mode(messages, output, checkpoint, interval_seconds, available_now,
                                   quarantine=quarantine, kafka_options=kafka_options)
     if mode == "window":
-        records = rec.valid_records(messages, dedupe=False)
+        if quarantine is None:
+            records = rec.decode_records(messages, on_invalid="fail", dedupe=False)
+        else:
+            records = rec.valid_records(messages, dedupe=False)
+            start_file_sink(rec.invalid_messages(messages, dedupe=False), quarantine, f"{checkpoint}-quarantine",
+                            interval_seconds, available_now)
         if kafka_options is not None:
             closed = summ.encode_summaries(window_summary_stream(records, window_seconds, watermark_seconds))
             return start_message_sink(closed, None, checkpoint, interval_seconds, available_now, kafka_options)

@@ -198,9 +198,11 @@ def test_summary_fields_of_the_wrong_type_are_malformed(spark):
     # Made-up summaries with one field of another type.
     cases = [good, good | {"ts": [5]}, good | {"ts": ["a", 5]}, good | {"mean": "5"}, good | {"mean": "NaN"},
              good | {"count": 0, "ts": [], "vals": []}, good | {"mean": 5.5}]
-    rows = [(b"k", json.dumps(c).encode(), "t", 0, i, "2026-02-02 00:03:00", 0) for i, c in enumerate(cases)]
+    values = [json.dumps(c).encode() for c in cases]
+    values.append(values[1].replace(b'{', b'{"count": 1, ', 1))  # a repeated name
+    rows = [(b"k", value, "t", 0, i, "2026-02-02 00:03:00", 0) for i, value in enumerate(values)]
     got = feed.fd.decode_summaries(messages(spark, rows)).orderBy("offset").collect()
-    assert [r.error for r in got] == [None, "malformed", "malformed", "malformed", "malformed", None, None]
+    assert [r.error for r in got] == [None, "malformed", "malformed", "malformed", "malformed", None, None, "malformed"]
 
 
 def test_resuming_commits_what_it_read(spark, odd_dir, tmp_path):

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from keytally.operators.generate import with_sorted_position
 from keytally.operators.records import decode_records
-from keytally.plans import archive, streams, summaries
+from keytally.plans import archive, records, streams, summaries
 from keytally.schemas import MESSAGE_SCHEMA
 from keytally.session import work_dir
 from keytally.sinks.messages import read_batches
@@ -83,3 +83,22 @@ def test_throughput_and_first_days_of_keys(spark, odd_dir):
     got = archive.key_first_seen(spark, odd_dir).collect()
     assert {(r.topic, r.day): (r.active_keys, r.new_keys) for r in got} == {
         (topic, day): (len(keys), sum(first[k] == day for k in keys)) for (topic, day), keys in active.items()}
+
+
+def test_only_outermost_payload_fields_count(spark):
+    # Made-up payloads in which an inner field has the name of an outer one.
+    payloads = {b'{"meta":{"TIMESTAMP":5.0},"TIMESTAMP":"5","val":1}': "5",
+                b'{"a":[{"b":{"TIMESTAMP":5.0}}],"TIMESTAMP":5,"val":1}': "5",
+                b'{"TIMESTAMP":1.50,"val":1} tail': "1.50", b'{"note":"{\\"x\\":","TIMESTAMP":2e3,"val":1}': "2e3"}
+    rows = messages(spark, [(b"k", value, "t", 0, i, "2026-02-02 00:00:00", 0) for i, value in enumerate(payloads)])
+    assert [r.ts for r in decode_records(rows).orderBy("offset").collect()] == list(payloads.values())
+
+
+def test_payload_key_counts_only_as_an_outermost_string(spark, tmp_path):
+    # Made-up payloads: only the second and third have a key that equals the message key.
+    payloads = [b'{"a":{"key":"k"},"key":5,"val":1,"TIMESTAMP":"t"}', b'{"k\\u0065y":"k","val":1,"TIMESTAMP":"t"}',
+                b'{"key":"k","val":1,"TIMESTAMP":"t"}', b'{"val":1,"TIMESTAMP":"t"}']
+    messages(spark, [(b"k", value, "t", 0, i, "2026-02-02 00:00:00", 0) for i, value in enumerate(payloads)]).write.parquet(
+        f"{tmp_path}/topic_messages.parquet")
+    report = records.payload_key_mismatch_report(spark, str(tmp_path)).collect()
+    assert [(r.records, r.mismatched) for r in report] == [(4, 2)]

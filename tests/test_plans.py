@@ -91,9 +91,11 @@ def test_work_dir_is_fresh_under_checkpoint_dir(spark):
     assert a != b and a.startswith(base.rstrip("/"))
 
 
-def test_spread_keeps_rows(spark, sf_small):
-    msgs = read_messages(spark, sf_small)
-    assert msgs.rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism
+def test_rows_are_dealt_out_only_when_asked(spark, sf_small):
+    plan = read_messages(spark, sf_small)._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan
+    msgs = read_messages(spark, sf_small, partitions=6)
+    assert msgs.rdd.getNumPartitions() == 6
     raw = spark.read.parquet(f"{sf_small}/topic_messages.parquet")
     assert msgs.exceptAll(raw).count() == 0 and raw.count() == msgs.count()
 

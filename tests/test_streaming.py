@@ -177,6 +177,27 @@ def test_trigger_mode_handler_and_pipeline_modes(spark):
     assert spark.read.parquet(f"{work}/w").count() == 2
 
 
+def test_invalid_messages_fail_window_mode_or_are_set_aside(spark):
+    work = tempfile.mkdtemp(prefix="window-")
+    bad = (b"key1", b"no record", "t", 0, 99, _t("00:00:01"), 0)
+    _write_files(spark, f"{work}/in", [[_message(1, "00:00:02", 3), bad]])
+    stream = spark.readStream.schema(MESSAGE_SCHEMA).option("recursiveFileLookup", "true").parquet(f"{work}/in")
+    with pytest.raises(Exception, match="breaks the record contract"):
+        jobs.run_to_end(jobs.run_pipeline(stream, f"{work}/a", f"{work}/cp1", mode="window", available_now=True))
+    jobs.run_to_end(jobs.run_pipeline(stream, f"{work}/b", f"{work}/cp2", mode="window", quarantine=f"{work}/q",
+                                      available_now=True))
+    for query in spark.streams.active:
+        query.awaitTermination()
+    assert [bytes(r.value) for r in spark.read.parquet(f"{work}/q").collect()] == [b"no record"]
+
+
+@pytest.mark.parametrize("mode", ["trigger", "window", "upsert"])
+def test_output_topic_must_be_named(spark, mode):
+    options = {"kafka.bootstrap.servers": "broker:9092"}
+    with pytest.raises(ValueError, match="output topic"):
+        jobs.run_pipeline(spark.readStream.format("rate").load(), "unused", "unused", mode=mode, kafka_options=options)
+
+
 def test_store_reads_the_same_after_compaction(spark):
     work = tempfile.mkdtemp(prefix="store-")
     store = SummaryStore(spark, f"{work}/table")
