@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from keytally.functions.payload import seconds_between
-from keytally.functions.windows import utc_date, window_end
+from keytally.functions.windows import hour_start, utc_date, window_end
 from keytally.operators.common import bounded_broadcast
+from keytally.operators.summaries import exact_sum
 
 
 def silent_keys(records: DataFrame, silence_seconds: int = 3600) -> DataFrame:
@@ -76,3 +77,19 @@ def key_first_seen(messages: DataFrame) -> DataFrame:
     return (active.join(first, on=["topic", "day"], how="left")
             .select("topic", "day", "active_keys",
                     F.coalesce(F.col("new_keys"), F.lit(0)).cast("bigint").alias("new_keys")))
+
+
+def hourly_series(records: DataFrame) -> DataFrame:
+    """Per topic and key, every hour from its first record to its last: ``count``, the hour's
+    ``mean`` or that of the latest hour before it with records, and that hour's ``age_hours``.
+
+    Gaps are filled from hourly totals, so what is sorted for a key is one row per hour.
+    """
+    hours = (records.filter(F.col("key").isNotNull()).groupBy("topic", "key", hour_start("arrival_ts").alias("hour"))
+             .agg(F.count("*").alias("n"), exact_sum(F.col("val")).alias("total")))
+    following = F.lead("hour").over(Window.partitionBy("topic", "key").orderBy("hour"))
+    gap = F.coalesce((F.unix_seconds(following) - F.unix_seconds("hour")) / 3600, F.lit(1)).cast("bigint")
+    return (hours.withColumn("gap", gap).withColumn("age_hours", F.explode(F.sequence(F.lit(0), F.col("gap") - 1)))
+            .select("topic", "key", F.timestamp_seconds(F.unix_seconds("hour") + F.col("age_hours") * 3600).alias("hour_start"),
+                    F.when(F.col("age_hours") == 0, F.col("n")).otherwise(0).alias("count"),
+                    (F.col("total").cast("double") / F.col("n")).alias("mean"), "age_hours"))

@@ -11,8 +11,10 @@ from keytally.functions.windows import hour_start, utc_date
 from keytally.operators import archive as arc
 from keytally.operators import records as rec
 from keytally.operators import sketches as sk
-from keytally.session import use_utc
+from keytally.operators.activity import hourly_series
+from keytally.session import use_utc, work_dir
 from keytally.sources.archive import read_messages
+from keytally.sources.keyed_archive import read_key, write_by_key
 
 
 def _messages(spark, base_dir, topics=None):
@@ -123,3 +125,26 @@ def key_first_seen(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per topic and day: active keys and keys seen for the first time."""
     from keytally.operators.activity import key_first_seen as first_seen
     return first_seen(_messages(spark, base_dir))
+
+
+def payload_fields_by_day(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per topic and day: the fields that payloads carry and their JSON types."""
+    return arc.payload_fields(_messages(spark, base_dir))
+
+
+# The key whose history ``archive_key_lookup`` fetches.
+LOOKUP_TOPIC, LOOKUP_KEY = "plant.sensors", "snr-1000000050"
+
+
+def archive_key_lookup(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One key's whole history, from a copy of the archive that is laid out by key."""
+    path = work_dir(spark, "by-key")
+    write_by_key(_messages(spark, base_dir), path)
+    return read_key(spark, path, LOOKUP_TOPIC, LOOKUP_KEY).select("partition", "offset", "timestamp", "value")
+
+
+def hourly_series_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each key's readings as an hourly series without gaps, written as a table."""
+    path = work_dir(spark, "hourly-series")
+    hourly_series(rec.valid_records(_messages(spark, base_dir))).write.partitionBy("topic").parquet(path)
+    return spark.read.parquet(path).select("topic", "key", "hour_start", "count", "mean", "age_hours")

@@ -25,6 +25,7 @@ from keytally.session import use_utc, work_dir
 from keytally.sinks.messages import as_messages, read_batches, write_messages
 from keytally.sources.archive import read_message_stream, read_messages, read_table
 from keytally.streaming import jobs
+from keytally.streaming.corrections import END_OF_TIME, current_publications, start_corrected_windows
 from keytally.streaming.store import SummaryStore
 
 log = logging.getLogger(__name__)
@@ -229,3 +230,24 @@ def write_summary_messages(spark: SparkSession, base_dir: str) -> DataFrame:
     encoded = summ.encode_summaries(window_summary_of(spark, base_dir, 120, [WINDOW_TOPIC]))
     write_messages(as_messages(encoded, topic=SUMMARY_OUTPUT_TOPIC), f"{out}/messages")
     return spark.read.parquet(f"{out}/messages")
+
+
+def corrected_windows_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Payload-time windows, published when they close and again when late records change them."""
+    return correct_windows(record_stream(spark, base_dir), work_dir(spark, "corrected-windows"))
+
+
+def correct_windows(records: DataFrame, folder: str) -> DataFrame:
+    """Publish the corrected windows of ``records`` below ``folder``, up to the stream's end.
+
+    The job runs twice from one checkpoint: over what there is, then over a last clock record,
+    which publishes the windows that no later arrival would have closed.
+    """
+    spark, clock = records.sparkSession, f"{folder}/clock"
+    for times in ([], [(END_OF_TIME,)]):
+        spark.createDataFrame(times, "arrival_ts timestamp").write.mode("append").parquet(clock)
+        ticks = spark.readStream.schema("arrival_ts timestamp").parquet(clock)
+        for query in start_corrected_windows(records, ticks, f"{folder}/windows", f"{folder}/expired",
+                                             f"{folder}/checkpoint", available_now=True):
+            jobs.run_to_end(query)
+    return current_publications(spark, f"{folder}/windows")

@@ -10,7 +10,9 @@ from keytally.functions.windows import window_end_by
 from keytally.operators import records as rec
 from keytally.operators.common import bounded_broadcast
 from keytally.operators import summaries as summ
-from keytally.session import use_utc
+from keytally.operators.parts import daily_parts, decode_parts, encode_parts
+from keytally.session import use_utc, work_dir
+from keytally.sinks.messages import write_messages
 from keytally.sources.archive import read_messages, read_table
 
 SUMMARY_COLUMNS = ["topic", "window_end", "key", "count", "sum", "mean", "ts", "vals"]
@@ -156,3 +158,11 @@ def events_window_summary(spark: SparkSession, base_dir: str) -> DataFrame:
 def events_user_hourly_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per user and one-hour window of the events table."""
     return events_summary_of(spark, base_dir, "user_id", 3600)
+
+
+def split_summaries_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Daily summaries published as keyed messages in parts of at most 4,096 bytes; returns
+    the parts as read back."""
+    path = f"{work_dir(spark, 'summary-parts')}/messages"
+    write_messages(encode_parts(daily_parts(_records(spark, base_dir, dedupe=True))), path)
+    return decode_parts(spark.read.parquet(path))
