@@ -26,6 +26,7 @@ from keytally.sinks.messages import as_messages, read_batches, write_messages
 from keytally.sources.archive import read_message_stream, read_messages, read_table
 from keytally.streaming import jobs
 from keytally.streaming.corrections import END_OF_TIME, current_publications, start_corrected_windows
+from keytally.streaming.overdue import overdue_records, start_send_watch
 from keytally.streaming.store import SummaryStore
 
 log = logging.getLogger(__name__)
@@ -251,3 +252,18 @@ def correct_windows(records: DataFrame, folder: str) -> DataFrame:
                                              f"{folder}/checkpoint", available_now=True):
             jobs.run_to_end(query)
     return current_publications(spark, f"{folder}/windows")
+
+
+def overdue_sends_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Logged records that their topic did not hold within ten minutes."""
+    attempts = read_table(spark, base_dir, "send_attempts")
+    topics = [row.topic for row in attempts.select("topic").distinct().collect()]  # as many as producers write to
+    stream = spark.readStream.schema(attempts.schema).parquet(f"{base_dir}/send_attempts.parque[t]")
+    return watch_sends(stream, message_stream(spark, base_dir, topics), read_messages(spark, base_dir),
+                       work_dir(spark, "overdue-sends"))
+
+
+def watch_sends(attempts: DataFrame, messages: DataFrame, archive: DataFrame, folder: str) -> DataFrame:
+    """Run the watch over two streams to their end; ``archive`` tells how far each topic got."""
+    jobs.run_to_end(start_send_watch(attempts, messages, f"{folder}/outcomes", f"{folder}/checkpoint", available_now=True))
+    return overdue_records(attempts.sparkSession.read.parquet(f"{folder}/outcomes"), archive)

@@ -175,3 +175,23 @@ def test_payload_field_types(spark, tmp_path):
     messages(spark, [(b"k", value, "t", 0, 1, "2026-02-02 00:00:00", 0)]).write.parquet(f"{tmp_path}/topic_messages.parquet")
     assert {r.field: r.type for r in archive.payload_fields_by_day(spark, str(tmp_path)).collect()} == {
         "a": "string", "b": "integer", "c": "fraction", "d": "fraction", "E": "object", "e": "array", "f": "null"}
+
+
+def test_overdue_sends(spark, odd_dir):
+    records, held, last = {}, defaultdict(list), {}
+    for r in brute.load_rows(odd_dir, "send_attempts"):
+        known = records.setdefault((r["producer_id"], r["record_seq"]), r)
+        if (r["attempt"], r["send_id"]) < (known["attempt"], known["send_id"]):
+            records[(r["producer_id"], r["record_seq"])] = r
+    for r in brute.distinct_messages(odd_dir):
+        held[(r["topic"], r["key"], r["value"])].append(r["timestamp"])
+        last[r["topic"]] = max(last.get(r["topic"], r["timestamp"]), r["timestamp"])
+    want = {}
+    for record, r in records.items():
+        due = r["sent_at"] + timedelta(seconds=600)
+        times = held[(r["topic"], r["key"] and r["key"].encode(), r["value"])]
+        if not any(r["sent_at"] <= at <= due for at in times) and r["topic"] in last and due < last[r["topic"]]:
+            want[record] = (r["topic"], r["key"], brute.naive(r["sent_at"]), brute.naive(due))
+    rows = streams.overdue_sends_job(spark, odd_dir).collect()
+    assert want and len(rows) == len(want)
+    assert {(r.producer_id, r.record_seq): (r.topic, r.key, r.sent_at, r.due_at) for r in rows} == want
