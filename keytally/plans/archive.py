@@ -12,6 +12,7 @@ from keytally.operators import archive as arc
 from keytally.operators import records as rec
 from keytally.operators import sketches as sk
 from keytally.operators.activity import hourly_series
+from keytally.operators.profiles import hourly_profiles, rolling_answers
 from keytally.session import use_utc, work_dir
 from keytally.sources.archive import read_messages
 from keytally.sources.keyed_archive import read_key, write_by_key
@@ -148,3 +149,11 @@ def hourly_series_job(spark: SparkSession, base_dir: str) -> DataFrame:
     path = work_dir(spark, "hourly-series")
     hourly_series(rec.valid_records(_messages(spark, base_dir))).write.partitionBy("topic").parquet(path)
     return spark.read.parquet(path).select("topic", "key", "hour_start", "count", "mean", "age_hours")
+
+
+def rolling_day_profile_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per topic and hour: records, distinct keys, quantiles and busiest key of the 24 hours
+    that end with it, from stored hourly profiles."""
+    path = work_dir(spark, "profiles")
+    hourly_profiles(rec.valid_records(_messages(spark, base_dir))).write.partitionBy("topic").parquet(path)
+    return rolling_answers(spark.read.parquet(path))

@@ -263,7 +263,9 @@ def overdue_sends_job(spark: SparkSession, base_dir: str) -> DataFrame:
                        work_dir(spark, "overdue-sends"))
 
 
-def watch_sends(attempts: DataFrame, messages: DataFrame, archive: DataFrame, folder: str) -> DataFrame:
+def watch_sends(attempts: DataFrame, messages: DataFrame, archive: DataFrame, folder: str,
+                disorder_seconds: int = 0) -> DataFrame:
     """Run the watch over two streams to their end; ``archive`` tells how far each topic got."""
-    jobs.run_to_end(start_send_watch(attempts, messages, f"{folder}/outcomes", f"{folder}/checkpoint", available_now=True))
+    jobs.run_to_end(start_send_watch(attempts, messages, f"{folder}/outcomes", f"{folder}/checkpoint",
+                                     disorder_seconds=disorder_seconds, available_now=True))
     return overdue_records(attempts.sparkSession.read.parquet(f"{folder}/outcomes"), archive)

@@ -195,3 +195,39 @@ def test_overdue_sends(spark, odd_dir):
     rows = streams.overdue_sends_job(spark, odd_dir).collect()
     assert want and len(rows) == len(want)
     assert {(r.producer_id, r.record_seq): (r.topic, r.key, r.sent_at, r.due_at) for r in rows} == want
+
+
+def test_rolling_profiles(spark, odd_dir, valid):
+    rows = archive.rolling_day_profile_job(spark, odd_dir).collect()
+    hours = {(r["topic"], r["arrival_ts"].replace(minute=0, second=0, microsecond=0) + HOUR) for r in valid}
+    assert {(r.topic, r.hour_end) for r in rows} == hours and len(rows) == len(hours)
+    for r in rows[::25]:
+        day = [v for v in valid if v["topic"] == r.topic and r.hour_end - 24 * HOUR <= v["arrival_ts"] < r.hour_end]
+        keys, vals, n = Counter(v["key"] for v in day if v["key"] is not None), np.array([v["val"] for v in day]), len(day)
+        assert r.records == n and abs(r.distinct_keys - len(keys)) <= max(2, 0.05 * len(keys))
+        assert (keys[r.top_key] >= max(keys.values()) - 0.01 * n) if keys else r.top_key is None
+        for q, v in ((0.5, r.p50), (0.95, r.p95), (0.99, r.p99)):
+            rank = np.ceil(q * n)
+            assert v in vals and (vals < v).sum() <= rank + 0.01 * n and (vals <= v).sum() >= rank - 0.01 * n
+
+
+@pytest.mark.parametrize("late", [False, True])
+def test_overdue_sends_do_not_depend_on_batches(spark, tmp_path, late):
+    # Made-up sends: one answered in time, one too late, one never, and one still open.
+    sends = [("p", i, 0, i, f"2026-02-02 {at}", "t", "k", f"v{i}".encode()) for i, at in enumerate(
+        ["00:00:00", "00:00:00", "00:01:00", "01:00:00"])]
+    seen = [(b"k", b"v0", "t", 0, 1, "2026-02-02 00:10:00", 0), (b"k", b"v1", "t", 0, 2, "2026-02-02 00:10:01", 0),
+            (b"k", b"other", "t", 0, 3, "2026-02-02 01:05:00", 0)]
+    attempts = spark.createDataFrame(sends, "producer_id string, record_seq long, attempt int, send_id long, sent_at string, "
+                                            "topic string, key string, value binary")
+    attempts.withColumn("sent_at", attempts.sent_at.cast("timestamp")).coalesce(1).write.parquet(f"{tmp_path}/sends")
+    for i, row in enumerate(reversed(seen) if late else seen):
+        messages(spark, [row]).coalesce(1).write.parquet(f"{tmp_path}/in/{i}")
+        for name in os.listdir(f"{tmp_path}/in/{i}"):
+            os.utime(f"{tmp_path}/in/{i}/{name}", (1_000_000 + i, 1_000_000 + i))
+    archive = spark.read.schema(MESSAGE_SCHEMA).option("recursiveFileLookup", "true").parquet(f"{tmp_path}/in")
+    stream = (spark.readStream.schema(MESSAGE_SCHEMA).option("recursiveFileLookup", "true")
+              .option("maxFilesPerTrigger", 1).parquet(f"{tmp_path}/in"))
+    log = spark.readStream.schema(spark.read.parquet(f"{tmp_path}/sends").schema).parquet(f"{tmp_path}/sends")
+    found = streams.watch_sends(log, stream, archive, f"{tmp_path}/job", disorder_seconds=86_400).collect()
+    assert sorted(r.record_seq for r in found) == [1, 2]
