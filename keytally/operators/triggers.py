@@ -63,3 +63,33 @@ def watermark_losses(read: DataFrame) -> DataFrame:
     return per_window.groupBy("job_id", "day").agg(
         F.sum("n").alias("records"), F.sum("dropped").alias("dropped"), F.count(F.lit(1)).alias("windows"),
         F.count(F.when(F.col("dropped") == F.col("n"), 1)).alias("lost_windows"))
+
+
+def batch_metrics(read: DataFrame, commits: DataFrame, jobs: DataFrame) -> DataFrame:
+    """Per job and batch that its group committed: commit time, messages read, invalid ones,
+    records that the watermark drops, and the watermark.
+
+    ``read`` is what ``committed_records`` gives for decoded messages, invalid ones included.
+    Messages are counted by batch and window first, as those share their fate.
+    """
+    valid = F.col("error").isNull()
+    counted = read.groupBy("job_id", "batch_id", "watermark_seconds",
+                           window_end_by("arrival_ts", F.col("window_seconds")).alias("window_end")).agg(
+        F.count("*").alias("messages"), F.count(F.when(valid, 1)).alias("valid"),
+        F.max(F.when(valid, F.col("arrival_ts"))).alias("latest"))
+    work_dir(read.sparkSession)  # sets the checkpoint folder where there is none
+    counted = counted.checkpoint()
+    committed = (commits.join(bounded_broadcast(jobs), on=["group_id", "topic"])
+                 .groupBy("job_id", "batch_id", "watermark_seconds").agg(F.min("commit_ts").alias("committed_at")))
+    batches = committed.join(counted.groupBy("job_id", "batch_id").agg(F.max("latest").alias("latest")),
+                             on=["job_id", "batch_id"], how="left")
+    marks = with_running_best(batches, ["job_id"], "batch_id", "latest", "seen", largest=True, before_only=True,
+                              block_size=100_000)
+    watermark = F.timestamp_micros(F.unix_micros("seen") - F.col("watermark_seconds").cast("bigint") * 1_000_000)
+    marks = marks.select("job_id", "batch_id", "committed_at", watermark.alias("watermark"))
+    late = F.col("window_end") <= F.col("watermark")
+    return marks.join(counted, on=["job_id", "batch_id"], how="left").groupBy(
+        "job_id", "batch_id", "committed_at", "watermark").agg(
+        F.coalesce(F.sum("messages"), F.lit(0)).alias("messages"),
+        F.coalesce(F.sum(F.col("messages") - F.col("valid")), F.lit(0)).alias("invalid"),
+        F.coalesce(F.sum(F.when(late, F.col("valid"))), F.lit(0)).alias("dropped"))

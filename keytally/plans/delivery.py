@@ -136,3 +136,22 @@ def trigger_messages_job(spark: SparkSession, base_dir: str) -> DataFrame:
     read = trig.committed_records(rec.valid_records(messages, dedupe=False), messages, commits, jobs)
     return publish_summaries(trig.batch_summaries(read, commits, jobs), f"{out}/messages", ["job_id", "batch_id"]).select(
         "job_id", "output_topic", "batch_id", "window_end", "key", "count", "mean", "ts", "vals")
+
+
+def batch_metrics_ledger(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One row of metrics per window-mode job and committed batch, from a stored ledger."""
+    jobs = _jobs_in_mode(spark, base_dir, "window").filter(F.col("watermark_seconds").isNotNull())
+    commits, messages = _table(spark, base_dir, "consumer_commits"), read_messages(spark, base_dir)
+    read = trig.committed_records(rec.decode_records(messages), messages, commits, jobs)
+    return extend_ledger(trig.batch_metrics(read, commits, jobs), f"{work_dir(spark, 'ledger')}/batches")
+
+
+def extend_ledger(metrics: DataFrame, path: str) -> DataFrame:
+    """Append to the ledger the batches that it lacks, and return it whole.  A run that was
+    repeated, or goes on after a restart, adds no batch twice."""
+    spark = metrics.sparkSession
+    columns = ["job_id", "batch_id", "committed_at", "messages", "invalid", "dropped", "watermark"]
+    metrics.select(*columns).limit(0).write.mode("append").parquet(path)
+    known = spark.read.parquet(path).select("job_id", "batch_id")
+    metrics.select(*columns).join(known, on=["job_id", "batch_id"], how="left_anti").write.mode("append").parquet(path)
+    return spark.read.parquet(path)

@@ -56,12 +56,14 @@ WINDOW_TOPIC = "meter.readings"
 def stream_window_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Window mode: 120-second summaries of meter.readings emitted once each
     window closes under a 600-second watermark."""
-    out = work_dir(spark, "stream-window-summary")
+    out, dropped = work_dir(spark, "stream-window-summary"), jobs.DroppedRows()
+    spark.streams.addListener(dropped)
     query = jobs.start_window_summary(record_stream(spark, base_dir, [WINDOW_TOPIC]),
                                       f"{out}/summaries", f"{out}/checkpoint",
                                       120, 600, available_now=True)
     jobs.run_to_end(query)
-    log.info("%d records dropped behind the watermark", jobs.rows_dropped_by_watermark(query))
+    log.info("%d records dropped behind the watermark", dropped.total(query))
+    spark.streams.removeListener(dropped)
     return spark.read.parquet(f"{out}/summaries").select(
         "window_end", "key", "count", "sum", "mean", "ts", "vals")
 

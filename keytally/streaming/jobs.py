@@ -9,13 +9,15 @@ them exactly once too without deleting anything.
 
 from __future__ import annotations
 
+from collections import Counter, defaultdict
 from collections.abc import Callable
 from datetime import datetime, timezone
+from threading import Event
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
 
 from keytally.functions.windows import floor_time
 from keytally.operators import records as rec
@@ -83,10 +85,35 @@ def run_batches(query: StreamingQuery, batches: int, poll_seconds: float = 0.2)
     return query
 
 
-def rows_dropped_by_watermark(query: StreamingQuery) -> int:
-    """Rows the query's stateful operators dropped as too late, over its recent progress."""
-    return sum(op.get("numRowsDroppedByWatermark", 0)
-               for p in query.recentProgress for op in p.get("stateOperators", []))
+class DroppedRows(StreamingQueryListener):
+    """Counts the rows that stateful operators drop as too late, over a query's whole life.
+
+    A query itself keeps only its last progress reports.  Add this to ``spark.streams`` before
+    the query starts, and remove it in the end.
+    """
+
+    def __init__(self) -> None:
+        self._rows: Counter[str] = Counter()
+        self._ended: dict[str, Event] = defaultdict(Event)
+
+    def total(self, query: StreamingQuery, wait_seconds: float = 60) -> int:
+        """The rows dropped so far; of a query that has ended, all of them."""
+        if not query.isActive:
+            self._ended[str(query.runId)].wait(wait_seconds)  # reports arrive a little later
+        return self._rows[str(query.runId)]
+
+    def onQueryStarted(self, event) -> None:
+        pass
+
+    def onQueryProgress(self, event) -> None:
+        self._rows[str(event.progress.runId)] += sum(
+            operator.numRowsDroppedByWatermark for operator in event.progress.stateOperators)
+
+    def onQueryIdle(self, event) -> None:
+        pass
+
+    def onQueryTerminated(self, event) -> None:
+        self._ended[str(event.runId)].set()
 
 
 def dedupe_stream(messages: DataFrame) -> DataFrame:

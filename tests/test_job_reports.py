@@ -161,6 +161,38 @@ def test_watermark_drops(spark, odd_dir):
                             for k, w in want.items()}
 
 
+def test_batch_ledger(spark, odd_dir, tmp_path):
+    rows = delivery.batch_metrics_ledger(spark, odd_dir).collect()
+    found = {(r.job_id, r.batch_id): r for r in rows}
+    committed, dropped = {}, defaultdict(int)
+    jobs = [j for j in brute.load_rows(odd_dir, "stream_jobs")
+            if j["enabled"] and j["mode"] == "window" and j["watermark_seconds"] is not None]
+    for job in jobs:
+        for c in brute.load_rows(odd_dir, "consumer_commits"):
+            if (c["group_id"], c["topic"]) == (job["app_name"], job["input_topic"]):
+                at = committed.setdefault((job["job_id"], c["batch_id"]), c["commit_ts"])
+                committed[(job["job_id"], c["batch_id"])] = min(at, c["commit_ts"])
+    assert {k: r.committed_at for k, r in found.items()} == {k: brute.naive(v) for k, v in committed.items()}
+    valid = defaultdict(list)
+    for job, batch, r in _read_by_jobs(odd_dir, "window"):
+        valid[(job["job_id"], batch)].append(brute.naive(r["arrival_ts"]))
+    seen = {}
+    for job in jobs:
+        for key in sorted(k for k in found if k[0] == job["job_id"]):
+            top = seen.get(job["job_id"])
+            mark = top and top - timedelta(seconds=job["watermark_seconds"])
+            assert found[key].watermark == mark and found[key].messages - found[key].invalid == len(valid[key])
+            seen[job["job_id"]] = max([*valid[key], *([top] if top else [])], default=None)
+    for r in delivery.watermark_drop_report(spark, odd_dir).collect():
+        dropped[r.job_id] += r.dropped
+    assert dropped == {job: sum(r.dropped for r in rows if r.job_id == job) for job in dropped}
+    # A ledger that holds some batches gets the others alone.
+    ledger = spark.createDataFrame(rows)
+    delivery.extend_ledger(ledger.filter("batch_id % 2 = 0"), f"{tmp_path}/ledger")
+    assert delivery.extend_ledger(ledger, f"{tmp_path}/ledger").exceptAll(ledger).count() == 0
+    assert spark.read.parquet(f"{tmp_path}/ledger").count() == len(rows) == len(found)
+
+
 def test_latest_record_per_key(spark, odd_dir):
     want = {}
     for r in brute.decoded(odd_dir):

@@ -128,12 +128,17 @@ def test_window_mode_sequence(spark):
     _write_files(spark, src, SEQUENCE)
     stream = spark.readStream.schema(MESSAGE_SCHEMA).option("maxFilesPerTrigger", 1) \
         .option("recursiveFileLookup", "true").parquet(src)
+    dropped, kept = jobs.DroppedRows(), "spark.sql.streaming.numRecentProgressUpdates"
+    spark.conf.set(kept, 1)  # the count must not depend on the reports that a query keeps
+    spark.streams.addListener(dropped)
     q = jobs.start_window_summary(rec.valid_records(stream, dedupe=False), f"{work}/out",
                                   f"{work}/cp", 120, 0, available_now=True)
     jobs.run_to_end(q)
+    spark.conf.unset(kept)
     rows = spark.read.parquet(f"{work}/out").orderBy("window_end").collect()
     assert [(r.window_end.strftime("%H:%M"), r.vals) for r in rows] == [("09:44", [7, 3]), ("09:48", [5])]
-    assert jobs.rows_dropped_by_watermark(q) == 1
+    assert dropped.total(q) == 1
+    spark.streams.removeListener(dropped)
 
 
 def test_summary_job_restart_repeats_nothing(spark):
