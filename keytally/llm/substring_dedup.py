@@ -69,13 +69,14 @@ def _fold_runs(names: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.nd
 
 
 def _packed(start: np.ndarray, last: np.ndarray) -> np.ndarray:
-    """Window starts from ``start`` to ``last`` as one number."""
-    return start << 24 | (last - start)
+    """Window starts from ``start`` to ``last`` as one number; both are below 2^31, as texts are
+    shorter than that."""
+    return start << 32 | (last - start)
 
 
 def _unpacked(places: pa.ListScalar) -> tuple[np.ndarray, np.ndarray]:
     values = places.values.to_numpy()
-    return values >> 24, (values >> 24) + (values & 0xFFFFFF)
+    return values >> 32, (values >> 32) + (values & 0xFFFFFFFF)
 
 
 def _passages(texts: DataFrame, window: int) -> DataFrame:

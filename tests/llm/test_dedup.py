@@ -5,6 +5,7 @@ import random
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 
@@ -162,3 +163,9 @@ def test_unrelated_texts_stay_whatever_their_ids(spark):
     docs = spark.createDataFrame(rows + copies, "doc_id long, text string").repartition(3)
     kept = [(r["doc_id"], r["text"].strip()) for r in simhash.keep_one_of_each_group(docs).collect()]
     assert sorted(kept, key=str) == sorted(rows, key=str)
+
+
+def test_runs_of_any_length_are_kept():
+    start, last = np.array([0, 5, 2**31 - 2]), np.array([17_000_000, 2**31 - 2, 2**31 - 2])
+    packed = pa.scalar(substring_dedup._packed(start, last).tolist(), pa.list_(pa.int64()))
+    assert [part.tolist() for part in substring_dedup._unpacked(packed)] == [start.tolist(), last.tolist()]
