@@ -9,6 +9,7 @@ is not acknowledged.  Kafka needs the ``spark-sql-kafka-0-10`` package.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -95,28 +96,29 @@ def write_batch(df: DataFrame, path: str, batch_id: int, partition_by=None) -> s
     return target
 
 
-def committed_batches(spark, path: str, before: int | None = None,
-                      after: int | None = None) -> dict[int, str]:
-    """The folder of one finished attempt per batch id under ``path``."""
-    fs, hpath = _fs(spark, f"{path.rstrip('/')}/batch_id=*/attempt=*/_SUCCESS")
-    statuses = fs.globStatus(hpath) or []
+def committed_batches(spark, path: str, before: int | None = None, after: int | None = None,
+                      only: Iterable[int] | None = None) -> dict[int, str]:
+    """The folder of one finished attempt per batch id under ``path``.
+
+    ``only`` looks up those batches alone, without listing the others.
+    """
     chosen: dict[int, str] = {}
-    for status in statuses:
-        folder = status.getPath().getParent()
-        batch = int(folder.getParent().getName().split("=", 1)[1])
-        if (before is not None and batch >= before) or (after is not None and batch <= after):
-            continue
-        name = folder.toString()
-        if batch not in chosen or name < chosen[batch]:
-            chosen[batch] = name
+    for name in ["*"] if only is None else [str(int(b)) for b in only]:
+        fs, hpath = _fs(spark, f"{path.rstrip('/')}/batch_id={name}/attempt=*/_SUCCESS")
+        for status in fs.globStatus(hpath) or []:
+            folder = status.getPath().getParent()
+            batch = int(folder.getParent().getName().split("=", 1)[1])
+            if (before is not None and batch >= before) or (after is not None and batch <= after):
+                continue
+            chosen[batch] = min(folder.toString(), chosen.get(batch, folder.toString()))
     return chosen
 
 
-def read_batches(spark, path: str, before: int | None = None,
-                 after: int | None = None) -> DataFrame | None:
+def read_batches(spark, path: str, before: int | None = None, after: int | None = None,
+                 only: Iterable[int] | None = None) -> DataFrame | None:
     """Everything written by ``write_batch`` under ``path``, one attempt per
     batch, with a ``batch_id`` column; None when nothing is there yet."""
-    chosen = committed_batches(spark, path, before, after)
+    chosen = committed_batches(spark, path, before, after, only)
     if not chosen:
         return None
     return (spark.read.option("basePath", path.rstrip("/")).parquet(*chosen.values())

@@ -1,32 +1,44 @@
 """A window summary table kept current by merging micro-batches.
 
-Each batch writes its per-window item lists as a delta under
-``deltas/batch_id=<n>/attempt=<id>/window_day=<d>``; the table is the merge
-of all deltas.  Items carry their message position, so merging drops an item
-seen twice, and a replayed batch counts once (one finished attempt per batch
-is read): both make a replay a no-op.  Readers that need only some windows
-prune by ``window_day``.  ``compact`` folds
-everything up to a batch into a snapshot; readers then take the newest
-finished snapshot plus the deltas after it.  Nothing is ever deleted.
+Each batch writes its per-window item lists as Parquet, partitioned by ``window_day``, and
+the table is the merge of what the batches wrote.  Every tenth batch also writes what the
+nine before it hold, every hundredth what the 99 before it hold, and so on.  So a trigger
+looks up and reads at most nine folders for each digit of its batch number, however long
+the job has run, and an item is written once more for each digit.
+
+Items carry their message position, so merging drops an item seen twice, and a replayed
+batch counts once (one finished attempt per batch is read).  Nothing is ever deleted.
 """
 
 from __future__ import annotations
 
-import json
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from keytally.operators import summaries as summ
-from keytally.sinks.messages import is_committed, read_batches, write_batch
+from keytally.sinks.messages import committed_batches, read_batches, write_batch
 
 GROUP = ["topic", "window_end", "key"]
+ITEMS = "items array<struct<partition: int, offset: bigint, ts: string, val: bigint>>"
 
-ITEM_TYPE = T.ArrayType(T.StructType([
-    T.StructField("partition", T.IntegerType()), T.StructField("offset", T.LongType()),
-    T.StructField("ts", T.StringType()), T.StructField("val", T.LongType())]))
+
+def batches_held(batch_id: int) -> int:
+    """How many batches, itself the last, the folder of a batch holds."""
+    held = 1
+    while (batch_id + 1) % (10 * held) == 0:
+        held *= 10
+    return held
+
+
+def folders_of(first: int, end: int) -> list[int]:
+    """The batches whose folders together hold the batches from ``first`` to before ``end``."""
+    found = []
+    while end > first:
+        found.append(end - 1)
+        end -= batches_held(end - 1)
+    return found
 
 
 class SummaryStore:
@@ -35,72 +47,37 @@ class SummaryStore:
         self.path = path.rstrip("/")
         self.group = list(group)
 
-    @property
-    def deltas(self) -> str:
-        return f"{self.path}/deltas"
-
     def add(self, items: DataFrame, batch_id: int) -> None:
-        """Record one batch's item lists (columns: group, ``items``)."""
+        """Record one batch's item lists (columns: group, ``items``).
+
+        Batches are numbered from 0 without gaps, as a query with a checkpoint of its own does.
+        """
+        earlier = self._rows(folders_of(batch_id + 1 - batches_held(batch_id), batch_id))
+        if earlier is not None:
+            items = summ.merge_items(items.unionByName(earlier.select(*items.columns)), self.group)
         write_batch(items.withColumn("window_day", F.to_date("window_end")),
-                    self.deltas, batch_id, partition_by=["window_day"])
-
-    def _fs(self, path: str):
-        jvm = self.spark.sparkContext._jvm
-        hpath = jvm.org.apache.hadoop.fs.Path(path)
-        return hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), hpath
-
-    def _snapshot(self) -> dict | None:
-        """The newest snapshot whose manifest reads and whose data finished."""
-        fs, pattern = self._fs(f"{self.path}/snapshot-*.json")
-        best = None
-        for status in fs.globStatus(pattern) or []:
-            stream = fs.open(status.getPath())
-            try:
-                raw = bytes(self.spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toByteArray(stream))
-            finally:
-                stream.close()
-            try:
-                manifest = json.loads(raw.decode("utf-8"))
-            except ValueError:
-                continue
-            if is_committed(self.spark, manifest["path"]) and (
-                    best is None or manifest["through_batch"] > best["through_batch"]):
-                best = manifest
-        return best
-
-    def _empty(self) -> DataFrame:
-        schema = T.StructType([T.StructField("topic", T.StringType()),
-                               T.StructField("window_end", T.TimestampType()),
-                               T.StructField("key", T.StringType()),
-                               T.StructField("items", ITEM_TYPE)])
-        return self.spark.createDataFrame([], schema).select(*self.group, "items")
-
-    def _rows(self, before_batch: int | None = None) -> DataFrame:
-        snap = self._snapshot()
-        after = snap["through_batch"] if snap else None
-        deltas = read_batches(self.spark, self.deltas, before=before_batch, after=after)
-        parts = []
-        if snap is not None:
-            parts.append(self.spark.read.parquet(snap["path"]))
-        if deltas is not None:
-            parts.append(deltas.drop("batch_id"))
-        if not parts:
-            return self._empty().withColumn("window_day", F.to_date("window_end"))
-        rows = parts[0]
-        for part in parts[1:]:
-            rows = rows.unionByName(part.select(*rows.columns))
-        return rows
+                    self.path, batch_id, partition_by=["window_day"])
+
+    def _rows(self, batches: list[int]) -> DataFrame | None:
+        missing = set(batches) - committed_batches(self.spark, self.path, only=batches).keys()
+        if missing:
+            raise ValueError(f"{self.path} lacks batches {sorted(missing)}: a summary table belongs to one checkpoint")
+        return read_batches(self.spark, self.path, only=batches)
 
     def items(self, only: DataFrame | None = None, before_batch: int | None = None,
               extra: DataFrame | None = None) -> DataFrame:
         """Merged item lists, optionally only for the groups in ``only``.
 
-        ``before_batch`` reads only deltas of earlier batches and ``extra``
-        adds item lists not read from the store (a batch's own, still in
-        memory), so a batch merges without reading back what it just wrote.
+        ``before_batch`` reads only earlier batches, and ``extra`` adds item lists not read
+        from the store (a batch's own, still in memory), so a batch merges without reading
+        back what it just wrote.
         """
-        rows = self._rows(before_batch)
-        if only is not None:
+        if before_batch is None:
+            before_batch = max(committed_batches(self.spark, self.path), default=-1) + 1
+        rows = self._rows(folders_of(0, before_batch))
+        if rows is None:
+            rows = self.spark.createDataFrame([], f"topic string, window_end timestamp, key string, {ITEMS}")
+        elif only is not None:
             # A batch spans few days; as literals they prune the folders that are read.
             days = [r[0] for r in only.select(F.to_date("window_end")).distinct().collect()]
             rows = rows.filter(F.col("window_day").isin(days))
@@ -115,25 +92,3 @@ class SummaryStore:
     def table(self) -> DataFrame:
         """The current summary table."""
         return summ.finish_items(self.items(), self.group)
-
-    def compact(self, through_batch: int) -> str:
-        """Write the merged items of every batch up to ``through_batch`` as a
-        snapshot, then its manifest; returns the snapshot folder.
-
-        Readers trust a manifest only once its snapshot has finished, so they
-        see the old or the new state.  Deltas stay where they are.
-        """
-        target = f"{self.path}/snapshot-{int(through_batch)}"
-        if not is_committed(self.spark, target):
-            merged = self.items(before_batch=int(through_batch) + 1)
-            merged.withColumn("window_day", F.to_date("window_end")).write \
-                .mode("errorifexists").partitionBy("window_day").parquet(target)
-        fs, manifest = self._fs(f"{self.path}/snapshot-{int(through_batch)}.json")
-        if not fs.exists(manifest):
-            out = fs.create(manifest, False)
-            try:
-                out.write(bytearray(json.dumps({"path": target,
-                                                "through_batch": int(through_batch)}), "utf-8"))
-            finally:
-                out.close()
-        return target

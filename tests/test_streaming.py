@@ -11,7 +11,7 @@ from keytally.plans import generate, records, streams, summaries
 from keytally.schemas import MESSAGE_SCHEMA
 from keytally.sinks.messages import read_batches
 from keytally.streaming import jobs
-from keytally.streaming.store import SummaryStore
+from keytally.streaming.store import SummaryStore, batches_held, folders_of
 
 
 def _same(a, b):
@@ -203,20 +203,34 @@ def test_output_topic_must_be_named(spark, mode):
         jobs.run_pipeline(spark.readStream.format("rate").load(), "unused", "unused", mode=mode, kafka_options=options)
 
 
-def test_store_reads_the_same_after_compaction(spark):
-    work = tempfile.mkdtemp(prefix="store-")
-    store = SummaryStore(spark, f"{work}/table")
+def test_few_folders_hold_all_batches():
+    for end in [*range(1, 1200), 99_999, 100_000, 1_234_567]:
+        found = folders_of(0, end)
+        assert sum(map(batches_held, found)) == end and len(found) <= 9 * len(str(end))
+        assert all(later - batches_held(later) == earlier for later, earlier in zip(found, found[1:]))
+
+
+def test_long_job_reads_few_batches_and_loses_none(spark, monkeypatch):
+    """Batches of one record each, all of one window, with a copy of the record before."""
     from keytally.operators import summaries as summ
-    base = [("t", 0, o, datetime(2024, 1, 1, 0, 0, o, tzinfo=timezone.utc), "k", "x", o) for o in range(6)]
-    df = spark.createDataFrame(base, "topic string, partition int, offset bigint, arrival_ts timestamp, "
-                                     "key string, ts string, val bigint")
-    store.add(summ.item_lists(df.filter("offset < 3"), 120), 0)
-    store.add(summ.item_lists(df.filter("offset >= 2"), 120), 1)
-    before = store.table().collect()
-    store.compact(1)
-    store.add(summ.item_lists(df.filter("offset = 5"), 120), 2)
-    after = store.table().collect()
-    assert before == after and after[0].vals == [0, 1, 2, 3, 4, 5]
+    from keytally.streaming import store as module
+    store = SummaryStore(spark, tempfile.mkdtemp(prefix="store-"))
+    looked_up = []
+    listing = module.committed_batches
+    monkeypatch.setattr(module, "committed_batches",
+                        lambda s, path, only=None: looked_up.append(only) or listing(s, path, only=only))
+    for batch in range(23):
+        rows = [("t", 0, o, datetime(2024, 1, 1, 0, 0, o, tzinfo=timezone.utc), "k", "x", o)
+                for o in (batch, max(batch - 1, 0))]
+        items = summ.item_lists(spark.createDataFrame(rows, "topic string, partition int, offset bigint, "
+                                "arrival_ts timestamp, key string, ts string, val bigint").coalesce(1), 120)
+        store.add(items, batch)
+        touched = store.items(only=items.select(*store.group), before_batch=batch, extra=items).collect()
+        assert [[i.val for i in r["items"]] for r in touched] == [list(range(batch + 1))]
+    assert all(only is not None and len(only) <= 11 for only in looked_up)
+    assert store.table().first().vals == list(range(23))
+    with pytest.raises(ValueError, match="lacks batches"):
+        store.items(before_batch=30)
 
 
 def test_generated_stream_equals_table_rounds(spark, odd_dir):
