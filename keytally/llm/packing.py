@@ -5,8 +5,8 @@ what remains of each is packed: the longest remaining piece opens a sequence, an
 other remaining lengths the multiset is chosen whose sum comes closest to the room left.
 A bitset holds the sums that can be reached, one bit each, and going back through its
 steps gives the lengths.  The choice is used again while enough pieces of these lengths
-are left.  A sequence that can't be filled waits for more pieces; at the end of a task's
-documents, a piece is cut to fill it.
+are left.  A piece whose sequence can't be filled waits for more pieces; once half a pool
+waits, and at the end of a task's documents, another piece is cut to fill its sequence.
 
 Every task packs the documents it has read, so tokens are not shuffled, and at most one
 sequence for each task stays short.
@@ -96,14 +96,16 @@ class Pool:
         return piece
 
     def sequences(self, last: bool) -> Iterator[list[Piece]]:
-        """Filled sequences; if ``last``, until no piece is left."""
+        """Filled sequences; if ``last``, until no piece is left, else until at most
+        half a pool (and the pieces that can't fill a sequence together) waits."""
         waiting: list[Piece] = []
         while self.size:
             longest = max(self.pieces)
             counts = {n: len(p) - (n == longest) for n, p in self.pieces.items()}
             lengths = [longest, *closest_fill({n: c for n, c in counts.items() if c}, self.capacity - longest)]
             slack = self.capacity - sum(lengths)
-            if slack > self.max_slack and not last:
+            cut = last or len(waiting) >= POOL_PIECES // 2 and self.size > len(lengths)
+            if slack > self.max_slack and not cut:
                 waiting.append(self._take(longest))
                 continue
             need = {n: lengths.count(n) for n in lengths}
