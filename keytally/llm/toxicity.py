@@ -5,10 +5,14 @@ they quote them.  It is a trie, and a word is looked up by walking the trie toge
 automaton of the word: a branch is left as soon as no continuation can be within the
 allowed edits.  So "idi0t" or "idioots" find "idiot" without comparing all terms.
 
+Labels may be wrong in part.  A stem is telling if toxic documents use it more than chance
+explains and far more often than others do; a stem that they use more often, but not by
+far, is a hint, which counts for less and has to be spelled exactly.
+
 A term that is quoted or reported says little about the text itself.  The words around
 each finding are therefore weighed: quotation marks and verbs of saying against words
-that address somebody.  A logistic model of the counts of direct and quoted, exact and
-misspelled findings gives the score.
+that address somebody.  A logistic model of the counts of direct and quoted findings,
+exact, misspelled and hints, gives the score.
 
 Lexicon and model are learned from at most ``TRAIN_ROWS`` labelled documents, chosen by
 a hash of their id; everything else covers all rows.
@@ -39,8 +43,12 @@ STEM_LETTERS = range(4, 9)
 #: Stems of at least this many letters may be misspelled by one edit.
 EDIT_LETTERS = 5
 MOST_TERMS = 2000
-#: A stem needs this many toxic documents, and this many for each other one.
-LEAST_DOCS, TOXIC_PER_CLEAN = 3, 20
+#: A stem needs this many toxic documents.
+LEAST_DOCS = 3
+#: The toxic share of the documents that use a stem unquoted, for telling stems and for hints.
+TELLING_SHARE, HINT_SHARE = 0.8, 0.5
+#: A longer stem replaces one that it begins with if this share of the toxic documents has it.
+SAME_USE = 0.95
 #: Words on each side of a finding that tell quotation from abuse.
 CONTEXT = 8
 QUOTE_MARKS = frozenset("\"“”„«»>")
@@ -49,7 +57,7 @@ QUOTING = frozenset("said says wrote writes called quote quoted reported sagte s
 ADDRESSING = frozenset("you your you're yourself du dich dir dein deine ihr euch tu toi ton vous votre "
                        "tú ti usted ustedes eres".split())
 _TABLE_WORDS = 400_000
-EXACT, MISSPELLED = 1, 2
+EXACT, MISSPELLED, HINT = 1, 2, 3
 
 
 def _begins(node: dict, word: str) -> bool:
@@ -66,7 +74,8 @@ def _begins(node: dict, word: str) -> bool:
 class Lexicon:
     """A trie of stems, searched with Levenshtein automata."""
 
-    def __init__(self, stems: Iterable[str]) -> None:
+    def __init__(self, stems: Iterable[str], hints: Iterable[str] = ()) -> None:
+        self.hints = frozenset(hints)
         self.root: dict = {}
         self.tails: dict = {}  # terms that may be misspelled, without their first letter
         self.longest = 0
@@ -83,7 +92,13 @@ class Lexicon:
                 node[""] = True
 
     def find(self, word: str) -> int:
-        """EXACT if the word begins with a stem, MISSPELLED if with one edit, else 0.
+        """EXACT if the word begins with a stem, MISSPELLED if with one edit, HINT if it begins
+        with a hint, else 0.
+        """
+        return self._stem(word) or (HINT if any(word[:n] in self.hints for n in STEM_LETTERS) else 0)
+
+    def _stem(self, word: str) -> int:
+        """What ``find`` says about stems.
 
         The automaton's states are bits: bit j says that the letters walked so far match
         the first j of the word, without an edit or with one.  After an edit of the
@@ -162,18 +177,19 @@ def unquoted_words(text: str) -> set[str]:
 
 
 def count_findings(text: str, found: dict[str, int]) -> list[float]:
-    """Direct exact, direct misspelled, quoted exact and quoted misspelled findings."""
-    words, counts = text.lower().split(), [0, 0, 0, 0]
+    """Direct exact, misspelled and hinted findings, then the quoted ones."""
+    words, counts = text.lower().split(), [0] * 6
     kinds = list(map(found.__getitem__, words))
     if any(kinds):
         for at, kind in enumerate(kinds):
             if kind:
-                counts[kind - 1 + 2 * is_quoted(words, at)] += 1
+                counts[kind - 1 + 3 * is_quoted(words, at)] += 1
     return [math.log1p(n) for n in counts]
 
 
 class Model(NamedTuple):
     stems: list[str]
+    hints: list[str]
     weights: np.ndarray  # of the findings, then the constant
 
     def scores(self, findings: np.ndarray) -> np.ndarray:
@@ -181,13 +197,19 @@ class Model(NamedTuple):
 
 
 def fit_weights(findings: np.ndarray, toxic: np.ndarray, ridge: float = 0.05) -> np.ndarray:
-    """Logistic regression by Newton's method."""
+    """Logistic regression by Newton's method.
+
+    As far as the labels don't tell otherwise, a misspelled finding says as much as an exact one.
+    """
     x = np.column_stack([findings, np.ones(len(findings))])
+    exact, misspelled = [0, 3], [1, 4]
+    x[:, exact] += x[:, misspelled]
     weights = np.zeros(x.shape[1])
     for _ in range(30):
         p = 1 / (1 + np.exp(-np.clip(x @ weights, -30, 30)))
         slope = x.T @ (toxic - p) - ridge * weights
         weights += np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + ridge * np.eye(len(weights)), slope)
+    weights[misspelled] += weights[exact]
     return weights
 
 
@@ -209,31 +231,47 @@ def _stem_counts(sample: DataFrame) -> DataFrame:
             .groupBy("stem").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")))
 
 
-def learn_stems(sample: DataFrame, toxic_share: float) -> list[str]:
-    """Stems of toxic documents, without those that chance would explain.
+def chance_log(toxic: int, n: int, share: float) -> float:
+    """Bound on the log probability that ``toxic`` or more of n documents are toxic by chance."""
+    found = toxic / n
+    if found <= share:
+        return 0.0
+    other = (1 - found) * math.log((1 - found) / (1 - share)) if found < 1 else 0.0
+    return -n * (found * math.log(found / share) + other)
 
-    A stem used by n documents is toxic in all of them by chance with probability
-    share**n, and as many stems have that chance as are used so often.
+
+def learn_stems(sample: DataFrame, toxic_share: float) -> tuple[list[str], list[str]]:
+    """Telling stems and hints, without those that chance would explain.
+
+    Chance is weighed against the number of stems that are used at least as often.  Of
+    stems that begin alike, the shortest that qualifies stands for all, in the longest form
+    that nearly all its documents use: long stems can be found when misspelled.
     """
-    counts = _stem_counts(sample).filter(F.col("clean") + F.col("toxic") >= LEAST_DOCS).persist()
-    used = Counter({r["n"]: r["stems"] for r in counts.groupBy((F.col("clean") + F.col("toxic")).alias("n"))
+    n = F.col("clean") + F.col("toxic")
+    counts = _stem_counts(sample).withColumn("n", n).filter(F.col("n") >= LEAST_DOCS).persist()
+    used = Counter({r["n"]: r["stems"] for r in counts.groupBy("n")
                     .agg(F.count(F.lit(1)).alias("stems")).collect()})  # at most a row per sampled document
-    telling = (counts.filter((F.col("toxic") >= LEAST_DOCS) & (F.col("toxic") >= TOXIC_PER_CLEAN * F.col("clean")))
-               .orderBy(F.desc("toxic"), F.length("stem"), "stem").limit(MOST_TERMS).collect())
+    rows = (counts.filter((F.col("toxic") >= LEAST_DOCS) & (F.col("toxic") >= HINT_SHARE * F.col("n")))
+            .orderBy(F.desc("toxic"), F.length("stem"), "stem").limit(MOST_TERMS).collect())
     counts.unpersist()
-    stems: set[str] = set()
-    for row in sorted(telling, key=lambda r: len(r["stem"])):
-        n, stem = row["clean"] + row["toxic"], row["stem"]
-        chances = sum(stems_used for docs, stems_used in used.items() if docs >= n)
-        if chances * toxic_share ** row["toxic"] < 1 and not any(stem[:i] in stems for i in STEM_LETTERS):
-            stems.add(stem)
-    return sorted(stems)
-
-
-def _findings(texts: DataFrame, stems: list[str], keep: str) -> DataFrame:
+    tries = {n: math.log(sum(stems for docs, stems in used.items() if docs >= n)) for n in {r["n"] for r in rows}}
+    begun: set[str] = set()
+    chosen: tuple[set[str], set[str]] = set(), set()
+    for stems, share in zip(chosen, (TELLING_SHARE, HINT_SHARE)):
+        for row in sorted(rows, key=lambda r: len(r["stem"])):
+            stem = row["stem"]
+            if (row["toxic"] >= share * row["n"] and tries[row["n"]] + chance_log(row["toxic"], row["n"], toxic_share) < 0
+                    and not any(stem[:i] in begun for i in STEM_LETTERS)):
+                begun.add(stem)
+                stems.add(max((r["stem"] for r in rows if r["stem"].startswith(stem)
+                               and r["toxic"] >= SAME_USE * row["toxic"]), key=len))
+    return sorted(chosen[0]), sorted(chosen[1])
+
+
+def _findings(texts: DataFrame, stems: list[str], hints: list[str], keep: str) -> DataFrame:
     """``texts`` with the findings of each text in place of it; ``keep`` types the rest."""
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found = _Found(Lexicon(stems))
+        found = _Found(Lexicon(stems, hints))
         for batch in batches:
             counts = [count_findings(text, found) for _, part in in_slices(x.as_py() for x in batch["text"])
                       for text in part]
@@ -251,13 +289,14 @@ def train(docs: DataFrame, ratings: DataFrame, rows: int = TRAIN_ROWS) -> Model:
     sample = (docs.select("doc_id", text_or_empty().alias("text")).join(F.broadcast(rated), "doc_id")
               .select("toxic", "text"))
     size, toxic = rated.agg(F.count("toxic"), F.sum("toxic")).first()
+    nothing = Model([], [], np.array([0.0] * 6 + [-5.0]))
     if not toxic:
-        return Model([], np.array([0.0, 0.0, 0.0, 0.0, -5.0]))
-    stems = learn_stems(sample, toxic / size)
-    found = _findings(sample, stems, "toxic int").limit(2 * rows).toArrow()
+        return nothing
+    stems, hints = learn_stems(sample, toxic / size)
+    found = _findings(sample, stems, hints, "toxic int").limit(2 * rows).toArrow()
     if not found.num_rows:
-        return Model([], np.array([0.0, 0.0, 0.0, 0.0, -5.0]))
-    return Model(stems, fit_weights(np.array(found["findings"].to_pylist()), found["toxic"].to_numpy()))
+        return nothing
+    return Model(stems, hints, fit_weights(np.array(found["findings"].to_pylist()), found["toxic"].to_numpy()))
 
 
 def score_documents(docs: DataFrame, model: Model) -> DataFrame:
@@ -265,7 +304,7 @@ def score_documents(docs: DataFrame, model: Model) -> DataFrame:
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_or_empty().alias("text"))
     findings = [F.get("findings", F.lit(i)) * F.lit(float(w)) for i, w in enumerate(model.weights[:-1])]
     score = 1 / (1 + F.exp(-(sum(findings[1:], findings[0]) + F.lit(float(model.weights[-1])))))
-    return (_findings(texts, model.stems, "doc_id long").select("doc_id", score.alias("score"))
+    return (_findings(texts, model.stems, model.hints, "doc_id long").select("doc_id", score.alias("score"))
             .withColumn("predicted", (F.col("score") >= 0.5).cast("int")))
 
 
