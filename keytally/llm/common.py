@@ -40,7 +40,8 @@ def keep_rows(docs: DataFrame, staying: DataFrame) -> DataFrame:
 
     Texts are shuffled by doc_id, so a group of copies is spread over all tasks.
     """
-    keys = ["__doc_id", "__text_hash"]
+    unused = "_" * max(map(len, docs.columns))  # longer with a name behind it than any column
+    keys = [f"{unused}doc_id", f"{unused}text_hash"]
     named = F.coalesce("doc_id", F.lit(-1))
     rows = docs.withColumns({keys[0]: named, keys[1]: F.xxhash64(text_or_empty())})
     return (rows.join(staying.select(named.alias(keys[0]), F.col("text_hash").alias(keys[1])), keys, "left_semi")

@@ -59,6 +59,13 @@ def test_stages_keep_columns(stage, spark, odd_docs, no_docs):
     assert stage(spark, no_docs, "").collect() == []
 
 
+@pytest.mark.parametrize("stage", [stage for _, stage in corpus_pipeline.STAGES[1:3]])
+def test_stages_keep_values_of_columns_with_internal_looking_names(stage, spark):
+    docs = spark.createDataFrame([(1, "a text", "mine", "too")],
+                                 "doc_id long, text string, __doc_id string, __text_hash string")
+    assert [tuple(r) for r in stage(spark, docs, "").collect()] == [(1, "a text", "mine", "too")]
+
+
 def test_quality_stage_and_run(spark, odd_docs, tokenizers_dir):
     folder = work_dir(spark, "tables")
     odd_docs.write.parquet(f"{folder}/documents.parquet")
