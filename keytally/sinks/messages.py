@@ -11,23 +11,39 @@ from __future__ import annotations
 import uuid
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from keytally.sources.kafka import normalise_brokers
+from keytally.sources.kafka import TOKEN_HEADER, normalise_brokers
 
 
 def as_messages(df: DataFrame, key: str = "key", value: str = "value",
-                topic: str | None = None) -> DataFrame:
-    """Key and value as UTF-8 bytes (a null key stays null), plus the topic."""
+                topic: str | None = None, token: Column | None = None) -> DataFrame:
+    """Key and value as UTF-8 bytes (a null key stays null), plus the topic.
+
+    ``token`` (see ``send_token``) travels in a header, by which readers know a repeated send.
+    """
     cols = [F.col(key).cast("binary").alias("key"), F.col(value).cast("binary").alias("value")]
     if topic is not None:
         cols = [F.lit(topic).alias("topic")] + cols
     elif "topic" in df.columns:
         cols = [F.col("topic")] + cols
+    if token is not None:
+        cols.append(F.array(F.struct(F.lit(TOKEN_HEADER).alias("key"), token.cast("binary").alias("value")))
+                    .alias("headers"))
     return df.select(*cols)
 
 
+def send_token(job: str, batch_id: int, *identity: str) -> Column:
+    """A text that a message keeps when its batch is sent again, and shares with no other message.
+
+    ``job`` names the sending job for good, as its checkpoint's path does; the ``identity``
+    columns tell the messages of a batch apart.
+    """
+    named = F.struct(F.lit(job).alias("job"), F.lit(int(batch_id)).alias("batch"), *identity)
+    return F.sha2(F.to_json(named, {"ignoreNullFields": "false"}), 256)
+
+
 def kafka_sink_options(brokers: str | list[str], topic: str | None = None,
                        extra: dict[str, str] | None = None) -> dict[str, str]:
     """Options for ``format("kafka")`` writes: every replica acknowledges,

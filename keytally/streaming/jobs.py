@@ -23,8 +23,8 @@ from keytally.functions.windows import floor_time
 from keytally.operators import records as rec
 from keytally.operators import summaries as summ
 from keytally.schemas import POSITION
-from keytally.sinks.messages import (as_messages, committed_batches, read_batches, require_topic, write_batch,
-                                     write_messages)
+from keytally.sinks.messages import (as_messages, committed_batches, read_batches, require_topic, send_token,
+                                     write_batch, write_messages)
 from keytally.streaming.store import SummaryStore
 
 
@@ -259,7 +259,8 @@ def start_summary_job(messages: DataFrame, output: str, quarantine: str, store:
     however late its records came.  ``output`` holds every window.  With
     ``kafka_options`` (see ``keytally.sinks.messages.kafka_sink_options``) the
     messages also go to the output topic; a send that is not acknowledged fails
-    the batch, which is then retried (at least once).  ``max_message_bytes`` is
+    the batch, which is then retried (at least once; ``drop_repeated_sends`` in
+    ``keytally.sources.kafka`` spares readers the repeats).  ``max_message_bytes`` is
     the topic's limit: larger summaries are not sent, and are listed in
     ``<output>_oversized``.  The quarantine keeps the messages' own bytes.
 
@@ -288,7 +289,8 @@ def start_summary_job(messages: DataFrame, output: str, quarantine: str, store:
                 write_batch(encoded.filter(size > max_message_bytes), output + "_oversized", batch_id)
             if kafka_options is not None:
                 sent = encoded.filter(size <= max_message_bytes) if max_message_bytes else encoded
-                write_messages(as_messages(sent), kafka_options=kafka_options)
+                token = send_token(checkpoint, batch_id, "source_topic", "window_end", "key")
+                write_messages(as_messages(sent, token=token), kafka_options=kafka_options)
             encoded.unpersist()
             items.unpersist()
         finally:
@@ -355,7 +357,8 @@ def start_trigger_mode(messages: DataFrame, output: str | None, checkpoint: str,
         if output is not None:
             write_batch(out, output, batch_id)
         if kafka_options is not None:
-            write_messages(as_messages(out), kafka_options=kafka_options)
+            token = send_token(checkpoint, batch_id, "topic", "key")
+            write_messages(as_messages(out, token=token), kafka_options=kafka_options)
         if handler is not None:
             handler(out, batch_id)
         if quarantine is not None:

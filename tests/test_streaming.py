@@ -196,6 +196,37 @@ def test_invalid_messages_fail_window_mode_or_are_set_aside(spark):
     assert [bytes(r.value) for r in spark.read.parquet(f"{work}/q").collect()] == [b"no record"]
 
 
+def test_batch_sent_again_after_a_failure_is_read_once(spark, monkeypatch):
+    """A folder stands in for the topic; the second send fails after all its messages arrived."""
+    from keytally.sources.kafka import drop_repeated_sends
+    work, sends = tempfile.mkdtemp(prefix="resend-"), []
+    _write_files(spark, f"{work}/in", SEQUENCE)
+
+    def send(messages, kafka_options):
+        sends.append(messages.count())
+        position = F.monotonically_increasing_id() + F.lit(len(sends) << 50)
+        (messages.select(F.lit("sums").alias("topic"), F.lit(0).alias("partition"), position.alias("offset"),
+                         F.lit(datetime(2024, 1, 1, tzinfo=timezone.utc)).alias("timestamp"), "key", "value", "headers")
+         .write.mode("append").parquet(f"{work}/topic"))
+        if len(sends) == 2:
+            raise RuntimeError("connection lost")
+
+    monkeypatch.setattr(jobs, "write_messages", send)
+    stream = spark.readStream.schema(MESSAGE_SCHEMA).option("maxFilesPerTrigger", 1) \
+        .option("recursiveFileLookup", "true").parquet(f"{work}/in")
+    jobs.run_with_retries(lambda: jobs.start_trigger_mode(stream, f"{work}/out", f"{work}/cp", 30, True,
+                                                          kafka_options={"topic": "sums"}), retries=1)
+    plain = spark.read.parquet(f"{work}/topic").limit(1).withColumn(
+        "headers", F.lit(None).cast("array<struct<key:string,value:binary>>"))
+    for offset in (1, 2):  # equal messages of a sender without tokens
+        plain.withColumn("offset", F.lit(offset).cast("bigint")).write.mode("append").parquet(f"{work}/topic")
+    topic = spark.readStream.schema(plain.schema).option("maxFilesPerTrigger", 1).parquet(f"{work}/topic")
+    jobs.run_to_end(jobs.start_file_sink(drop_repeated_sends(topic), f"{work}/read", f"{work}/cp2", available_now=True))
+    summaries_sent = read_batches(spark, f"{work}/out").count()
+    assert len(sends) == 5 and sum(sends) > summaries_sent
+    assert spark.read.parquet(f"{work}/read").count() == summaries_sent + 2
+
+
 @pytest.mark.parametrize("mode", ["trigger", "window", "upsert"])
 def test_output_topic_must_be_named(spark, mode):
     options = {"kafka.bootstrap.servers": "broker:9092"}
