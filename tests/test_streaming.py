@@ -374,6 +374,15 @@ def test_replay_restart_writes_each_message_once_in_order(spark):
         assert [o for _, _, o in written] == list(range(partition, 20, 2))
 
 
+def test_replay_takes_small_files_together(spark, tmp_path, monkeypatch):
+    rows = [(b"k", b"v", streams.REPLAY_TOPIC, 0, i, datetime(2024, 1, 1, tzinfo=timezone.utc), 1) for i in range(12)]
+    spark.createDataFrame(rows, MESSAGE_SCHEMA).repartition(12, "offset").write.option("maxRecordsPerFile", 1) \
+        .parquet(f"{tmp_path}/topic_messages.parquet")
+    monkeypatch.setattr(streams, "work_dir", lambda spark, name: f"{tmp_path}/{name}")
+    assert sorted(r.offset for r in streams.archive_replay_job(spark, str(tmp_path)).collect()) == list(range(12))
+    assert os.listdir(f"{tmp_path}/replay/checkpoint/commits").count("1") == 0  # one batch did it all
+
+
 def test_rounds_are_published_in_order_and_on_time(spark):
     keys = spark.createDataFrame([(f"key{i:02d}",) for i in range(40)], "key string")
     work = tempfile.mkdtemp(prefix="rounds-")
