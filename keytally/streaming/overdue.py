@@ -1,108 +1,70 @@
 """Watches a send log and its topic side by side for records that do not arrive in time.
 
-Sends and messages of equal key and value meet in one state, held by Spark's
-``transformWithState``.  When the topic's time passes a send's limit, a timer writes down
-whether a message answered it; state that can't match any more is dropped.  Rows read out of
-order are not lost: a message that turns up later, but was in time, adds a row that corrects
-the first, for up to ``disorder_seconds`` after the limit.
+Each micro-batch brings sends and messages together by content and looks for the first message
+at or after each send.  A send is reported as soon as a message has answered it, or once the
+topic's time has passed its limit.  Sends that are still open, and messages that can still
+answer one, are handed on to the next batch; all others are forgotten.  Rows read out of order
+are not lost: a message that turns up later, but was in time, adds a row that corrects the
+first, for up to ``disorder_seconds`` after the limit.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
 from keytally.functions.payload import content_digest
 from keytally.operators.common import bounded_broadcast
 from keytally.operators.delivery import RECORD
-from keytally.streaming.corrections import PROVIDER, ROCKSDB
-from keytally.streaming.jobs import start_file_sink
-
-SEND = "producer_id string, record_seq bigint, key string, attempt int, send_id bigint, at bigint"
-OUTCOME = f"topic string, {SEND}, arrived boolean"
-FIELDS = ["producer_id", "record_seq", "key", "attempt", "send_id", "at"]
-
-
-class SendWatch(StatefulProcessor):
-    """Sends and messages of one topic and content; times (``at``) are in microseconds."""
-
-    def __init__(self, limit_seconds: int, disorder_seconds: int):
-        self.limit, self.disorder = limit_seconds * 1_000_000, disorder_seconds * 1_000_000
+from keytally.sinks.messages import read_batches, write_batch
+from keytally.streaming.jobs import start_foreach_batch
 
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.handle = handle
-        self.sends = handle.getListState("sends", SEND)
-        self.messages = handle.getListState("messages", "at bigint")
+# ``nth`` is the attempt: folders of batches have a column of that name.
+FIELDS = ["producer_id", "record_seq", "key", "nth", "send_id", "at"]
 
-    def _passed(self, at: int) -> int:
-        """The first timer, in milliseconds, after the limit of what was sent at ``at``."""
-        return (at + self.limit) // 1000 + 1
 
-    def _outcome(self, key: tuple, send: tuple, messages: list[int]) -> Row:
-        arrived = any(send[-1] <= at <= send[-1] + self.limit for at in messages)
-        return Row(topic=key[0], **dict(zip(FIELDS, send)), arrived=arrived)
-
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[Row]:
-        sends, messages = [], []
-        for row in rows:
-            if row["producer_id"] is None:
-                messages.append(row["at"])
-            else:
-                sends.append(tuple(row[c] for c in FIELDS))
-        old_sends, old_messages = [tuple(s) for s in self.sends.get()], [m[0] for m in self.messages.get()]
-        if sends:
-            self.sends.appendList(sends)
-        if messages:
-            self.messages.appendList([(at,) for at in messages])
-        for at in {send[-1] for send in sends} | set(messages):
-            self.handle.registerTimer(self._passed(at))
-            self.handle.registerTimer(self._passed(at + self.disorder))
-        now = timerValues.getCurrentWatermarkInMs()
-        for send in old_sends + sends:  # those whose timer has run already
-            if self._passed(send[-1]) <= now:
-                found = self._outcome(key, send, old_messages + messages)
-                if send in sends or found.arrived:
-                    yield found
-
-    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[Row]:
-        timer = expiredTimerInfo.getExpiryTimeInMs()
-        sends, messages = [tuple(s) for s in self.sends.get()], [m[0] for m in self.messages.get()]
-        for send in sends:
-            if self._passed(send[-1]) == timer:
-                yield self._outcome(key, send, messages)
-        for state, kept, held in ((self.sends, [s for s in sends if self._passed(s[-1] + self.disorder) > timer], sends),
-                                  (self.messages, [(m,) for m in messages if self._passed(m + self.disorder) > timer], messages)):
-            if not kept:
-                state.clear()
-            elif len(kept) < len(held):
-                state.put(kept)
-
-    def close(self) -> None:
-        pass
+def with_arrival(rows: DataFrame, limit: int) -> DataFrame:
+    """Add ``arrived``: whether a message of the same topic and content came within ``limit``
+    microseconds.  Rows without a producer are messages; ``at`` is in microseconds."""
+    later = (Window.partitionBy("topic", "digest").orderBy(F.desc("at"))
+             .rangeBetween(Window.unboundedPreceding, Window.currentRow))
+    answer = F.min(F.when(F.col("producer_id").isNull(), F.col("at"))).over(later)
+    return rows.withColumn("arrived", F.coalesce(answer <= F.col("at") + limit, F.lit(False)))
 
 
 def start_send_watch(attempts: DataFrame, messages: DataFrame, output: str, checkpoint: str, limit_seconds: int = 600,
                      disorder_seconds: int = 0, interval_seconds: int | None = None,
                      available_now: bool = False) -> StreamingQuery:
-    """Write to ``output`` whether each send of the stream ``attempts`` arrived in time.
-
-    State is kept in RocksDB, which Spark needs for timers; the session is set to it.
+    """Write to ``output`` whether each send of the stream ``attempts`` arrived in time (read it
+    with ``keytally.sinks.messages.read_batches``).  What a batch hands on lies in ``<output>_open``.
     """
-    attempts.sparkSession.conf.set(PROVIDER, ROCKSDB)
+    limit, disorder = limit_seconds * 1_000_000, disorder_seconds * 1_000_000
     sent = attempts.select("topic", content_digest(F.col("key").cast("binary"), F.col("value")).alias("digest"),
-                           *[F.col(c) for c in FIELDS[:-1]], F.unix_micros("sent_at").alias("at"))
+                           *RECORD, "key", F.col("attempt").alias("nth"), "send_id", F.unix_micros("sent_at").alias("at"))
     seen = messages.select("topic", content_digest(F.col("key"), F.col("value")).alias("digest"),
-                           F.unix_micros("timestamp").alias("at"), F.col("timestamp").alias("clock"))
-    # Only messages move the time on.  The grouped rows carry an empty time: none is ever late.
-    delay = {"spark.watermarkDelayMs": 0}
-    outcomes = (sent.unionByName(seen, allowMissingColumns=True).withWatermark("clock", "0 seconds")
-                .select("topic", "digest", *FIELDS, F.lit(None).cast("timestamp").alias("event_time", metadata=delay))
-                .groupBy("topic", "digest")
-                .transformWithState(SendWatch(limit_seconds, disorder_seconds), OUTCOME, "Append", "EventTime"))
-    return start_file_sink(outcomes, output, checkpoint, interval_seconds, available_now)
+                           F.unix_micros("timestamp").alias("at"))
+
+    def watch(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.withColumn("reported", F.lit(False))
+        if batch_id:
+            held = read_batches(batch.sparkSession, f"{output}_open", only=[batch_id - 1])
+            rows = rows.unionByName(held.select(*rows.columns))
+        rows = with_arrival(rows, limit).persist()
+        try:
+            is_send = F.col("producer_id").isNotNull()
+            # Only messages move the time on.  The last one is always handed on, and so is the time.
+            now = F.lit(rows.filter(~is_send).agg(F.max("at")).first()[0]).cast("bigint")
+            passed = F.coalesce(F.col("at") + limit < now, F.lit(False))
+            write_batch(rows.filter(is_send & (F.col("arrived") | (passed & ~F.col("reported"))))
+                        .select("topic", *FIELDS, "arrived"), output, batch_id)
+            forgotten = F.coalesce(F.col("at") + limit + disorder < now, F.lit(False)) | (is_send & F.col("arrived"))
+            write_batch(rows.filter(~forgotten).withColumn("reported", passed).drop("arrived"), f"{output}_open", batch_id)
+        finally:
+            rows.unpersist()
+
+    return start_foreach_batch(sent.unionByName(seen, allowMissingColumns=True), watch, checkpoint, interval_seconds,
+                               available_now)
 
 
 def overdue_records(outcomes: DataFrame, messages: DataFrame, limit_seconds: int = 600) -> DataFrame:
@@ -110,7 +72,7 @@ def overdue_records(outcomes: DataFrame, messages: DataFrame, limit_seconds: int
     wrote.  Those whose limit lies past their topic's last message are still open."""
     sends = outcomes.groupBy("topic", *FIELDS).agg(F.max("arrived").alias("arrived"))
     first = sends.groupBy(*RECORD).agg(F.min_by(F.struct("topic", "key", "at", "arrived"),
-                                                F.struct("attempt", "send_id")).alias("s")).select(*RECORD, "s.*")
+                                                F.struct("nth", "send_id")).alias("s")).select(*RECORD, "s.*")
     ends = bounded_broadcast(messages.groupBy("topic").agg(F.max("timestamp").alias("last")))
     due = F.timestamp_micros(F.col("at") + limit_seconds * 1_000_000)
     return first.filter(~F.col("arrived")).join(ends, "topic").filter(due < F.col("last")).select(

@@ -13,6 +13,7 @@ from hypothesis import strategies as st
 from keytally.operators.parts import cut_points
 from keytally.plans import archive, streams, summaries
 from keytally.schemas import MESSAGE_SCHEMA
+from keytally.sinks.messages import read_batches
 from keytally.sources.archive import read_messages
 from keytally.sources.keyed_archive import read_key, write_by_key
 from tests import brute
@@ -197,6 +198,21 @@ def test_overdue_sends(spark, odd_dir):
     assert {(r.producer_id, r.record_seq): (r.topic, r.key, r.sent_at, r.due_at) for r in rows} == want
 
 
+def test_sends_are_forgotten_once_settled(spark, tmp_path):
+    # Made-up sends: one answered, one never, and one still open when the topic ends.
+    sends = [("p", i, 0, i, f"2026-02-02 {at}", "t", "k", f"v{i}".encode()) for i, at in enumerate(["00:00:00", "00:00:00", "01:00:00"])]
+    attempts = spark.createDataFrame(sends, "producer_id string, record_seq long, attempt int, send_id long, sent_at string, "
+                                            "topic string, key string, value binary")
+    attempts.withColumn("sent_at", attempts.sent_at.cast("timestamp")).write.parquet(f"{tmp_path}/send_attempts.parquet")
+    messages(spark, [(b"k", b"v0", "t", 0, 1, "2026-02-02 00:10:00", 0), (b"k", b"other", "t", 0, 2, "2026-02-02 01:05:00", 0)]) \
+        .write.parquet(f"{tmp_path}/topic_messages.parquet")
+    log = spark.readStream.schema(spark.read.parquet(f"{tmp_path}/send_attempts.parquet").schema).parquet(f"{tmp_path}/send_attempts.parquet")
+    found = streams.watch_sends(log, streams.message_stream(spark, str(tmp_path)), read_messages(spark, str(tmp_path)), f"{tmp_path}/job")
+    assert [r.record_seq for r in found.collect()] == [1]
+    held = read_batches(spark, f"{tmp_path}/job/outcomes_open").collect()
+    assert sorted((r.record_seq is None, r.record_seq) for r in held) == [(False, 2), (True, None)]
+
+
 def test_rolling_profiles(spark, odd_dir, valid):
     rows = archive.rolling_day_profile_job(spark, odd_dir).collect()
     hours = {(r["topic"], r["arrival_ts"].replace(minute=0, second=0, microsecond=0) + HOUR) for r in valid}
