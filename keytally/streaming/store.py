@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keytally.operators import summaries as summ
@@ -47,13 +47,16 @@ class SummaryStore:
         self.path = path.rstrip("/")
         self.group = list(group)
 
-    def add(self, items: DataFrame, batch_id: int) -> None:
+    def add(self, items: DataFrame, batch_id: int, expired: Column | None = None) -> None:
         """Record one batch's item lists (columns: group, ``items``).
 
         Batches are numbered from 0 without gaps, as a query with a checkpoint of its own does.
+        Windows of earlier batches that are ``expired`` are not taken over.
         """
         earlier = self._rows(folders_of(batch_id + 1 - batches_held(batch_id), batch_id))
         if earlier is not None:
+            if expired is not None:
+                earlier = earlier.filter(~expired)
             items = summ.merge_items(items.unionByName(earlier.select(*items.columns)), self.group)
         write_batch(items.withColumn("window_day", F.to_date("window_end")),
                     self.path, batch_id, partition_by=["window_day"])

@@ -83,6 +83,24 @@ def test_corrected_windows_do_not_depend_on_batches(spark, tmp_path, order):
     assert [r.val for r in spark.read.parquet(f"{tmp_path}/job/expired").collect()] == [6]
 
 
+def test_windows_are_forgotten_once_expired(spark, tmp_path):
+    # Made-up messages: one window a day, each in a batch of its own.
+    for day in range(1, 11):
+        row = (b"k", json.dumps({"TIMESTAMP": f"2024-03-{day:02d}T10:00:05", "val": day}).encode(), "t", 0, day,
+               f"2024-03-{day:02d} 10:00:06", 0)
+        messages(spark, [row]).coalesce(1).write.parquet(f"{tmp_path}/in/{day}")
+        for name in os.listdir(f"{tmp_path}/in/{day}"):
+            os.utime(f"{tmp_path}/in/{day}/{name}", (1_000_000 + day, 1_000_000 + day))
+    stream = (spark.readStream.schema(MESSAGE_SCHEMA).option("recursiveFileLookup", "true")
+              .option("maxFilesPerTrigger", 1).parquet(f"{tmp_path}/in"))
+    found = published(streams.correct_windows(streams.rec.valid_records(stream, dedupe=False), f"{tmp_path}/job"))
+    assert sorted(val for rows in found.values() for _, val in rows) == list(range(1, 11))
+    written = read_batches(spark, f"{tmp_path}/job/windows").collect()
+    assert len(written) == 10  # each batch publishes what is due by then, and nothing else
+    held = read_batches(spark, f"{tmp_path}/job/windows_items", only=[9]).collect()
+    assert sorted(item.val for r in held for item in r["items"]) == [9, 10]  # the tenth batch takes over what the others hold
+
+
 def test_corrected_windows_of_an_archive(spark, odd_dir, valid):
     assert published(streams.corrected_windows_job(spark, odd_dir)) == publications(valid)
 
