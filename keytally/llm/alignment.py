@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from keytally.llm.common import documents, in_slices, text_or_empty, tokenizer_path
-from keytally.llm.encoder import LONG_WORD, TABLE_WORDS, Encoder
+from keytally.llm.encoder import SPACES, Encoder, Words
 from keytally.session import work_dir
 
 #: Most id pairs whose counts are sent to every task (16 bytes each).
@@ -39,13 +39,19 @@ COMMON_PAIRS = 500_000
 LONG_GROUP = 4096
 #: A pair is one number: the first tokenizer's id above these bits, the second's below.
 ID_BITS = 32
+#: Characters of the texts that are aligned at a time.
+SLICE = 250_000
+#: Both tokenizers can cut a text before a space or line end that follows something other
+#: than white space.  This finds the parts of a text that starts with a space.
+_OTHER_SPACES = SPACES.replace("\t-\r ", "\t\x0b-\r")
+UNITS = re.compile(f"[ \n][{SPACES}]*[^{SPACES}]*(?:[{_OTHER_SPACES}][{SPACES}]*[^{SPACES}]*)*")
 
 ALIGNED = ("row long, doc_id long, n_a long, n_b long, n_groups long, n_links long, groups_sha256 string, "
            "pairs array<long>, times array<long>")
 
 
 class PieceEncoder:
-    """Encodes texts as ``SentencePieceProcessor.encode`` does, remembering each word's ids.
+    """Encodes texts as ``SentencePieceProcessor.encode`` does, remembering each unit's ids.
 
     No piece has a space after another character or holds a line end, so a text can be cut
     before both; ``_cuttable`` checks that of the vocabulary.
@@ -57,80 +63,126 @@ class PieceEncoder:
         self.token_bytes = [bytes([int(piece[3:5], 16)]) if self._model.is_byte(i) else piece.replace("▁", " ").encode()
                             for i, piece in enumerate(pieces)]
         self._cuttable = not any("▁" in piece.lstrip("▁") or "\n" in piece for piece in pieces)
-        self._words: dict[str, bytes] = {" ": np.array([self._model.piece_to_id("▁")], "<u4").tobytes()}
+        self._space = [self._model.piece_to_id("▁")]
+        self._units = Words(self._encode_unit, "", strict=False)
 
-    def _encode_word(self, word: str) -> bytes:
-        """``word`` starts with a space or a line end, as no text's first word does: the
-        model puts a space before whatever it is given."""
-        ids = self._model.encode(word[1:], num_threads=1) if word[0] == " " else self._model.encode(word, num_threads=1)[1:]
-        packed = np.array(ids, "<u4").tobytes()
-        if len(word) <= LONG_WORD and len(self._words) < TABLE_WORDS:
-            self._words[word] = packed
-        return packed
+    def _encode_unit(self, unit: str) -> bytes:
+        """The model puts a space before whatever it is given."""
+        ids = self._model.encode(unit[1:], num_threads=1) if unit[0] == " " else self._model.encode(unit, num_threads=1)[1:]
+        return np.array(ids or self._space, "<u4").tobytes()  # but not before an empty text
+
+    def encode_units(self, text: str, units: list[str]) -> bytes:
+        """The ids of ``text``, given the units of a space and the text."""
+        if not self._cuttable or "▁" in text:  # the model takes that mark for a space
+            return np.array(self._model.encode(text, num_threads=1), "<u4").tobytes()
+        return b"".join(map(self._units.__getitem__, units))
 
     def encode(self, text: str) -> np.ndarray:
-        if not text or not self._cuttable or "▁" in text:  # the model takes that mark for a space
-            return np.array(self._model.encode(text, num_threads=1), "<u4")
-        known = self._words
-        return np.frombuffer(b"".join([known.get(word) or self._encode_word(word)
-                                       for word in re.findall(r" +[^ \n]*|\n[^ \n]*", " " + text)]), "<u4")
+        return np.frombuffer(self.encode_units(text, UNITS.findall(" " + text)) if text else b"", "<u4")
 
 
 class Aligner:
-    """Aligns a byte-level tokenizer file with a piece model."""
+    """Aligns a byte-level tokenizer file with a piece model, many texts at a time.
+
+    The tokens of the texts stand one after the other.  Where a text ends, a token of each
+    side ends, so no group reaches from one text into the next.
+    """
 
     def __init__(self, byte_level: str, pieces: str) -> None:
         self._a, self._b = Encoder(byte_level), PieceEncoder(pieces)
         self._a.tokenizer.encode_special_tokens = True  # in a text they are ordinary text
-        self._bytes = self._a.token_bytes(), self._b.token_bytes
-        self._sizes = [np.array([*map(len, table)]) for table in self._bytes]
+        self._bytes = [pa.array(table, pa.large_binary()) for table in (self._a.token_bytes(), self._b.token_bytes)]
+        self._sizes = [np.diff(_offsets(table)) for table in self._bytes]
         # An id as the digest writes it: inside its side of a group, and at that side's end.
-        self._names = [f"{i}{end}" for i in range(len(self._bytes[0])) for end in ",|"]
-        self._first_b = len(self._names)
-        self._names += [f"{i}{end}" for i in range(len(self._bytes[1])) for end in ",;"]
-
-    def tokens(self, text: str) -> tuple[np.ndarray, np.ndarray] | None:
-        """Both id lists of a text, or None if it is empty or either does not spell it out."""
-        if not text:
-            return None
-        ids = np.frombuffer(self._a.encode(" " + text), "<u4"), self._b.encode(text)
-        spelled = (" " + text).encode()
-        if any(b"".join(map(table.__getitem__, side.tolist())) != spelled for table, side in zip(self._bytes, ids)):
-            return None
-        return tuple(side.astype(np.int64) for side in ids)
+        names = [f"{i}{end}" for table, ends in zip(self._bytes, (",|", ",;")) for i in range(len(table)) for end in ends]
+        self._names, self._first_b = pa.array(names, pa.large_binary()), 2 * len(self._bytes[0])
+
+    def tokens(self, texts: list[str | None]) -> tuple[list[np.ndarray], list[np.ndarray]]:
+        """The ids of all texts on either side, and how many each text has.  A text that is
+        empty or that either side does not spell out has none."""
+        spelled = [(" " + text).encode() if text else b"" for text in texts]
+        sides = [], []
+        for text in texts:
+            units = UNITS.findall(" " + text) if text else []
+            sides[0].append(self._a.encode_units(units))
+            sides[1].append(self._b.encode_units(text, units) if text else b"")
+        wrong = {i for table, side in zip(self._bytes, sides) for i in _misspelled(table, side, spelled)}
+        for i in wrong:
+            sides[0][i] = sides[1][i] = b""
+        return ([np.frombuffer(b"".join(side), "<u4").astype(np.int64) for side in sides],
+                [np.array([*map(len, side)], np.int64) // 4 for side in sides])
 
     def cuts(self, a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """How many tokens of either side lie before each common end."""
-        ends = [dict(zip(np.cumsum(sizes[ids]).tolist(), range(1, len(ids) + 1)))
-                for sizes, ids in zip(self._sizes, (a, b))]
-        common = sorted(ends[0].keys() & ends[1].keys())
-        return tuple(np.array([0, *map(side.__getitem__, common)]) for side in ends)
-
-    def digest(self, a: np.ndarray, b: np.ndarray, cuts: tuple[np.ndarray, np.ndarray]) -> str:
-        """SHA-256 of the groups as ``a1,a2|b1;a3|b2,b3``."""
+        ends = [np.cumsum(sizes[ids]) for sizes, ids in zip(self._sizes, (a, b))]
+        found = []
+        for own, other in (ends, ends[::-1]):
+            is_end = np.zeros(own[-1:].sum() + 1, bool)
+            is_end[other] = True
+            found.append(np.append(0, np.flatnonzero(is_end[own]) + 1))
+        return tuple(found)
+
+    def digests(self, a: np.ndarray, b: np.ndarray, cuts: tuple[np.ndarray, np.ndarray], counts: np.ndarray) -> list[str]:
+        """SHA-256 of each text's groups as ``a1,a2|b1;a3|b2,b3``; ``counts`` holds the tokens
+        of both sides for each text."""
         sizes, names = [np.diff(side) for side in cuts], np.empty(len(a) + len(b), np.int64)
         for ids, side, own, shift, first in ((a, cuts[0], sizes[0], cuts[1][:-1], 0),
                                              (b, cuts[1], sizes[1], cuts[0][1:], self._first_b)):
             codes = first + 2 * ids
             codes[side[1:] - 1] += 1
             names[np.arange(len(ids)) + np.repeat(shift, own)] = codes
-        text = "".join(map(self._names.__getitem__, names.tolist()))
-        return hashlib.sha256(text[:-1].encode()).hexdigest()
+        return [hashlib.sha256(text[:-1]).hexdigest() if text else "" for text in _joined(self._names, names, counts)]
+
+    def links(self, a: np.ndarray, b: np.ndarray, cuts: tuple[np.ndarray, np.ndarray], n_a: np.ndarray
+              ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each text's distinct linked id pairs, ascending, the links of each pair, and how many
+        pairs each text has; ``n_a`` holds the first side's tokens for each text."""
+        many_a, many_b = map(len, self._bytes)
+        pairs, times = link_pairs(np.repeat(np.arange(len(n_a)) * many_a, n_a) + a, b, cuts, many_b)
+        first, second = np.divmod(pairs, many_b)
+        text, first = np.divmod(first, many_a)
+        return first << ID_BITS | second, times, np.bincount(text, minlength=len(n_a))
+
+
+def _offsets(strings: pa.Array) -> np.ndarray:
+    return np.frombuffer(strings.buffers()[1], np.int64)[:len(strings) + 1]
+
+
+def _joined(table: pa.Array, places: np.ndarray, counts: np.ndarray) -> Iterator[bytes]:
+    """The strings of ``table`` at ``places``, joined for each text, which has ``counts`` of them."""
+    if len(places) == 0:
+        yield from [b""] * len(counts)
+        return
+    strings = table.take(pa.array(places))
+    ends = _offsets(strings)[np.append(0, np.cumsum(counts))].tolist()
+    data = memoryview(strings.buffers()[2])
+    for start, end in zip(ends, ends[1:]):
+        yield bytes(data[start:end])
+
+
+def _misspelled(table: pa.Array, side: list[bytes], spelled: list[bytes]) -> list[int]:
+    """The texts whose tokens do not spell them out."""
+    ids, counts = np.frombuffer(b"".join(side), "<u4"), np.array([*map(len, side)], np.int64) // 4
+    return [i for i, (found, text) in enumerate(zip(_joined(table, ids, counts), spelled)) if found != text]
 
 
-def link_pairs(a: np.ndarray, b: np.ndarray, cuts: tuple[np.ndarray, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct linked id pairs of a text, ascending, and the links of each."""
+def link_pairs(a: np.ndarray, b: np.ndarray, cuts: tuple[np.ndarray, np.ndarray], width: int = 1 << ID_BITS
+               ) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct linked id pairs, ascending, as ``width`` times the first id plus the
+    second, and the links of each."""
     (from_a, from_b), (n_a, n_b) = [side[:-1] for side in cuts], [np.diff(side) for side in cuts]
     long = n_a * n_b > LONG_GROUP
     partners = np.repeat(np.where(long, 0, n_b), n_a)  # per token of a
     before = np.cumsum(partners) - partners
     place = np.repeat(np.repeat(from_b, n_a) - before, partners) + np.arange(partners.sum())
-    pairs = [np.repeat(a, partners) << ID_BITS | b[place]]
-    times = [np.ones(len(pairs[0]), np.int64)]
+    pairs, times = np.unique(np.repeat(a * width, partners) + b[place], return_counts=True)
+    if not long.any():
+        return pairs, times
+    pairs, times = [pairs], [times]
     for g in np.flatnonzero(long):
         (ids_a, of_a), (ids_b, of_b) = [np.unique(ids[start:start + n], return_counts=True)
                                         for ids, start, n in ((a, from_a[g], n_a[g]), (b, from_b[g], n_b[g]))]
-        pairs.append((ids_a[:, None] << ID_BITS | ids_b).ravel())
+        pairs.append((ids_a[:, None] * width + ids_b).ravel())
         times.append((of_a[:, None] * of_b).ravel())
     pairs, where = np.unique(np.concatenate(pairs), return_inverse=True)
     sums = np.zeros(len(pairs), np.int64)
@@ -148,30 +200,20 @@ def align_documents(docs: DataFrame, byte_level: str, pieces: str) -> DataFrame:
     """Per document: tokens of both, groups, links, the digest of the groups, and the
     distinct linked pairs with how often each is linked."""
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        aligner, none = load_aligner(byte_level, pieces), np.empty(0, np.int64)
+        aligner = load_aligner(byte_level, pieces)
         for batch in batches:
-            for first, texts in in_slices(text.as_py() for text in batch["text"]):
-                counts, digests, pairs, times = [], [], [], []
-                for text in texts:
-                    sides = aligner.tokens(text)
-                    if sides is None:
-                        found, digest = (none, none), ""
-                        counts.append((0, 0, 0, 0))
-                    else:
-                        cuts = aligner.cuts(*sides)
-                        found, digest = link_pairs(*sides, cuts), aligner.digest(*sides, cuts)
-                        counts.append((*map(len, sides), len(cuts[0]) - 1, int(found[1].sum())))
-                    pairs.append(found[0])
-                    times.append(found[1])
-                    digests.append(digest)
-                ends = pa.array(np.cumsum([0, *map(len, pairs)]), pa.int32())
+            for first, texts in in_slices((text.as_py() for text in batch["text"]), SLICE):
+                sides, (n_a, n_b) = aligner.tokens(texts)
+                cuts = aligner.cuts(*sides)
+                pairs, times, n_pairs = aligner.links(*sides, cuts, n_a)
+                groups = np.searchsorted(cuts[0], np.append(0, np.cumsum(n_a)))
+                links, ends = np.append(0, np.cumsum(times)), np.append(0, np.cumsum(n_pairs))
                 yield pa.record_batch({
                     "row": batch["row"].slice(first, len(texts)), "doc_id": batch["doc_id"].slice(first, len(texts)),
-                    **{name: pa.array(column, pa.int64())
-                       for name, column in zip(("n_a", "n_b", "n_groups", "n_links"), zip(*counts))},
-                    "groups_sha256": pa.array(digests, pa.string()),
-                    "pairs": pa.ListArray.from_arrays(ends, np.concatenate(pairs)),
-                    "times": pa.ListArray.from_arrays(ends, np.concatenate(times))})
+                    "n_a": n_a, "n_b": n_b, "n_groups": np.diff(groups), "n_links": np.diff(links[ends]),
+                    "groups_sha256": pa.array(aligner.digests(*sides, cuts, n_a + n_b), pa.string()),
+                    "pairs": pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pairs),
+                    "times": pa.ListArray.from_arrays(pa.array(ends, pa.int32()), times)})
 
     return docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long").alias("doc_id"),
                        text_or_empty().alias("text")).mapInArrow(align, ALIGNED)

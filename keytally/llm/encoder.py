@@ -49,7 +49,7 @@ class _Irregular(Exception):
     pass
 
 
-class _Words(dict):
+class Words(dict):
     """Ids of the words that follow ``before``."""
 
     def __init__(self, encode, before: str, strict: bool) -> None:
@@ -81,11 +81,11 @@ class Encoder:
         self.tokenizer.no_padding()
         self._model = self.tokenizer.model
         self._keeps_spaces = self.tokenizer.normalizer is None
-        self._core = _Words(self._encode_core, "", strict=False)
-        self._first = _Words(self._encode_unit, "", strict=self._keeps_spaces)
-        self._after_space = _Words(self._encode_unit, " ", strict=True)
-        self._after_line = _Words(self._encode_unit, "\n", strict=True)
-        self._any = _Words(self._encode_unit, "", strict=False)
+        self._core = Words(self._encode_core, "", strict=False)
+        self._first = Words(self._encode_unit, "", strict=self._keeps_spaces)
+        self._after_space = Words(self._encode_unit, " ", strict=True)
+        self._after_line = Words(self._encode_unit, "\n", strict=True)
+        self._any = Words(self._encode_unit, "", strict=False)
 
     def _encode_core(self, letters: str) -> bytes:
         mapped = letters.encode().decode("latin-1").translate(BYTE_LETTERS)
@@ -118,6 +118,10 @@ class Encoder:
         except _Irregular:
             return b"".join(map(self._any.__getitem__, _UNITS.findall(text)))
 
+    def encode_units(self, units: list[str]) -> bytes:
+        """The ids of a text that was cut before white space that follows something else."""
+        return b"".join(map(self._any.__getitem__, units))
+
     @lru_cache(maxsize=1)
     def token_bytes(self) -> list[bytes]:
         """The bytes each id stands for, by id, for a byte-level vocabulary."""

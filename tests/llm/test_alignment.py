@@ -96,3 +96,15 @@ def test_an_empty_table(spark, no_docs, files, tmp_path):
     alignment.align_documents(no_docs, *files).write.parquet(f"{tmp_path}/aligned")
     aligned = spark.read.parquet(f"{tmp_path}/aligned")
     assert alignment.document_sums(aligned, alignment.pair_counts(aligned)).collect() == []
+
+
+def test_texts_are_aligned_many_at_a_time(files, models):
+    aligner, pick = alignment.Aligner(*files), random.Random(5)
+    texts = ["".join(pick.choices([*"ab.1é日 \n\t\r\v\x85\xa0　", "  ", "\n\n", " the"], k=pick.randint(0, 12))) for _ in range(3000)]
+    texts += [None, "", "a▁b", " ", "\n"]
+    sides, counts = aligner.tokens(texts)
+    cuts = aligner.cuts(*sides)
+    expected = [groups(text, models) for text in texts]
+    for k in (0, 1):
+        assert counts[k].tolist() == [sum(len(group[k]) for group in parts) for parts in expected]
+        assert [part.tolist() for part in np.split(sides[k], cuts[k][1:-1])] == [group[k] for parts in expected for group in parts]
