@@ -67,6 +67,23 @@ def test_publish_and_replay_deliver_each_message_once(spark, odd_dir):
     _same(replay, msgs)
 
 
+def test_many_triggers_leave_short_logs(spark):
+    """Every trigger lists the logs of source and sink, so they must not grow with the triggers."""
+    work = tempfile.mkdtemp(prefix="short-logs-")
+    os.mkdir(f"{work}/in")
+    stream = spark.readStream.schema("id bigint").option("maxFilesPerTrigger", 1).parquet(f"{work}/in")
+    spark.conf.set("spark.sql.streaming.minBatchesToRetain", "2")
+    try:
+        for first in (0, 16):  # the second run goes on from the checkpoint
+            spark.range(first, first + 16, 1, 16).write.mode("append").parquet(f"{work}/in")
+            jobs.run_to_end(jobs.start_file_sink(stream, f"{work}/out", f"{work}/cp", available_now=True))
+    finally:
+        spark.conf.unset("spark.sql.streaming.minBatchesToRetain")
+    for log in (f"{work}/cp/sources/0", f"{work}/out/_spark_metadata"):
+        assert len([name for name in os.listdir(log) if not name.startswith(".")]) <= 22
+    assert sorted(r.id for r in spark.read.parquet(f"{work}/out").collect()) == list(range(32))
+
+
 def test_producer_rounds(spark, odd_dir):
     out = streams.record_producer_job(spark, odd_dir)
     keys = sorted({bytes(r.key) for r in generate.archive_keys(spark, odd_dir, [streams.PRODUCER_TOPIC])
